@@ -1,3 +1,7 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose answer plain SQL can state."""
+"""All reference SQL by job name (DuckDB dialect, tables registered as views)."""
 
-ORACLE_SQL: dict[str, str] = {}
+from roadpulse.plans.message_sql import MESSAGE_SQL
+from roadpulse.plans.store_sql import STORE_SQL
+from roadpulse.plans.trajectory_sql import TRAJECTORY_SQL
+
+ORACLE_SQL: dict[str, str] = {**MESSAGE_SQL, **STORE_SQL, **TRAJECTORY_SQL}

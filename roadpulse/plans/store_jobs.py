@@ -46,31 +46,32 @@ def link_stats_in_period(spark: SparkSession, tables_dir: str, start=DEFAULT_STA
 
 # -- rankings of single (batch, link) rows -----------------------------------
 
-_BY_TIME = [F.col("time").asc()]
+def _by_time() -> list:
+    return [F.col("time").asc()]
 
 
 def emptiest_link(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END, k: int = 1) -> DataFrame:
     """The (batch, link) rows with the fewest named samples in the period."""
     rows = _link_stats(spark, tables_dir, start, end)
-    return rankings.fewest(rows, "vcount", k, ["link", "vcount", "time"], then=_BY_TIME)
+    return rankings.fewest(rows, "vcount", k, ["link", "vcount", "time"], then=_by_time())
 
 
 def busiest_link(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END, k: int = 1) -> DataFrame:
     """The (batch, link) rows with the most named samples in the period."""
     rows = _link_stats(spark, tables_dir, start, end)
-    return rankings.most(rows, "vcount", k, ["link", "vcount", "time"], then=_BY_TIME)
+    return rankings.most(rows, "vcount", k, ["link", "vcount", "time"], then=_by_time())
 
 
 def fastest_link(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END, k: int = 1) -> DataFrame:
     """The moving (batch, link) rows with the highest mean speed in the period."""
     rows = rankings.moving(_link_stats(spark, tables_dir, start, end))
-    return rankings.most(rows, "vspeed", k, ["link", "vspeed", "time"], then=_BY_TIME)
+    return rankings.most(rows, "vspeed", k, ["link", "vspeed", "time"], then=_by_time())
 
 
 def slowest_link(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END, k: int = 1) -> DataFrame:
     """The moving (batch, link) rows with the lowest positive mean speed in the period."""
     rows = rankings.moving(_link_stats(spark, tables_dir, start, end))
-    return rankings.fewest(rows, "vspeed", k, ["link", "vspeed", "time"], then=_BY_TIME)
+    return rankings.fewest(rows, "vspeed", k, ["link", "vspeed", "time"], then=_by_time())
 
 
 # -- vehicle distances -------------------------------------------------------
