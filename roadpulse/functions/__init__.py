@@ -2,10 +2,11 @@
 
 from roadpulse.functions.payload import (
     all_null,
-    decode_payload,
     encode_payload,
     nan_to_null,
+    parse_payload,
     parse_single_object,
+    payload_fields,
 )
 from roadpulse.functions.timecols import (
     DEFAULT_ANCHOR,
@@ -29,13 +30,14 @@ __all__ = [
     "DEFAULT_START",
     "all_null",
     "as_utc",
-    "decode_payload",
     "encode_payload",
     "epoch_micros",
     "in_period",
     "iso_text",
     "nan_to_null",
+    "parse_payload",
     "parse_single_object",
+    "payload_fields",
     "parse_time_text",
     "seconds_after",
     "tick_of",

@@ -33,15 +33,27 @@ def parse_single_object(text: Column, schema: T.StructType) -> Column:
     return F.when(F.size(parsed) == 1, parsed.getItem(0))
 
 
-def decode_payload(value: Column) -> Column:
-    """Decode a message value (binary or text) into the eight observation fields.
+def parse_payload(value: Column) -> Column:
+    """The message value (binary or text) parsed once, as an array of parsed objects.
 
-    Text fields take a JSON string as it is and any other JSON value as its
-    JSON text; number fields take JSON numbers (NaN becomes null); ``time``
-    must be text in the accepted format.  Returns a struct that is never null
-    itself; a malformed message gives a struct of eight nulls.
+    Select this into a column of its own and take the fields with
+    :func:`payload_fields` in a following ``select``: the JSON is then parsed
+    once per row, not once per field.
     """
-    record = parse_single_object(value.cast("string"), PAYLOAD_JSON)
+    return F.from_json(
+        F.concat(F.lit("["), value.cast("string"), F.lit("]")), T.ArrayType(PAYLOAD_JSON)
+    )
+
+
+def payload_fields(parsed: Column) -> list[Column]:
+    """The eight observation fields of a parsed payload (see :func:`parse_payload`).
+
+    Only a value that held exactly one JSON object yields fields.  Text
+    fields take a JSON string as it is and any other JSON value as its JSON
+    text; number fields take JSON numbers (NaN becomes null); ``time`` must be
+    text in the accepted format.  Anything else gives eight nulls.
+    """
+    record = F.when(F.size(parsed) == 1, parsed.getItem(0))
     fields = []
     for name in OBSERVATION_FIELDS:
         raw = record.getField(name)
@@ -50,7 +62,7 @@ def decode_payload(value: Column) -> Column:
         elif name in NUMBER_FIELDS:
             raw = nan_to_null(raw)
         fields.append(raw.alias(name))
-    return F.struct(*fields)
+    return fields
 
 
 def all_null(struct_col: Column, names=OBSERVATION_FIELDS) -> Column:

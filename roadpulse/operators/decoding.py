@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.payload import all_null, decode_payload
+from roadpulse.functions.payload import all_null, parse_payload, payload_fields
 from roadpulse.functions.timecols import tick_of
 from roadpulse.schemas import OBSERVATION_FIELDS
 
@@ -24,10 +24,21 @@ def decode_envelopes(envelopes: DataFrame, keep=("partition", "offset")) -> Data
 
     Malformed payloads give eight nulls; nothing is dropped.
     """
-    decoded = decode_payload(F.col("value")).alias("_obs")
-    return envelopes.select(*keep, decoded).select(
-        *keep, *[F.col("_obs").getField(n).alias(n) for n in OBSERVATION_FIELDS]
-    )
+    parsed = spread(envelopes).select(*keep, parse_payload(F.col("value")).alias("_rec"))
+    return parsed.select(*keep, *payload_fields(F.col("_rec")))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer partitions than cores.
+
+    JSON parsing is CPU-bound; an input of a few large row groups would
+    otherwise parse on a few tasks.  Inputs already split finer than the
+    cluster's parallelism (any large input) are left untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def is_malformed() -> Column:

@@ -6,9 +6,11 @@ reducer as one partial row per input partition.
 
 The per-batch form stamps every row of a micro-batch with the time of that
 batch's first message.  "First" is the smallest ordering key (for messages,
-``(partition, offset)``); it is found as a struct minimum during the same
-aggregation and spread over the batch with a window over the already
-aggregated rows, never over raw samples.
+``(partition, offset)``).  The aggregate over raw rows keeps only primitive
+buffers (``min`` of the offset and ``min_by`` of the time per source
+partition), so it stays a hash aggregate; the struct minimum over
+(partition, offset, time) runs on those partials, and a window over the
+aggregated rows spreads it over the batch.  No raw sample is ever sorted.
 """
 
 from __future__ import annotations
@@ -29,8 +31,67 @@ def _speed(col: str, clamp: bool) -> Column:
     return speed
 
 
-def _first_key(order: Sequence[str], time_col: str) -> Column:
-    return F.struct(*[F.col(c) for c in order], F.col(time_col).alias("time"))
+def _per_partition(
+    rows: DataFrame,
+    batch_col: str,
+    order: Sequence[str],
+    time_col: str,
+    speed: Column,
+    name: Column,
+    by_name: bool = False,
+) -> DataFrame:
+    """First aggregation over raw rows, keyed by batch, link and source partition.
+
+    Every buffer is a primitive (counts, sums, and ``min_by`` of a timestamp
+    over a long offset), so Spark runs a hash aggregate with map-side
+    combining and never sorts the raw rows.  ``order`` is ``(partition,
+    offset)`` or just ``(offset,)`` for a single ordered source.  With
+    ``by_name`` the vehicle name is a key too, for distinct counts later.
+    """
+    partition = F.col(order[0]) if len(order) == 2 else F.lit(0)
+    offset = F.col(order[-1])
+    keyed = rows.select(
+        F.col(batch_col).alias("batch_id"),
+        "link",
+        partition.cast("int").alias("_partition"),
+        offset.cast("long").alias("_offset"),
+        F.col(time_col).alias("_time"),
+        speed.alias("_speed"),
+        name.alias("_name"),
+    )
+    keys = ["batch_id", "link", "_partition"] + (["_name"] if by_name else [])
+    return keyed.groupBy(*keys).agg(
+        F.count("_name").alias("vcount"),
+        F.sum("_speed").alias("speed_sum"),
+        F.count("_speed").alias("speed_n"),
+        F.min("_offset").alias("_offset"),
+        F.min_by("_time", "_offset").alias("_time"),
+    )
+
+
+def _combine(parts: DataFrame) -> DataFrame:
+    """Per batch and link: summed partials and the first message key (a struct)."""
+    first = F.struct(
+        F.col("_partition").alias("partition"), F.col("_offset").alias("offset"), F.col("_time").alias("time")
+    )
+    return parts.groupBy("batch_id", "link").agg(
+        F.sum("vcount").alias("vcount"),
+        F.sum("speed_sum").alias("speed_sum"),
+        F.sum("speed_n").alias("speed_n"),
+        F.min(first).alias("first"),
+    )
+
+
+def _finish(per_link: DataFrame) -> DataFrame:
+    """Stamp every row of a batch with the batch's first time; final column types."""
+    batch_first = F.min("first").over(Window.partitionBy("batch_id"))
+    return per_link.select(
+        F.col("batch_id").cast("long").alias("batch_id"),
+        batch_first.getField("time").alias("time"),
+        "link",
+        F.col("vcount").cast("int").alias("vcount"),
+        F.when(F.col("speed_n") > 0, F.col("speed_sum") / F.col("speed_n")).alias("vspeed"),
+    )
 
 
 def batch_link_stats(
@@ -49,22 +110,31 @@ def batch_link_stats(
     ``vcount`` counts rows with a vehicle name (repeats count again), or the
     distinct names with ``distinct_vehicles``.  ``vspeed`` is the mean of the
     non-null, non-NaN speeds, negatives included unless ``clamp_speed`` turns
-    them into 0.  A null link is a group of its own.
+    them into 0.  A null link is a group of its own.  The first message is
+    the one with the smallest ``order`` key.
     """
-    vehicles = F.count_distinct(F.col(name_col)) if distinct_vehicles else F.count(F.col(name_col))
-    per_link = rows.groupBy(batch_col, "link").agg(
-        vehicles.alias("vcount"),
-        F.avg(_speed(speed_col, clamp_speed)).alias("vspeed"),
-        F.min(_first_key(order, time_col)).alias("_first"),
+    speed = _speed(speed_col, clamp_speed)
+    if not distinct_vehicles:
+        parts = _per_partition(rows, batch_col, order, time_col, speed, F.col(name_col))
+        return _finish(_combine(parts))
+    # Distinct names do not add up over source partitions: keep the name as a
+    # key through the per-partition and per-name levels, then count names.
+    parts = _per_partition(rows, batch_col, order, time_col, speed, F.col(name_col), by_name=True)
+    first = F.struct(
+        F.col("_partition").alias("partition"), F.col("_offset").alias("offset"), F.col("_time").alias("time")
     )
-    batch_first = F.min("_first").over(Window.partitionBy(batch_col))
-    return per_link.select(
-        F.col(batch_col).cast("long").alias("batch_id"),
-        batch_first.getField("time").alias("time"),
-        "link",
-        F.col("vcount").cast("int").alias("vcount"),
-        "vspeed",
+    per_name = parts.groupBy("batch_id", "link", "_name").agg(
+        F.sum("speed_sum").alias("speed_sum"),
+        F.sum("speed_n").alias("speed_n"),
+        F.min(first).alias("first"),
     )
+    per_link = per_name.groupBy("batch_id", "link").agg(
+        F.count("_name").alias("vcount"),
+        F.sum("speed_sum").alias("speed_sum"),
+        F.sum("speed_n").alias("speed_n"),
+        F.min("first").alias("first"),
+    )
+    return _finish(per_link)
 
 
 def link_stat_parts(
@@ -82,13 +152,8 @@ def link_stat_parts(
     exactly what :func:`batch_link_stats` gives for their union, so a batch that
     arrives split over several micro-batches still ends as one correct row.
     """
-    speed = _speed(speed_col, False)
-    return rows.groupBy(batch_col, "link").agg(
-        F.count(F.col(name_col)).alias("vcount"),
-        F.sum(speed).alias("speed_sum"),
-        F.count(speed).alias("speed_n"),
-        F.min(_first_key(order, time_col)).alias("first"),
-    ).withColumnRenamed(batch_col, "batch_id")
+    parts = _per_partition(rows, batch_col, order, time_col, _speed(speed_col, False), F.col(name_col))
+    return _combine(parts)
 
 
 def merge_link_stat_parts(parts: DataFrame) -> DataFrame:
@@ -99,14 +164,7 @@ def merge_link_stat_parts(parts: DataFrame) -> DataFrame:
         F.sum("speed_n").alias("speed_n"),
         F.min("first").alias("first"),
     )
-    batch_first = F.min("first").over(Window.partitionBy("batch_id"))
-    return merged.select(
-        F.col("batch_id").cast("long").alias("batch_id"),
-        batch_first.getField("time").alias("time"),
-        "link",
-        F.col("vcount").cast("int").alias("vcount"),
-        F.when(F.col("speed_n") > 0, F.col("speed_sum") / F.col("speed_n")).alias("vspeed"),
-    )
+    return _finish(merged)
 
 
 def period_link_stats(observations: DataFrame) -> DataFrame:
