@@ -2,7 +2,7 @@
 
 from roadpulse.functions.payload import (
     all_null,
-    encode_payload,
+    encode_rows,
     nan_to_null,
     parse_payload,
     parse_single_object,
@@ -16,6 +16,7 @@ from roadpulse.functions.timecols import (
     epoch_micros,
     in_period,
     iso_text,
+    iso_text_micros,
     parse_time_text,
     seconds_after,
     tick_of,
@@ -30,10 +31,11 @@ __all__ = [
     "DEFAULT_START",
     "all_null",
     "as_utc",
-    "encode_payload",
+    "encode_rows",
     "epoch_micros",
     "in_period",
     "iso_text",
+    "iso_text_micros",
     "nan_to_null",
     "parse_payload",
     "parse_single_object",

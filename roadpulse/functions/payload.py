@@ -9,11 +9,13 @@ whole-stage code generation with no Python in the data path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadpulse.functions.timecols import iso_text, parse_time_text
+from roadpulse.functions.timecols import iso_text_micros, parse_time_text
 from roadpulse.schemas import NUMBER_FIELDS, OBSERVATION_FIELDS, PAYLOAD_JSON
 
 
@@ -73,25 +75,29 @@ def all_null(struct_col: Column, names=OBSERVATION_FIELDS) -> Column:
     return cond
 
 
-def encode_payload(
-    name: Column,
-    origin: Column,
-    destination: Column,
-    time: Column,
-    link: Column,
-    position: Column,
-    spacing: Column,
-    speed: Column,
-) -> Column:
-    """Encode the eight fields as UTF-8 JSON bytes, writing nulls and NaN as JSON null."""
+def encode_rows(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns plus ``value``: each row's eight observation fields as UTF-8 JSON.
+
+    ``rows`` has the eight observation columns by name.  Every key is
+    written, null fields and NaN as JSON null; ``time`` is UTC text without a
+    zone, with six fraction digits only when the microseconds are not zero.
+    The time's microseconds are selected first so the text is built from a
+    plain column.
+    """
+    staged = rows.select(
+        *keep,
+        *[F.col(c) for c in OBSERVATION_FIELDS if c != "time"],
+        F.unix_micros(F.col("time")).alias("_time_us"),
+    )
     record = F.struct(
-        name.cast("string").alias("name"),
-        origin.cast("string").alias("origin"),
-        destination.cast("string").alias("destination"),
-        iso_text(time).alias("time"),
-        link.cast("string").alias("link"),
-        nan_to_null(position).alias("position"),
-        nan_to_null(spacing).alias("spacing"),
-        nan_to_null(speed).alias("speed"),
+        F.col("name").cast("string").alias("name"),
+        F.col("origin").cast("string").alias("origin"),
+        F.col("destination").cast("string").alias("destination"),
+        iso_text_micros(F.col("_time_us")).alias("time"),
+        F.col("link").cast("string").alias("link"),
+        nan_to_null(F.col("position")).alias("position"),
+        nan_to_null(F.col("spacing")).alias("spacing"),
+        nan_to_null(F.col("speed")).alias("speed"),
     )
-    return F.to_json(record, {"ignoreNullFields": "false"}).cast("binary")
+    value = F.to_json(record, {"ignoreNullFields": "false"}).cast("binary")
+    return staged.select(*keep, value.alias("value"))

@@ -62,9 +62,18 @@ def floor_div(numerator: Column, divisor: int) -> Column:
     return exact_div(numerator - F.pmod(numerator, F.lit(divisor)), divisor)
 
 
+def round_half_away(x: Column) -> Column:
+    """``x`` rounded to a whole number, halves away from zero, as a long.
+
+    Same result as ``round(x)`` on doubles, without the decimal arithmetic
+    that ``round`` uses internally.
+    """
+    return F.when(x >= 0, F.floor(x + F.lit(0.5))).otherwise(-F.floor(-x + F.lit(0.5))).cast("long")
+
+
 def seconds_after(anchor, seconds: Column) -> Column:
     """``anchor`` plus a (possibly fractional) number of seconds, to the microsecond."""
-    offset = F.round(seconds * F.lit(float(MICROS_PER_SECOND))).cast("long")
+    offset = round_half_away(seconds * F.lit(float(MICROS_PER_SECOND)))
     return F.timestamp_micros(F.lit(epoch_micros(anchor)) + offset)
 
 
@@ -86,24 +95,34 @@ def utc_date(ts: Column) -> Column:
 
 def iso_text(ts: Column) -> Column:
     """UTC text ``yyyy-MM-ddTHH:mm:ss``, plus ``.ffffff`` when the microseconds are not zero."""
-    us = F.unix_micros(ts)
+    return F.when(ts.isNotNull(), iso_text_micros(F.unix_micros(ts)))
+
+
+def iso_text_micros(us: Column) -> Column:
+    """:func:`iso_text` of microseconds since the epoch.
+
+    ``us`` is used several times: pass a plain column (select the micros in
+    an earlier projection) so it is computed once per row, not once per use.
+    """
     day = floor_div(us, MICROS_PER_DAY)
     of_day = us - day * F.lit(MICROS_PER_DAY)
     seconds = floor_div(of_day, MICROS_PER_SECOND)
     fraction = F.pmod(of_day, F.lit(MICROS_PER_SECOND))
-    clock = F.format_string(
-        "%02d:%02d:%02d",
-        floor_div(seconds, 3600),
-        F.pmod(floor_div(seconds, 60), F.lit(60)),
-        F.pmod(seconds, F.lit(60)),
-    )
+
+    def digits(x: Column, width: int) -> Column:
+        return F.lpad(x.cast("string"), width, "0")
+
     text = F.concat(
         F.date_from_unix_date(day.cast("int")).cast("string"),
         F.lit("T"),
-        clock,
-        F.when(fraction != 0, F.format_string(".%06d", fraction)).otherwise(F.lit("")),
+        digits(floor_div(seconds, 3600), 2),
+        F.lit(":"),
+        digits(F.pmod(floor_div(seconds, 60), F.lit(60)), 2),
+        F.lit(":"),
+        digits(F.pmod(seconds, F.lit(60)), 2),
+        F.when(fraction != 0, F.concat(F.lit("."), digits(fraction, 6))).otherwise(F.lit("")),
     )
-    return F.when(ts.isNotNull(), text)
+    return F.when(us.isNotNull(), text)
 
 
 def parse_time_text(text: Column) -> Column:

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.functions.payload import encode_payload, nan_to_null
+from roadpulse.functions.payload import encode_rows, nan_to_null
 from roadpulse.functions.timecols import seconds_after
 from roadpulse.operators.filters import is_on_road
 from roadpulse.schemas import TRAJECTORY_COLUMNS
@@ -89,20 +89,20 @@ def replay_messages(kept: DataFrame, anchor) -> DataFrame:
     All messages go to partition 0 with the row index as offset, so the
     offset order is the order the producer sends in.
     """
-    value = encode_payload(
-        F.col("name"),
-        F.col("orig"),
-        F.col("dest"),
-        seconds_after(anchor, F.col("t")),
-        F.col("link"),
-        F.col("x"),
-        F.col("s"),
-        F.col("v"),
-    )
-    return kept.select(
+    staged = kept.select(
         F.col("batch_id").cast("long").alias("batch_id"),
         F.lit(0).cast("int").alias("partition"),
         F.col("index").cast("long").alias("offset"),
-        F.lit(None).cast("binary").alias("key"),
-        value.alias("value"),
+        F.col("name"),
+        F.col("orig").alias("origin"),
+        F.col("dest").alias("destination"),
+        seconds_after(anchor, F.col("t")).alias("time"),
+        F.col("link"),
+        F.col("x").alias("position"),
+        F.col("s").alias("spacing"),
+        F.col("v").alias("speed"),
+    )
+    encoded = encode_rows(staged, keep=("batch_id", "partition", "offset"))
+    return encoded.select(
+        "batch_id", "partition", "offset", F.lit(None).cast("binary").alias("key"), "value"
     )

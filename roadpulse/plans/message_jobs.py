@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions.payload import encode_payload
+from roadpulse.functions.payload import encode_rows
 from roadpulse.operators.decoding import DEFAULT_BATCH_SECONDS, batch_of, decode_envelopes, is_malformed
 from roadpulse.operators.link_stats import batch_link_stats
 from roadpulse.schemas import BATCH_LINK_STATS_COLUMNS, OBSERVATION_FIELDS
@@ -71,9 +71,7 @@ def link_stats_distinct(spark: SparkSession, tables_dir: str, batch_seconds: int
 
 def encode_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored observations as the producer's UTF-8 JSON payloads (``value``)."""
-    obs = read_table(spark, tables_dir, "observations")
-    value = encode_payload(*[F.col(c) for c in OBSERVATION_FIELDS])
-    return obs.select(value.alias("value"))
+    return encode_rows(read_table(spark, tables_dir, "observations"))
 
 
 def message_roundtrip(spark: SparkSession, tables_dir: str, bus: MessageBus | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from roadpulse.operators.numbering import global_row_number
 from roadpulse.operators.replay import DEFAULT_TICK_SECONDS, as_observations, replay_messages, replay_rule
 from roadpulse.plans import reports
 from roadpulse.schemas import BATCH_LINK_STATS_COLUMNS, TRAJECTORY_COLUMNS
+from roadpulse.sources.messages import MessageBus
 from roadpulse.sources.tables import new_work_dir, read_table
 from roadpulse.sources.trajectory_csv import read_trajectory_csv, write_trajectory_csv
 
@@ -80,21 +81,14 @@ def replay_schedule(
 ) -> DataFrame:
     """The replay's message log: ``batch_id, partition, offset, key, value``.
 
-    The log is also published, in batch order, to a message folder
-    (``publish_to``, or a fresh folder under the shared checkpoint folder);
-    the returned frame is read back from it.
+    The log is also published to a message folder (``publish_to``, or a
+    fresh folder under the shared checkpoint folder); the messages keep the
+    producer's partition 0 and offsets in send order, and the returned frame
+    is read back from the folder.
     """
-    from roadpulse.sources.messages import MessageBus
-
     messages = replay_messages(replay_rule(_trajectories(spark, tables_dir), tick), anchor)
-    target = publish_to or new_work_dir(spark, "replay-topic")
-    (
-        messages.repartitionByRange("batch_id", "offset")
-        .sortWithinPartitions("batch_id", "offset")
-        .write.mode("append")
-        .parquet(target)
-    )
-    folder = MessageBus(spark, target)
+    folder = MessageBus(spark, publish_to or new_work_dir(spark, "replay-topic"))
+    folder.publish(messages)
     return folder.read().select("batch_id", "partition", "offset", "key", "value")
 
 

@@ -40,9 +40,12 @@ class MessageBus:
     def publish(self, messages: DataFrame) -> None:
         """Append one message per row, carrying only its ``key`` and ``value``.
 
-        Kafka assigns partitions and offsets itself.  A folder gets the write
-        task's partition number and a per-partition offset that keeps rising
-        across publishes; an optional ``batch_id`` column is kept alongside.
+        Kafka assigns partitions and offsets itself.  A folder keeps the
+        ``partition`` and ``offset`` the producer already gave the messages
+        (a replay sends to partition 0 in offset order); otherwise it assigns
+        the write task's partition number and a per-partition offset that
+        keeps rising across publishes.  An optional ``batch_id`` column is
+        kept alongside.
         """
         if self.is_kafka:
             (
@@ -53,13 +56,18 @@ class MessageBus:
                 .save()
             )
             return
-        start = self._next_offset_base()
-        row_id = F.monotonically_increasing_id()
         batch = messages["batch_id"] if "batch_id" in messages.columns else F.lit(None)
+        if {"partition", "offset"} <= set(messages.columns):
+            partition, offset = F.col("partition"), F.col("offset")
+        else:
+            start = self._next_offset_base()
+            row_id = F.monotonically_increasing_id()
+            partition = F.spark_partition_id()
+            offset = F.lit(start) + F.pmod(row_id, F.lit(1 << _OFFSET_BITS))
         landed = messages.select(
             F.lit(self.topic).alias("topic"),
-            F.spark_partition_id().cast("int").alias("partition"),
-            (F.lit(start) + F.pmod(row_id, F.lit(1 << _OFFSET_BITS))).cast("long").alias("offset"),
+            partition.cast("int").alias("partition"),
+            offset.cast("long").alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.col("key").cast("binary").alias("key"),
             F.col("value").cast("binary").alias("value"),

@@ -165,19 +165,21 @@ def replay_ingest(
     tables_dir: str,
     anchor=DEFAULT_ANCHOR,
     tick: float = DEFAULT_TICK_SECONDS,
-    files_per_trigger: int = 8,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The main job end to end: replay trajectories to a topic, stream it into a store.
 
-    The replayed messages are published to a message folder in batch order,
-    then read as a stream from the earliest offset and ingested.  Returns the
+    The replayed messages are published to a message folder (partition 0,
+    offsets in send order, each with its replay batch), then read as a
+    stream from the earliest offset and ingested.  ``files_per_trigger``
+    paces the stream; the stored result does not depend on it.  Returns the
     resulting link statistics table.
     """
     work = new_work_dir(spark, "replay-ingest")
     trajectories = read_table(spark, tables_dir, "trajectories")
     messages = replay_messages(replay_rule(trajectories, tick), anchor)
     bus = MessageBus(spark, f"{work}/topic")
-    bus.publish(messages.repartitionByRange("batch_id", "offset").sortWithinPartitions("batch_id", "offset"))
+    bus.publish(messages)
     store = Store(spark, f"{work}/store")
     query = start_ingest(
         bus.read_stream(max_files_per_trigger=files_per_trigger),
