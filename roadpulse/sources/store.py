@@ -119,6 +119,14 @@ class Store:
     def link_stats(self) -> DataFrame:
         return self._physical(LINK_STATS_TABLE).select(*LINK_STATS_COLUMNS)
 
+    def link_stats_of_loads(self, load_ids: list[str]) -> DataFrame:
+        """Link statistics rows of the given loads only (partition-pruned)."""
+        return (
+            self._physical(LINK_STATS_TABLE)
+            .filter(F.col("load_id").isin(*load_ids))
+            .select(*LINK_STATS_COLUMNS)
+        )
+
     def parts(self) -> DataFrame:
         return self._physical(PARTS)
 

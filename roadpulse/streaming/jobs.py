@@ -25,6 +25,7 @@ from roadpulse.sources.messages import MessageBus, landed_stream
 from roadpulse.sources.store import BATCHES_PER_SLICE, Store
 from roadpulse.sources.tables import new_work_dir, read_table, table_path
 from roadpulse.streaming.ingest import checkpoint_token, decode_micro_batch, start_ingest
+from roadpulse.streaming.live_report import LiveReport
 
 RUN_ONCE = {"availableNow": True}
 WINDOW_SECONDS = 300
@@ -59,47 +60,12 @@ def ingest_link_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_envelopes(spark, tables_dir).link_stats().select(*BATCH_LINK_STATS_COLUMNS)
 
 
-class ReportKeeper:
-    """After each non-empty micro-batch, replace the report table with a fresh report.
-
-    ``as_of`` is the latest event time stored so far, kept as a running
-    maximum of each micro-batch's decoded times (restored from the report
-    table after a restart), so no batch rescans the store to find it.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, lookback: dt.timedelta = reports.DEFAULT_LOOKBACK):
-        self.spark = spark
-        self.path = path
-        self.lookback = lookback
-        self.as_of = None
-
-    def _restore(self) -> None:
-        from roadpulse.sources.files import exists
-
-        if self.as_of is None and exists(self.spark, self.path):
-            self.as_of = self.spark.read.parquet(self.path).agg(F.max("as_of")).first()[0]
-
-    def __call__(self, store: Store, decoded: DataFrame, epoch_id: int) -> None:
-        self._restore()
-        latest = decoded.agg(F.max("time")).first()[0]
-        if latest is not None and (self.as_of is None or latest > self.as_of):
-            self.as_of = latest
-        if self.as_of is None:
-            return
-        report = reports.traffic_report(store.observations(), store.link_stats(), self.as_of, self.lookback)
-        report = report.withColumn("as_of", F.lit(self.as_of).cast("timestamp"))
-        report.write.mode("overwrite").parquet(self.path)
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select("period", "question", "subject", "value")
-
-
 def stream_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The traffic report table kept current by the ingest stream, after the whole stream."""
     work = new_work_dir(spark, "stream-report")
-    keeper = ReportKeeper(spark, f"{work}/report")
-    ingest_envelopes(spark, tables_dir, work_dir=work, after_batch=keeper)
-    return keeper.read()
+    live = LiveReport(spark, f"{work}/live")
+    ingest_envelopes(spark, tables_dir, work_dir=work, after_batch=live)
+    return live.read()
 
 
 class HistoryKeeper:

@@ -131,3 +131,19 @@ def test_an_empty_micro_batch_writes_nothing(spark, odd_dir, work_dir):
     assert files.child_names(spark, store.root) == []
     assert store.observations().count() == 0
     assert store.link_stats().columns == ["time", "link", "vcount", "vspeed", "batch_id"]
+
+
+def test_live_report_equals_the_batch_report(spark, odd_dir, work_dir):
+    from roadpulse.plans import reports
+    from roadpulse.streaming.live_report import LiveReport
+
+    land_in_files(spark, odd_dir, f"{work_dir}/topic", pieces=3)
+    store = Store(spark, f"{work_dir}/store")
+    live = LiveReport(spark, f"{work_dir}/live")
+    run(spark, f"{work_dir}/topic", store, f"{work_dir}/ckpt", after_batch=live)
+    as_of = store.observations().agg(F.max("time")).first()[0]
+    want = spark_rows(reports.traffic_report(store.observations(), store.link_stats(), as_of))
+    got = spark_rows(live.read().select("period", "question", "subject", "value"))
+    assert same_rows(got, want), diff(got, want)
+    # A retried last micro-batch leaves the same report.
+    assert live.spans().select("epoch").distinct().count() == 1
