@@ -27,20 +27,34 @@ def decode_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decode_observations_strict(
     spark: SparkSession, tables_dir: str, quarantine_path: str | None = None
 ) -> DataFrame:
-    """Well-formed decoded messages; malformed ones go to a quarantine table.
+    """Well-formed decoded messages; malformed ones are quarantined with their raw bytes.
 
-    The quarantine keeps ``partition, offset, value, timestamp`` of every
-    message whose eight fields all decode to null, so the output and the
-    quarantine together hold each input row exactly once.
+    A message is malformed when all eight fields decode to null.  The
+    envelopes are decoded once and written to one table partitioned by
+    ``quarantined``: the ``quarantined=true`` partition is the quarantine
+    (``partition, offset, value, timestamp``), the other holds the decoded
+    rows, which are returned.  Together they hold each input row exactly once.
     """
     envelopes = read_table(spark, tables_dir, "envelopes")
     decoded = decode_envelopes(envelopes, keep=("partition", "offset", "value", "timestamp"))
     bad = is_malformed()
-    quarantine_path = quarantine_path or new_work_dir(spark, "quarantine")
-    decoded.filter(bad).select("partition", "offset", "value", "timestamp").write.mode(
-        "append"
-    ).parquet(quarantine_path)
-    return decoded.filter(~bad).select(*DECODED_COLUMNS)
+    split = decoded.select(
+        *DECODED_COLUMNS,
+        F.when(bad, F.col("value")).alias("value"),
+        F.when(bad, F.col("timestamp")).alias("timestamp"),
+        bad.alias("quarantined"),
+    )
+    target = quarantine_path or new_work_dir(spark, "quarantine")
+    split.write.partitionBy("quarantined").mode("overwrite").parquet(target)
+    return read_quarantine_split(spark, target, quarantined=False).select(*DECODED_COLUMNS)
+
+
+def read_quarantine_split(spark: SparkSession, path: str, quarantined: bool) -> DataFrame:
+    """One side of the split written by :func:`decode_observations_strict`."""
+    rows = spark.read.parquet(path).filter(F.col("quarantined") == F.lit(quarantined))
+    if quarantined:
+        return rows.select("partition", "offset", "value", "timestamp")
+    return rows.select(*DECODED_COLUMNS)
 
 
 def decoded_batches(spark: SparkSession, tables_dir: str, batch_seconds: int = DEFAULT_BATCH_SECONDS) -> DataFrame:

@@ -115,7 +115,7 @@ def test_batch_link_stats_match_brute_force(spark, data_root, scale, job, clamp,
 def test_strict_decode_splits_every_row_once(spark, data_root, scale, work_dir):
     tables = f"{data_root}/{scale}"
     good = message_jobs.decode_observations_strict(spark, tables, quarantine_path=f"{work_dir}/q")
-    bad = spark.read.parquet(f"{work_dir}/q")
+    bad = message_jobs.read_quarantine_split(spark, f"{work_dir}/q", quarantined=True)
     everything = message_jobs.decode_observations(spark, tables)
     assert good.count() + bad.count() == everything.count()
     malformed = [r for r in envelopes(data_root, scale) if all(v is None for v in decode(r["value"]))]
