@@ -200,3 +200,56 @@ def report_lines(
 ) -> DataFrame:
     """The traffic report as one readable sentence per answer."""
     return reports.report_lines(traffic_report(spark, tables_dir, as_of, lookback))
+
+
+# -- further questions over the store ------------------------------------------
+
+
+def link_congestion(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Per road link over the period: how far traffic runs below free flow.
+
+    ``mean_speed`` is the mean of the non-null, non-NaN speeds with
+    negatives counted as 0; ``speed_ratio`` divides it by the link's
+    free-flow speed (1 means free flow, near 0 a standstill); ``stopped_share``
+    is the share of speed samples at or below 0.  Only links of the road
+    network are reported, and only those with at least one speed sample.
+    """
+    from roadpulse.functions.payload import nan_to_null
+
+    obs = _observations(spark, tables_dir, start, end)
+    speed = nan_to_null(F.col("speed"))
+    clamped = F.when(speed < 0, F.lit(0.0)).otherwise(speed)
+    per_link = obs.filter(speed.isNotNull()).groupBy("link").agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.avg(clamped).alias("mean_speed"),
+        F.avg(F.when(speed <= 0, F.lit(1.0)).otherwise(F.lit(0.0))).alias("stopped_share"),
+    )
+    links = read_table(spark, tables_dir, "links").select("link", "free_flow_speed")
+    joined = per_link.join(links, "link")
+    return joined.select(
+        "link",
+        "samples",
+        "mean_speed",
+        "free_flow_speed",
+        (F.col("mean_speed") / F.col("free_flow_speed")).alias("speed_ratio"),
+        "stopped_share",
+    )
+
+
+def vehicle_trips(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Per vehicle over the period: when it was first and last seen, where from and to,
+    how many samples and distinct links, and its mean speed (negatives as 0)."""
+    from roadpulse.functions.payload import nan_to_null
+
+    obs = _observations(spark, tables_dir, start, end)
+    speed = nan_to_null(F.col("speed"))
+    clamped = F.when(speed < 0, F.lit(0.0)).otherwise(speed)
+    return obs.groupBy("name").agg(
+        F.min("time").alias("first_seen"),
+        F.max("time").alias("last_seen"),
+        F.min_by("origin", "time").alias("origin"),
+        F.max_by("destination", "time").alias("destination"),
+        F.count(F.lit(1)).alias("samples"),
+        F.count_distinct("link").alias("links"),
+        F.avg(clamped).alias("mean_speed"),
+    )

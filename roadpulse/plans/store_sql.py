@@ -169,6 +169,21 @@ QUALIFY rank <= 1
 """
 
 
+LINK_CONGESTION_SQL = f"""
+WITH per_link AS (
+  SELECT link, count(*) AS samples,
+         avg(CASE WHEN speed < 0 THEN 0 ELSE speed END) AS mean_speed,
+         avg(CASE WHEN speed <= 0 THEN 1.0 ELSE 0.0 END) AS stopped_share
+  FROM observations
+  WHERE {PERIOD} AND speed IS NOT NULL AND NOT isnan(speed)
+  GROUP BY link
+)
+SELECT p.link, p.samples, p.mean_speed, l.free_flow_speed,
+       p.mean_speed / l.free_flow_speed AS speed_ratio, p.stopped_share
+FROM per_link p JOIN links l ON l.link = p.link
+"""
+
+
 def _report_sql(period_bounds: list[tuple[str, str, str]], with_period: bool) -> str:
     """Six top-1 questions per period, as a UNION ALL over link_stats and observations."""
     parts = []
@@ -233,4 +248,5 @@ STORE_SQL = {
     "busiest_link_vehicles": BUSIEST_LINK_VEHICLES_SQL,
     "period_report": PERIOD_REPORT_SQL,
     "traffic_report": TRAFFIC_REPORT_SQL,
+    "link_congestion": LINK_CONGESTION_SQL,
 }

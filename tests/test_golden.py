@@ -133,3 +133,13 @@ def test_empty_period_gives_no_rows(spark, golden_dir):
 def test_k_larger_than_one(spark, golden_dir):
     rows = store_jobs.busiest_link(spark, golden_dir, at(0), at(30), k=3).collect()
     assert [(r["rank"], r["link"], r["vcount"]) for r in rows] == [(1, "A", 3), (2, "A", 3), (3, "B", 2)]
+
+
+def test_vehicle_trips(spark, golden_dir):
+    rows = {r["name"]: r for r in store_jobs.vehicle_trips(spark, golden_dir, at(0), at(30)).collect()}
+    assert set(rows) == {"1", "2", "3", "4"}
+    one = rows["1"]
+    assert (one["first_seen"], one["last_seen"]) == (at(5), at(20))
+    assert (one["origin"], one["destination"], one["samples"], one["links"]) == ("P", "Q", 4, 2)
+    assert one["mean_speed"] == pytest.approx(37.5)
+    assert rows["2"]["mean_speed"] == pytest.approx(10.0)
