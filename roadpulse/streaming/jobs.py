@@ -29,10 +29,13 @@ from roadpulse.streaming.live_report import LiveReport
 
 RUN_ONCE = {"availableNow": True}
 WINDOW_SECONDS = 300
+# Upper bound on the landed files one micro-batch takes, so a large backlog
+# is ingested in bounded steps rather than one huge batch.
+FILES_PER_TRIGGER = 1000
 
 
 def _envelope_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landed_stream(spark, table_path(tables_dir, "envelopes"))
+    return landed_stream(spark, table_path(tables_dir, "envelopes"), max_files_per_trigger=FILES_PER_TRIGGER)
 
 
 def ingest_envelopes(spark: SparkSession, tables_dir: str, work_dir: str | None = None, after_batch=None) -> Store:
@@ -183,7 +186,7 @@ def replay_ingest(
     tables_dir: str,
     anchor=DEFAULT_ANCHOR,
     tick: float = DEFAULT_TICK_SECONDS,
-    files_per_trigger: int | None = None,
+    files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """The main job end to end: replay trajectories to a topic, stream it into a store.
 
