@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the message jobs whose answer SQL can state
+"""Equivalent SQL (DuckDB dialect) for the message jobs whose answer SQL can state
 without a JSON decoder of the same leniency."""
 
 MESSAGE_ROUNDTRIP_SQL = """

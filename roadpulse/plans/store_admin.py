@@ -63,9 +63,9 @@ def cast_inserts(inserts: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
         columns, out_cols = _observation_rows(F.col("_rec")), STORED_OBSERVATION_COLUMNS
     else:
         raise ValueError(f"unknown store table {table!r}")
-    judged = checked.withColumn("reason", reason)
-    accepted = judged.filter(F.col("reason").isNull()).select(*columns).select(*out_cols)
-    rejected = judged.filter(F.col("reason").isNotNull()).select("insert_id", "target", "doc", "reason")
+    sorted_out = checked.withColumn("reason", reason)
+    accepted = sorted_out.filter(F.col("reason").isNull()).select(*columns).select(*out_cols)
+    rejected = sorted_out.filter(F.col("reason").isNotNull()).select("insert_id", "target", "doc", "reason")
     return accepted, rejected
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the store questions, at their default parameters.
+"""Equivalent SQL (DuckDB dialect) for the store questions, at their default parameters.
 
 Each constant states, over the tables registered as views under their own
 names, what the job of the same name returns: the default period is

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the trajectory jobs, at their default parameters.
+"""Equivalent SQL (DuckDB dialect) for the trajectory jobs, at their default parameters.
 
 Defaults: replay anchor 2024-01-01 00:00:00 UTC, tick 120 s, elapsed 43,200 s.
 """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.plans import message_jobs
 from tests.helpers import diff, rows_of, same_rows, spark_rows
-from tests.reference_decode import decode
+from tests.plain_decoder import decode
 
 SCALES = ["odd", "sf0.01"]
 

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly what the SQL states (DuckDB as oracle)."""
+"""Each job with equivalent SQL returns exactly what the SQL states, run by DuckDB."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ SQL = {**MESSAGE_SQL, **STORE_SQL, **TRAJECTORY_SQL}
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, data_root, scale, name):
+def test_job_matches_equivalent_sql(spark, data_root, scale, name):
     tables_dir = f"{data_root}/{scale}"
     got = spark_rows(JOBS[name](spark, tables_dir))
     want = duck_rows(duck(tables_dir), SQL[name])
