@@ -6,6 +6,8 @@ DataFrame; ``tables_dir`` holds one Parquet file per table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ def decode_observations_strict(
     ``quarantined``: the ``quarantined=true`` partition is the quarantine
     (``partition, offset, value, timestamp``), the other holds the decoded
     rows, which are returned.  Together they hold each input row exactly once.
+    Each run writes a new folder under ``quarantine_path`` (by default under
+    the shared checkpoint folder) and never touches earlier runs.
     """
     envelopes = read_table(spark, tables_dir, "envelopes")
     decoded = decode_envelopes(envelopes, keep=("partition", "offset", "value", "timestamp"))
@@ -44,14 +48,24 @@ def decode_observations_strict(
         F.when(bad, F.col("timestamp")).alias("timestamp"),
         bad.alias("quarantined"),
     )
-    target = quarantine_path or new_work_dir(spark, "quarantine")
-    split.write.partitionBy("quarantined").mode("overwrite").parquet(target)
-    return read_quarantine_split(spark, target, quarantined=False).select(*DECODED_COLUMNS)
+    if quarantine_path:
+        target = f"{quarantine_path.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+    else:
+        target = new_work_dir(spark, "quarantine")
+    split.write.partitionBy("quarantined").parquet(target)
+    return _split_side(spark.read.parquet(target), quarantined=False)
 
 
 def read_quarantine_split(spark: SparkSession, path: str, quarantined: bool) -> DataFrame:
-    """One side of the split written by :func:`decode_observations_strict`."""
-    rows = spark.read.parquet(path).filter(F.col("quarantined") == F.lit(quarantined))
+    """One side of the split written by :func:`decode_observations_strict`.
+
+    ``path`` is the ``quarantine_path`` given to it; every run under it is read.
+    """
+    return _split_side(spark.read.parquet(f"{path.rstrip('/')}/run-*"), quarantined)
+
+
+def _split_side(split: DataFrame, quarantined: bool) -> DataFrame:
+    rows = split.filter(F.col("quarantined") == F.lit(quarantined))
     if quarantined:
         return rows.select("partition", "offset", "value", "timestamp")
     return rows.select(*DECODED_COLUMNS)

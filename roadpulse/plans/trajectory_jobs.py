@@ -41,7 +41,7 @@ def trajectory_csv_roundtrip(spark: SparkSession, tables_dir: str, work_dir: str
     """
     work = work_dir or new_work_dir(spark, "trajectory-csv")
     target = f"{work}/export/{EXPORT_NAME}"
-    write_trajectory_csv(_trajectories(spark, tables_dir), target)
+    write_trajectory_csv(_trajectories(spark, tables_dir), target, replace=True)
     return read_trajectory_csv(spark, [f"{work}/{EXPORT_NAME}", target])
 
 

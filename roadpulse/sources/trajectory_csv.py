@@ -26,14 +26,14 @@ CSV_OPTIONS = {
 }
 
 
-def write_trajectory_csv(trajectory: DataFrame, path: str) -> None:
-    """Export the nine trajectory columns, in order, replacing the folder's content."""
-    (
-        trajectory.select(*TRAJECTORY_COLUMNS)
-        .write.mode("overwrite")
-        .options(**CSV_OPTIONS)
-        .csv(path)
-    )
+def write_trajectory_csv(trajectory: DataFrame, path: str, replace: bool = False) -> None:
+    """Export the nine trajectory columns, in order, as a headered CSV folder.
+
+    With ``replace`` an existing folder's content is replaced, as the
+    producer expects of its export; otherwise an existing folder is an error.
+    """
+    writer = trajectory.select(*TRAJECTORY_COLUMNS).write.options(**CSV_OPTIONS)
+    writer.mode("overwrite" if replace else "errorifexists").csv(path)
 
 
 def read_trajectory_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
