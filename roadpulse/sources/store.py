@@ -151,12 +151,14 @@ class Store:
         self._write(OBSERVATIONS, rows, load_id, replace=True)
 
     def write_link_stat_parts(self, parts: DataFrame, load_id: str) -> list[int]:
-        """Replace one load's partial statistics; return the batch slices they touch."""
+        """Replace one load's partial statistics; return the batch slices they touch.
+
+        Pass partials computed from cached rows: they are evaluated twice, once
+        for the write and once for the (few) touched slice numbers.
+        """
         parts = parts.withColumn("slice", F.floor(F.col("batch_id") / F.lit(BATCHES_PER_SLICE)))
         self._write(PARTS, parts, load_id, replace=True)
-        touched = (
-            self.parts().filter(F.col("load_id") == load_id).select("slice").distinct().collect()
-        )
+        touched = parts.select("slice").distinct().collect()
         return sorted(int(r["slice"]) for r in touched if r["slice"] is not None)
 
     def refresh_link_stats(self, slices: list[int]) -> None:
