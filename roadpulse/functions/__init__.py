@@ -5,7 +5,6 @@ from roadpulse.functions.payload import (
     encode_rows,
     nan_to_null,
     parse_payload,
-    parse_single_object,
     payload_fields,
 )
 from roadpulse.functions.timecols import (
@@ -38,7 +37,6 @@ __all__ = [
     "iso_text_micros",
     "nan_to_null",
     "parse_payload",
-    "parse_single_object",
     "payload_fields",
     "parse_time_text",
     "seconds_after",

@@ -24,23 +24,14 @@ def nan_to_null(x: Column) -> Column:
     return F.when(~F.isnan(x), x)
 
 
-def parse_single_object(text: Column, schema: T.StructType) -> Column:
-    """Parse text holding exactly one JSON object into ``schema``, else null.
-
-    Wrapping the text in brackets and parsing an array lets the JSON reader
-    itself reject trailing text, several objects and truncated input in one
-    pass, while keeping its field-by-field leniency.
-    """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
-    return F.when(F.size(parsed) == 1, parsed.getItem(0))
-
-
 def parse_payload(value: Column) -> Column:
     """The message value (binary or text) parsed once, as an array of parsed objects.
 
-    Select this into a column of its own and take the fields with
-    :func:`payload_fields` in a following ``select``: the JSON is then parsed
-    once per row, not once per field.
+    Wrapping the text in brackets and parsing an array lets the JSON reader
+    itself reject trailing text, several objects and truncated input, while
+    keeping its field-by-field leniency.  Select this into a column of its
+    own and take the fields with :func:`payload_fields` in a following
+    ``select``: the JSON is then parsed once per row, not once per field.
     """
     return F.from_json(
         F.concat(F.lit("["), value.cast("string"), F.lit("]")), T.ArrayType(PAYLOAD_JSON)

@@ -19,14 +19,6 @@ from pyspark.sql import functions as F
 from roadpulse.functions.timecols import DEFAULT_END, DEFAULT_START, as_utc, in_period
 from roadpulse.operators.filters import is_positive
 
-QUESTIONS = (
-    "emptiest_link",
-    "busiest_link",
-    "fastest_link",
-    "slowest_link",
-    "longest_route",
-    "shortest_route",
-)
 DEFAULT_LOOKBACK = dt.timedelta(minutes=2)
 
 Period = tuple[str, object, object]

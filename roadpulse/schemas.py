@@ -36,7 +36,6 @@ OBSERVATION = T.StructType(
     ]
 )
 OBSERVATION_FIELDS = [f.name for f in OBSERVATION.fields]
-TEXT_FIELDS = ["name", "origin", "destination", "link"]
 NUMBER_FIELDS = ["position", "spacing", "speed"]
 
 # The payload as the JSON parser sees it: time stays text so that its format
@@ -102,12 +101,3 @@ STORE_INSERT = T.StructType(
         T.StructField("doc", T.StringType()),
     ]
 )
-
-# One answer of a traffic report.
-REPORT = T.StructType(
-    [
-        T.StructField("question", T.StringType()),
-        T.StructField("subject", T.StringType()),
-        T.StructField("value", T.DoubleType()),
-    ]
-)
