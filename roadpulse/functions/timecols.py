@@ -47,6 +47,23 @@ def epoch_micros(value) -> int:
     return (delta.days * 86_400 + delta.seconds) * MICROS_PER_SECOND + delta.microseconds
 
 
+def from_epoch_micros(us: int | None) -> dt.datetime | None:
+    """The aware UTC datetime of microseconds since the epoch (None stays None)."""
+    if us is None:
+        return None
+    return dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(microseconds=int(us))
+
+
+def latest_instant(df, column: str = "time", smallest: bool = False) -> dt.datetime | None:
+    """The largest (or smallest) instant of a timestamp column, as an aware UTC datetime.
+
+    Taken through epoch microseconds, so the answer does not depend on the
+    Python process's local time zone.
+    """
+    agg = F.min if smallest else F.max
+    return from_epoch_micros(df.agg(agg(F.unix_micros(F.col(column)))).first()[0])
+
+
 def timestamp_lit(value) -> Column:
     """A TIMESTAMP literal for an instant, independent of the session zone."""
     return F.timestamp_micros(F.lit(epoch_micros(value)))

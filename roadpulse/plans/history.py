@@ -24,11 +24,18 @@ windows: their size is the number of batches, not the number of rows.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.functions.timecols import DEFAULT_START, MICROS_PER_SECOND, timestamp_lit
+from roadpulse.functions.timecols import (
+    DEFAULT_START,
+    MICROS_PER_SECOND,
+    as_utc,
+    latest_instant,
+    timestamp_lit,
+)
 from roadpulse.operators.filters import is_positive
 from roadpulse.plans.reports import DEFAULT_LOOKBACK
 
@@ -72,16 +79,44 @@ def _floored(position: Column) -> Column:
     return F.when(is_positive(position), position).otherwise(F.lit(0.0))
 
 
-def _batches(observations: DataFrame) -> DataFrame:
+@dataclass
+class HistoryPrior:
+    """The batches before ``first_batch``, summarized for a history of the later ones.
+
+    ``vehicles`` has ``name, max_position, min_floored`` per vehicle and
+    ``link_bests`` one row with the winner struct of each link question, both
+    over rows with an event time since 2000-01-01; ``as_of`` is the latest
+    event time among those batches.  The summary enters the computation as
+    one virtual batch placed just before ``first_batch``.
+    """
+
+    first_batch: int
+    as_of: dt.datetime | None
+    vehicles: DataFrame
+    link_bests: DataFrame
+
+    @property
+    def virtual_batch(self) -> int:
+        return self.first_batch - 1
+
+
+def _batches(observations: DataFrame, prior: HistoryPrior | None = None) -> DataFrame:
     """One row per stored batch: its sequence number and ``as_of`` after it."""
-    per_batch = observations.groupBy("batch_id").agg(F.max("time").alias("_latest"))
+    per_batch = observations.groupBy("batch_id").agg(F.max("time").alias("_latest")).withColumn(
+        "_real", F.lit(True)
+    )
+    if prior is not None:
+        virtual = observations.sparkSession.createDataFrame(
+            [(prior.virtual_batch, prior.as_of, False)], "batch_id long, _latest timestamp, _real boolean"
+        )
+        per_batch = per_batch.unionByName(virtual)
     order = Window.orderBy("batch_id")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     return per_batch.select(
         "batch_id",
         (F.row_number().over(order) - 1).cast("long").alias("seq"),
         F.max("_latest").over(so_far).alias("as_of"),
-        F.col("_latest").isNotNull().alias("is_report"),
+        (F.col("_real") & F.col("_latest").isNotNull()).alias("is_report"),
     )
 
 
@@ -150,34 +185,68 @@ def _interval_min(events: DataFrame, reports: DataFrame) -> DataFrame:
     return probes.join(blocks, ["k", "j"]).groupBy("batch_id").agg(F.min("key").alias("shortest_route"))
 
 
+def vehicle_partials(observations: DataFrame) -> DataFrame:
+    """Per vehicle and batch: largest usable position and smallest floored position."""
+    position = F.col("position")
+    return observations.filter(F.col("time") >= timestamp_lit(DEFAULT_START)).groupBy("name", "batch_id").agg(
+        F.max(F.when(~F.isnan(position), position)).alias("_mx"),
+        F.min(_floored(position)).alias("_fl"),
+    )
+
+
+def link_partials(link_stats: DataFrame) -> DataFrame:
+    """Per batch: the winner of each link question among its rows."""
+    keys = _link_keys(link_stats.filter(F.col("time") >= timestamp_lit(DEFAULT_START)))
+    return keys.groupBy("batch_id").agg(*[F.min(q).alias(q) for q in LINK_QUESTIONS])
+
+
 def report_history(
     observations: DataFrame,
     link_stats: DataFrame,
     lookback: dt.timedelta = DEFAULT_LOOKBACK,
+    prior: HistoryPrior | None = None,
+    recent_observations: DataFrame | None = None,
+    recent_link_stats: DataFrame | None = None,
 ) -> DataFrame:
-    """``batch_id, as_of, period, question, subject, value`` after every batch with an event time."""
+    """``batch_id, as_of, period, question, subject, value`` after every batch with an event time.
+
+    Without ``prior`` the inputs are whole tables.  With ``prior`` they hold
+    the batches from ``prior.first_batch`` on, and only those batches get
+    history rows; ``recent_observations`` and ``recent_link_stats`` then
+    must hold every row whose time may fall in a recent period (any batch).
+    """
     lookback_us = int(lookback.total_seconds() * MICROS_PER_SECOND)
-    start = timestamp_lit(DEFAULT_START)
-    batches = _batches(observations)
+    recent_observations = observations if recent_observations is None else recent_observations
+    recent_link_stats = link_stats if recent_link_stats is None else recent_link_stats
+    batches = _batches(observations, prior)
     reports = batches.filter("is_report")
 
     # Link questions.
-    keys = _link_keys(link_stats.filter(F.col("time") >= start))
-    per_batch = keys.groupBy("batch_id").agg(*[F.min(q).alias(q) for q in LINK_QUESTIONS])
+    per_batch = link_partials(link_stats)
+    if prior is not None:
+        per_batch = per_batch.unionByName(
+            prior.link_bests.select(F.lit(prior.virtual_batch).cast("long").alias("batch_id"), *LINK_QUESTIONS)
+        )
     link_overall = _running_best(per_batch, batches, LINK_QUESTIONS)
+    recent_keys = _link_keys(recent_link_stats.filter(F.col("time") >= timestamp_lit(DEFAULT_START)))
     link_recent = (
-        _recent_pairs(keys, reports, lookback_us)
+        _recent_pairs(recent_keys, reports, lookback_us)
         .groupBy(F.col("_report_batch").alias("batch_id"))
         .agg(*[F.min(q).alias(q) for q in LINK_QUESTIONS])
     )
 
     # Route questions, overall: cumulative spans per vehicle and batch.
-    obs = observations.filter(F.col("time") >= start)
     position = F.col("position")
-    per_vehicle = obs.groupBy("name", "batch_id").agg(
-        F.max(F.when(~F.isnan(position), position)).alias("_mx"),
-        F.min(_floored(position)).alias("_fl"),
-    )
+    per_vehicle = vehicle_partials(observations)
+    if prior is not None:
+        per_vehicle = per_vehicle.unionByName(
+            prior.vehicles.select(
+                "name",
+                F.lit(prior.virtual_batch).cast("long").alias("batch_id"),
+                F.col("max_position").alias("_mx"),
+                F.col("min_floored").alias("_fl"),
+            )
+        )
     by_vehicle = Window.partitionBy("name").orderBy("batch_id")
     cumulative = per_vehicle.select(
         "name",
@@ -210,7 +279,8 @@ def report_history(
     route_overall_short = _interval_min(events, reports)
 
     # Route questions, recent: spans over the rows paired with each report batch.
-    pairs = _recent_pairs(obs.select("batch_id", "time", "name", "position"), reports, lookback_us)
+    recent_obs = recent_observations.filter(F.col("time") >= timestamp_lit(DEFAULT_START))
+    pairs = _recent_pairs(recent_obs.select("batch_id", "time", "name", "position"), reports, lookback_us)
     recent_spans = pairs.groupBy("_report_batch", "name").agg(
         (F.max(F.when(~F.isnan(position), position)) - F.min(_floored(position))).alias("_dist")
     )
@@ -257,3 +327,35 @@ def report_history(
             F.col("a.value").alias("value"),
         )
     )
+
+
+def summarize_prior(
+    observations: DataFrame,
+    link_stats: DataFrame,
+    first_batch: int,
+    base: HistoryPrior | None = None,
+) -> HistoryPrior:
+    """The summary of all batches before ``first_batch``.
+
+    ``observations`` and ``link_stats`` hold the batches not yet summarized
+    (from ``base.first_batch`` on, or all batches without ``base``); rows of
+    ``first_batch`` and later are ignored.  The result's tables are lazy;
+    ``as_of`` is computed now (one small aggregate).
+    """
+    obs = observations.filter(F.col("batch_id") < F.lit(first_batch))
+    stats = link_stats.filter(F.col("batch_id") < F.lit(first_batch))
+    vehicles = vehicle_partials(obs).select(
+        "name", F.col("_mx").alias("max_position"), F.col("_fl").alias("min_floored")
+    )
+    bests = link_partials(stats).select(*LINK_QUESTIONS)
+    as_of = latest_instant(obs)
+    if base is not None:
+        vehicles = vehicles.unionByName(base.vehicles.select("name", "max_position", "min_floored"))
+        bests = bests.unionByName(base.link_bests.select(*LINK_QUESTIONS))
+        if base.as_of is not None and (as_of is None or as_utc(base.as_of) > as_of):
+            as_of = as_utc(base.as_of)
+    vehicles = vehicles.groupBy("name").agg(
+        F.max("max_position").alias("max_position"), F.min("min_floored").alias("min_floored")
+    )
+    bests = bests.agg(*[F.min(q).alias(q) for q in LINK_QUESTIONS])
+    return HistoryPrior(first_batch=first_batch, as_of=as_of, vehicles=vehicles, link_bests=bests)

@@ -19,12 +19,12 @@ from roadpulse.operators.decoding import DEFAULT_BATCH_SECONDS
 from roadpulse.operators.link_stats import merge_window_stat_parts, window_stat_parts
 from roadpulse.operators.replay import DEFAULT_TICK_SECONDS, replay_messages, replay_rule
 from roadpulse.plans import reports
-from roadpulse.plans.history import report_history as history_rows
 from roadpulse.schemas import BATCH_LINK_STATS_COLUMNS, STORED_OBSERVATION_COLUMNS
 from roadpulse.sources.messages import MessageBus, landed_stream
-from roadpulse.sources.store import BATCHES_PER_SLICE, Store
+from roadpulse.sources.store import Store
 from roadpulse.sources.tables import new_work_dir, read_table, table_path
 from roadpulse.streaming.ingest import checkpoint_token, decode_micro_batch, start_ingest
+from roadpulse.streaming.history_keeper import HistoryKeeper
 from roadpulse.streaming.live_report import LiveReport
 
 RUN_ONCE = {"availableNow": True}
@@ -71,49 +71,6 @@ def stream_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.read()
 
 
-class HistoryKeeper:
-    """After each micro-batch, record the report as it stood after every batch it touched.
-
-    The history table is partitioned by slices of batch ids.  After a
-    micro-batch, every slice from the one holding its earliest batch onward
-    is recomputed from the store and replaces its partition, so a batch that
-    arrives in pieces, or a retried micro-batch, leaves exactly one entry per
-    batch.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, lookback: dt.timedelta = reports.DEFAULT_LOOKBACK):
-        self.spark = spark
-        self.path = path
-        self.lookback = lookback
-
-    def __call__(self, store: Store, decoded: DataFrame, epoch_id: int) -> None:
-        earliest = decoded.agg(F.min("batch_id")).first()[0]
-        if earliest is None:
-            return
-        first_slice = (int(earliest) // BATCHES_PER_SLICE) * BATCHES_PER_SLICE
-        rows = history_rows(store.observations(), store.link_stats(), self.lookback)
-        rows = rows.filter(F.col("batch_id") >= first_slice).withColumn(
-            "slice", F.floor(F.col("batch_id") / F.lit(BATCHES_PER_SLICE))
-        )
-        (
-            rows.write.partitionBy("slice")
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path)
-        )
-
-    def read(self) -> DataFrame:
-        schema = (
-            "batch_id long, as_of timestamp, period string, question string, "
-            "subject string, value double, slice long"
-        )
-        from roadpulse.sources.files import exists
-
-        if not exists(self.spark, self.path):
-            return self.spark.createDataFrame([], schema).drop("slice")
-        return self.spark.read.schema(schema).parquet(self.path).drop("slice")
-
-
 def report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every recent and overall report the stream recorded, one set per batch with an event time."""
     work = new_work_dir(spark, "report-history")

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadpulse.functions.timecols import DEFAULT_START, as_utc, in_period, timestamp_lit
+from roadpulse.functions.timecols import DEFAULT_START, as_utc, in_period, latest_instant, timestamp_lit
 from roadpulse.operators.filters import is_positive
 from roadpulse.plans import reports
 from roadpulse.sources import files
@@ -170,7 +170,7 @@ class LiveReport:
 
     def _restore_as_of(self) -> None:
         if self.as_of is None and files.exists(self.spark, self.report_path):
-            self.as_of = self.spark.read.schema(_REPORT).parquet(self.report_path).agg(F.max("as_of")).first()[0]
+            self.as_of = latest_instant(self.spark.read.schema(_REPORT).parquet(self.report_path), "as_of")
 
     @property
     def report_path(self) -> str:
@@ -224,7 +224,7 @@ class LiveReport:
         self._restore_as_of()
         self._update_spans(decoded, epoch_id)
         self._update_link_bests(store, decoded)
-        latest = decoded.agg(F.max("time")).first()[0]
+        latest = latest_instant(decoded)
         if latest is not None and (self.as_of is None or latest > self.as_of):
             self.as_of = latest
         if self.as_of is None:
@@ -233,7 +233,7 @@ class LiveReport:
             self.recent(store)
             .withColumn("period", F.lit("recent"))
             .unionByName(self.overall().withColumn("period", F.lit("overall")))
-            .withColumn("as_of", F.lit(self.as_of).cast("timestamp"))
+            .withColumn("as_of", timestamp_lit(self.as_of))
         )
         report.select("period", "question", "subject", "value", "as_of").write.mode("overwrite").parquet(
             self.report_path

@@ -37,3 +37,27 @@ def test_history_equals_a_report_per_batch(spark, data_root, scale, batches):
 
     want = rows_of(want_rows)
     assert same_rows(got, want), diff(got, want)
+
+
+@pytest.mark.parametrize("split_at", [3, 10])
+def test_history_continues_from_a_summary(spark, data_root, split_at):
+    from roadpulse.plans.history import summarize_prior
+
+    env = read_table(spark, f"{data_root}/odd", "envelopes").withColumn("batch_id", batch_of(F.col("timestamp")))
+    first = [r["batch_id"] for r in env.select("batch_id").distinct().orderBy("batch_id").limit(20).collect()]
+    env = env.filter(F.col("batch_id").isin(first))
+    decoded = decode_envelopes(env, keep=("batch_id", "partition", "offset")).cache()
+    obs = decoded.drop("partition", "offset")
+    stats = batch_link_stats(decoded).cache()
+    whole = report_history(obs, stats)
+    cut = first[split_at]
+    half = summarize_prior(obs, stats, first[split_at // 2])
+    prior = summarize_prior(obs.filter(F.col("batch_id") >= half.first_batch),
+                            stats.filter(F.col("batch_id") >= half.first_batch), cut, base=half)
+    later = report_history(
+        obs.filter(F.col("batch_id") >= cut), stats.filter(F.col("batch_id") >= cut),
+        prior=prior, recent_observations=obs, recent_link_stats=stats,
+    )
+    want = spark_rows(whole.filter(F.col("batch_id") >= cut))
+    got = spark_rows(later)
+    assert same_rows(got, want), diff(got, want)

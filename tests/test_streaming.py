@@ -147,3 +147,30 @@ def test_live_report_equals_the_batch_report(spark, odd_dir, work_dir):
     assert same_rows(got, want), diff(got, want)
     # A retried last micro-batch leaves the same report.
     assert live.spans().select("epoch").distinct().count() == 1
+
+
+def land_by_batch(spark, tables_dir, folder, batches_per_file=4, limit=24):
+    """Land the envelopes of the first ``limit`` batches as files of whole batches, in order."""
+    env = read_table(spark, tables_dir, "envelopes").withColumn("_b", batch_of(F.col("timestamp")))
+    ids = [r["_b"] for r in env.select("_b").distinct().orderBy("_b").limit(limit).collect()]
+    for i in range(0, len(ids), batches_per_file):
+        chunk = ids[i : i + batches_per_file]
+        env.filter(F.col("_b").isin(chunk)).drop("_b").coalesce(1).write.mode("append").parquet(folder)
+
+
+@pytest.mark.parametrize("landing", ["by_batch", "by_offset"])
+def test_history_keeper_equals_the_set_wise_history(spark, odd_dir, work_dir, landing):
+    from roadpulse.plans.history import report_history
+    from roadpulse.streaming.history_keeper import HistoryKeeper
+
+    topic = f"{work_dir}/topic"
+    if landing == "by_batch":
+        land_by_batch(spark, odd_dir, topic)
+    else:
+        land_in_files(spark, odd_dir, topic, pieces=3)
+    store = Store(spark, f"{work_dir}/store")
+    keeper = HistoryKeeper(spark, f"{work_dir}/history")
+    run(spark, topic, store, f"{work_dir}/ckpt", after_batch=keeper)
+    want = spark_rows(report_history(store.observations(), store.link_stats()))
+    got = spark_rows(keeper.read())
+    assert same_rows(got, want), diff(got, want)
