@@ -9,8 +9,6 @@ live under the cluster's shared checkpoint folder.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,6 @@ from roadpulse.functions.timecols import DEFAULT_ANCHOR
 from roadpulse.operators.decoding import DEFAULT_BATCH_SECONDS
 from roadpulse.operators.link_stats import merge_window_stat_parts, window_stat_parts
 from roadpulse.operators.replay import DEFAULT_TICK_SECONDS, replay_messages, replay_rule
-from roadpulse.plans import reports
 from roadpulse.schemas import BATCH_LINK_STATS_COLUMNS, STORED_OBSERVATION_COLUMNS
 from roadpulse.sources.messages import MessageBus, landed_stream
 from roadpulse.sources.store import Store
