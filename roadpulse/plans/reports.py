@@ -141,12 +141,12 @@ def traffic_report(
 
 _PERIOD_WORDS = {"recent": "In the last two minutes", "overall": "Overall"}
 _QUESTION_WORDS = {
-    "emptiest_link": ("the link with the fewest vehicles was", "with", "vehicles", "%.0f"),
-    "busiest_link": ("the link with the most vehicles was", "with", "vehicles", "%.0f"),
-    "fastest_link": ("the link with the highest mean speed was", "at a mean speed of", "", "%.3f"),
-    "slowest_link": ("the moving link with the lowest mean speed was", "at a mean speed of", "", "%.3f"),
-    "longest_route": ("the vehicle with the longest route was", "covering a distance of", "", "%.2f"),
-    "shortest_route": ("the vehicle with the shortest route was", "covering a distance of", "", "%.2f"),
+    "emptiest_link": ("the link with the fewest vehicles was", "with", "vehicles", True),
+    "busiest_link": ("the link with the most vehicles was", "with", "vehicles", True),
+    "fastest_link": ("the link with the highest mean speed was", "at a mean speed of", "", False),
+    "slowest_link": ("the moving link with the lowest mean speed was", "at a mean speed of", "", False),
+    "longest_route": ("the vehicle with the longest route was", "covering a distance of", "", False),
+    "shortest_route": ("the vehicle with the shortest route was", "covering a distance of", "", False),
 }
 
 
@@ -161,8 +161,9 @@ def report_lines(report: DataFrame) -> DataFrame:
         F.concat(F.lit("In period "), F.col("period")),
     )
     pieces = []
-    for question, (lead, joiner, unit, fmt) in _QUESTION_WORDS.items():
-        value = F.coalesce(F.format_string(fmt, F.col("value")), F.lit("unknown"))
+    for question, (lead, joiner, unit, whole) in _QUESTION_WORDS.items():
+        shown = F.col("value").cast("long") if whole else F.col("value")
+        value = F.coalesce(shown.cast("string"), F.lit("unknown"))
         sentence = F.concat_ws(
             " ",
             F.concat(period_text, F.lit(",")),
