@@ -113,3 +113,79 @@ def route_lengths(
         F.col("_first").getField("position"),
     )
     return slices.groupBy("name").agg(F.sum(F.col("_inner") + boundary).alias("distance"))
+
+
+def link_visits(observations: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+    """One row per visit of a vehicle to a link: ``name, link, entry, exit, samples``.
+
+    A visit is a maximal run of a vehicle's consecutive samples (ordered by
+    time, link, position) on one link; ``entry`` and ``exit`` are the times
+    of its first and last sample.  Samples without a name, link or time are
+    left out.  As in :func:`route_lengths`, each vehicle's samples are cut
+    into time slices: a sample that starts a visit is found with a window
+    inside its slice, and samples continuing a visit from an earlier slice
+    take its start from the per-slice table of last visit starts.
+    """
+    order = ["time", "link", "position"]
+    pts = observations.filter(
+        F.col("name").isNotNull() & F.col("link").isNotNull() & F.col("time").isNotNull()
+    ).select("name", "time", "link", "position", tick_of(F.col("time"), slice_seconds).alias("_slice"))
+    # Identical (time, link, position) samples are one step of the sequence:
+    # collapsing them gives the windows below a total order, so every window
+    # pass sees the samples in the same order.
+    keys = (
+        pts.repartition("name", "_slice")
+        .groupBy("name", "_slice", *order)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+
+    in_slice = Window.partitionBy("name", "_slice").orderBy(*order)
+    marked = keys.select(
+        "name", "_slice", "time", "link", "position", "_n", F.lag("link").over(in_slice).alias("_prev_link")
+    )
+    key = F.struct(*[F.col(c) for c in order])
+    changes_inside = F.col("_prev_link").isNotNull() & (F.col("_prev_link") != F.col("link"))
+    slices = marked.groupBy("name", "_slice").agg(
+        F.min(key).alias("_first"),
+        F.max(key).alias("_last"),
+        F.max(F.when(changes_inside, key)).alias("_inner_start"),
+    )
+    across = Window.partitionBy("name").orderBy("_slice")
+    before_link = F.lag("_last").over(across).getField("link")
+    slices = slices.withColumn("_before_link", before_link)
+    first_starts = F.col("_before_link").isNull() | (F.col("_before_link") != F.col("_first").getField("link"))
+    slices = slices.withColumn(
+        "_slice_start", F.coalesce(F.col("_inner_start"), F.when(first_starts, F.col("_first")))
+    ).select(
+        "name",
+        "_slice",
+        "_before_link",
+        F.last("_slice_start", ignorenulls=True)
+        .over(across.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_carry_start"),
+    )
+    joined = marked.join(slices, ["name", "_slice"])
+    # The first sample of a slice starts a visit unless the previous slice ended on its link.
+    prev_link = F.coalesce(F.col("_prev_link"), F.col("_before_link"))
+    starts = prev_link.isNull() | (prev_link != F.col("link"))
+    start_key = F.when(starts, key)
+    visit_start = F.coalesce(
+        F.last(start_key, ignorenulls=True).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)),
+        F.col("_carry_start"),
+    )
+    rows = joined.select("name", "link", "time", "_n", visit_start.getField("time").alias("entry"))
+    return rows.groupBy("name", "link", "entry").agg(
+        F.max("time").alias("exit"), F.sum("_n").alias("samples")
+    )
+
+
+def link_travel_times(observations: DataFrame) -> DataFrame:
+    """Per link: visits, and mean, approximate median and longest visit duration in seconds."""
+    visits = link_visits(observations)
+    seconds = (F.unix_micros("exit") - F.unix_micros("entry")) / F.lit(1_000_000.0)
+    return visits.groupBy("link").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.avg(seconds).alias("mean_seconds"),
+        F.percentile_approx(seconds, 0.5, 10_000).alias("median_seconds"),
+        F.max(seconds).alias("max_seconds"),
+    )

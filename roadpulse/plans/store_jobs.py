@@ -17,7 +17,7 @@ from roadpulse.functions.timecols import DEFAULT_END, DEFAULT_START
 from roadpulse.operators import rankings
 from roadpulse.operators.filters import rows_in_period
 from roadpulse.operators.link_stats import link_vehicle_counts, period_link_stats, windowed_link_stats
-from roadpulse.operators.spans import route_lengths, vehicle_spans
+from roadpulse.operators.spans import link_travel_times, route_lengths, vehicle_spans
 from roadpulse.plans import reports
 from roadpulse.schemas import LINK_STATS_COLUMNS, STORED_OBSERVATION_COLUMNS
 from roadpulse.sources.tables import read_table
@@ -253,3 +253,17 @@ def vehicle_trips(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end
         F.count_distinct("link").alias("links"),
         F.avg(clamped).alias("mean_speed"),
     )
+
+
+def link_travel_time(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Per link over the period: how long vehicles stay on it.
+
+    A visit is a run of one vehicle's consecutive samples on the link; its
+    duration is the time from its first to its last sample.  Returns the
+    number of visits and the mean, approximate median and longest duration
+    in seconds — a delay ranking that does not depend on how speeds are
+    averaged.
+    """
+    return link_travel_times(_observations(spark, tables_dir, start, end)).select(
+        "link", "visits", "mean_seconds", "median_seconds", "max_seconds"
+    )
