@@ -143,7 +143,8 @@ class Store:
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         else:
             writer = writer.mode("append")
-        with _micros_timestamps(self.spark):
+        # The frame's own session: inside a stream it is the stream's session.
+        with _micros_timestamps(df.sparkSession):
             writer.parquet(self.path(table))
 
     def write_observations(self, rows: DataFrame, load_id: str) -> None:
@@ -174,7 +175,7 @@ class Store:
             ),
         )
         final = final.select(*[F.col(f.name).cast(f.dataType) for f in LINK_STATS_PHYSICAL.fields])
-        with _micros_timestamps(self.spark):
+        with _micros_timestamps(final.sparkSession):
             (
                 final.write.partitionBy("load_id")
                 .mode("overwrite")
