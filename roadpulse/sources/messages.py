@@ -3,9 +3,10 @@
 Both sides of the bus take a ``format`` and ``options`` so a deployment can
 point them at Kafka (``format="kafka"``, with ``kafka.bootstrap.servers`` and
 the topic).  A message folder is a directory of Parquet files holding
-envelope rows (``topic, partition, offset, timestamp, key, value`` and, for
-replayed messages, the replay ``batch_id``); the file stream source reads it
-in file order and records what it has read in the query's checkpoint.
+envelope rows (``topic, partition, offset, timestamp, key, value``), one
+sub-folder per replay tick (``batch_id=<tick>``); the file stream source
+reads it in file order and records what it has read in the query's
+checkpoint.
 """
 
 from __future__ import annotations
@@ -44,8 +45,9 @@ class MessageBus:
         ``partition`` and ``offset`` the producer already gave the messages
         (a replay sends to partition 0 in offset order); otherwise it assigns
         the write task's partition number and a per-partition offset that
-        keeps rising across publishes.  An optional ``batch_id`` column is
-        kept alongside.
+        keeps rising across publishes.  Messages with a ``batch_id`` (a replay
+        tick) land in one folder per tick, ``batch_id=<tick>``, so a reader
+        can take the ticks one by one; others land under the null tick.
         """
         if self.is_kafka:
             (
@@ -73,7 +75,9 @@ class MessageBus:
             F.col("value").cast("binary").alias("value"),
             batch.cast("long").alias("batch_id"),
         )
-        landed.write.mode("append").parquet(self.location)
+        if "batch_id" in messages.columns:
+            landed = landed.repartition("batch_id")
+        landed.write.mode("append").partitionBy("batch_id").parquet(self.location)
 
     def _next_offset_base(self) -> int:
         """First offset of the next publish: above every offset already in the folder."""

@@ -144,11 +144,11 @@ def replay_ingest(
 ) -> DataFrame:
     """The main job end to end: replay trajectories to a topic, stream it into a store.
 
-    The replayed messages are published to a message folder (partition 0,
-    offsets in send order, each with its replay batch), then read as a
+    The replayed messages are published to a message folder, one sub-folder
+    per replay tick (partition 0, offsets in send order), then read as a
     stream from the earliest offset and ingested.  ``files_per_trigger``
-    paces the stream; the stored result does not depend on it.  Returns the
-    resulting link statistics table.
+    paces the stream (1 gives one tick per micro-batch); the stored result
+    does not depend on it.  Returns the resulting link statistics table.
     """
     work = new_work_dir(spark, "replay-ingest")
     trajectories = read_table(spark, tables_dir, "trajectories")
