@@ -174,3 +174,13 @@ def test_history_keeper_equals_the_set_wise_history(spark, odd_dir, work_dir, la
     want = spark_rows(report_history(store.observations(), store.link_stats()))
     got = spark_rows(keeper.read())
     assert same_rows(got, want), diff(got, want)
+
+
+def test_replay_ingest_over_many_micro_batches(spark, data_root):
+    from roadpulse.plans import trajectory_jobs
+    from roadpulse.streaming import jobs as stream_jobs
+
+    tables = f"{data_root}/sf0.001"
+    got = spark_rows(stream_jobs.replay_ingest(spark, tables, files_per_trigger=25))
+    want = spark_rows(trajectory_jobs.replay_link_stats(spark, tables))
+    assert same_rows(got, want), diff(got, want)
