@@ -23,6 +23,7 @@ from roadpulse.sources.tables import new_work_dir, read_table, table_path
 from roadpulse.streaming.ingest import checkpoint_token, decode_micro_batch, start_ingest
 from roadpulse.streaming.history_keeper import HistoryKeeper
 from roadpulse.streaming.live_report import LiveReport
+from roadpulse.streaming.tail import start_tail
 
 RUN_ONCE = {"availableNow": True}
 WINDOW_SECONDS = 300
@@ -121,15 +122,8 @@ def _has_files(spark: SparkSession, path: str) -> bool:
 def stream_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw payload as text, undecoded, written by a second streaming query."""
     work = new_work_dir(spark, "tail")
-    shown = _envelope_stream(spark, tables_dir).select(
-        "partition", "offset", F.make_valid_utf8(F.col("value").cast("string")).alias("text")
-    )
-    query = (
-        shown.writeStream.format("parquet")
-        .option("path", f"{work}/tail")
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(**RUN_ONCE)
-        .start()
+    query = start_tail(
+        _envelope_stream(spark, tables_dir), f"{work}/checkpoint", path=f"{work}/tail", trigger=RUN_ONCE
     )
     query.awaitTermination()
     return spark.read.schema("partition int, offset long, text string").parquet(f"{work}/tail")
