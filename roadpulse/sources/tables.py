@@ -43,6 +43,9 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            # Named in the configuration only: let DataFrame.checkpoint use it too.
+            spark.sparkContext.setCheckpointDir(configured)
     if not configured:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
