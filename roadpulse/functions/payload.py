@@ -38,13 +38,17 @@ def parse_payload(value: Column) -> Column:
     )
 
 
-def payload_fields(parsed: Column) -> list[Column]:
+def payload_fields(parsed: Column, text: Column | None = None) -> list[Column]:
     """The eight observation fields of a parsed payload (see :func:`parse_payload`).
 
     Only a value that held exactly one JSON object yields fields.  Text
     fields take a JSON string as it is and any other JSON value as its JSON
     text; number fields take JSON numbers (NaN becomes null); ``time`` must be
     text in the accepted format.  Anything else gives eight nulls.
+
+    The JSON reader also accepts quoted special values ("Infinity") in
+    number fields; given the payload ``text``, such a value becomes null too.
+    The text is looked at only for the rare infinite values.
     """
     record = F.when(F.size(parsed) == 1, parsed.getItem(0))
     fields = []
@@ -54,6 +58,9 @@ def payload_fields(parsed: Column) -> list[Column]:
             raw = parse_time_text(raw)
         elif name in NUMBER_FIELDS:
             raw = nan_to_null(raw)
+            if text is not None:
+                quoted = text.rlike('"' + name + r'"\s*:\s*"')
+                raw = F.when((F.abs(raw) == F.lit(float("inf"))) & quoted, F.lit(None)).otherwise(raw)
         fields.append(raw.alias(name))
     return fields
 

@@ -24,8 +24,10 @@ def decode_envelopes(envelopes: DataFrame, keep=("partition", "offset")) -> Data
 
     Malformed payloads give eight nulls; nothing is dropped.
     """
-    parsed = spread(envelopes).select(*keep, parse_payload(F.col("value")).alias("_rec"))
-    return parsed.select(*keep, *payload_fields(F.col("_rec")))
+    parsed = spread(envelopes).select(
+        *keep, parse_payload(F.col("value")).alias("_rec"), F.col("value").cast("string").alias("_text")
+    )
+    return parsed.select(*keep, *payload_fields(F.col("_rec"), F.col("_text")))
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -49,6 +49,8 @@ def test_decode_edge_cases(spark):
         b'{"name": "58", "origin": "W05", "positi',
         None,
         b'{"Name": "x", "time": "2024-03-05T17:55:10.1234567"}',
+        b'{"speed": "Infinity", "position": Infinity, "spacing": "-INF", "name": "q"}',
+        b'{"speed": 1e999, "position": "1.5"}',
     ]
     rows = [(0, i, p) for i, p in enumerate(payloads)]
     df = spark.createDataFrame(rows, "partition int, offset long, value binary")
@@ -64,6 +66,8 @@ def test_decode_edge_cases(spark):
     assert by_offset[1]["name"] == "a"
     assert by_offset[3]["time"] is None
     assert all(by_offset[i]["name"] is None for i in (5, 6, 7, 8, 9, 10, 11, 12))
+    assert by_offset[13]["speed"] is None and by_offset[13]["spacing"] is None
+    assert by_offset[13]["position"] == float("inf") and by_offset[14]["speed"] == float("inf")
 
 
 def brute_link_stats(rows, clamp=False, distinct=False):
