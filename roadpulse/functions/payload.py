@@ -46,9 +46,11 @@ def payload_fields(parsed: Column, text: Column | None = None) -> list[Column]:
     text; number fields take JSON numbers (NaN becomes null); ``time`` must be
     text in the accepted format.  Anything else gives eight nulls.
 
-    The JSON reader also accepts quoted special values ("Infinity") in
-    number fields; given the payload ``text``, such a value becomes null too.
-    The text is looked at only for the rare infinite values.
+    Given the payload ``text``, two readings of the JSON reader are put
+    right: a quoted special value ("Infinity") in a number field becomes
+    null, and a non-integer number in a text field keeps its text as written
+    (the reader re-renders 12.50 as 12.5).  The text is looked at only for
+    those rare values.
     """
     record = F.when(F.size(parsed) == 1, parsed.getItem(0))
     fields = []
@@ -56,7 +58,13 @@ def payload_fields(parsed: Column, text: Column | None = None) -> list[Column]:
         raw = record.getField(name)
         if name == "time":
             raw = parse_time_text(raw)
-        elif name in NUMBER_FIELDS:
+        elif name not in NUMBER_FIELDS and text is not None:
+            # A JSON number in a text field comes back re-rendered as a double
+            # (12.50 as "12.5"); for those rare values take the token as written.
+            rerendered = raw.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$") & raw.rlike("[.E]")
+            written = F.regexp_extract(text, '"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+            raw = F.when(rerendered & (written != ""), written).otherwise(raw)
+        if name in NUMBER_FIELDS:
             raw = nan_to_null(raw)
             if text is not None:
                 quoted = text.rlike('"' + name + r'"\s*:\s*"')

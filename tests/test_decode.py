@@ -51,6 +51,7 @@ def test_decode_edge_cases(spark):
         b'{"Name": "x", "time": "2024-03-05T17:55:10.1234567"}',
         b'{"speed": "Infinity", "position": Infinity, "spacing": "-INF", "name": "q"}',
         b'{"speed": 1e999, "position": "1.5"}',
+        b'{"name": 12.50, "origin": -3E2, "destination": "12.5", "link": 7, "debug": "\\"link\\": 1.0"}',
     ]
     rows = [(0, i, p) for i, p in enumerate(payloads)]
     df = spark.createDataFrame(rows, "partition int, offset long, value binary")
@@ -68,6 +69,8 @@ def test_decode_edge_cases(spark):
     assert all(by_offset[i]["name"] is None for i in (5, 6, 7, 8, 9, 10, 11, 12))
     assert by_offset[13]["speed"] is None and by_offset[13]["spacing"] is None
     assert by_offset[13]["position"] == float("inf") and by_offset[14]["speed"] == float("inf")
+    assert (by_offset[15]["name"], by_offset[15]["origin"]) == ("12.50", "-3E2")
+    assert (by_offset[15]["destination"], by_offset[15]["link"]) == ("12.5", "7")
 
 
 def brute_link_stats(rows, clamp=False, distinct=False):
