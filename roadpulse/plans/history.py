@@ -39,8 +39,7 @@ from roadpulse.functions.timecols import (
 from roadpulse.operators.filters import is_positive
 from roadpulse.plans.reports import DEFAULT_LOOKBACK
 
-_LEVELS = 40  # aligned block sizes 1 .. 2**39 batches
-_OPEN_END = 1 << (_LEVELS - 1)  # end of the interval of a vehicle's last update
+_LEVELS = 40  # aligned block sizes 1 .. 2**39 batches, enough for any store
 
 
 def _key(*parts: Column, subject: Column, value: Column) -> Column:
@@ -157,9 +156,12 @@ def _recent_pairs(rows: DataFrame, reports: DataFrame, lookback_us: int) -> Data
     ).drop("_bucket")
 
 
-def _interval_min(events: DataFrame, reports: DataFrame) -> DataFrame:
-    """For each report batch, the minimum key over the intervals ``[lo, hi)`` that contain its ``seq``."""
-    levels = F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1))).alias("k")
+def _interval_min(events: DataFrame, reports: DataFrame, level_count: int) -> DataFrame:
+    """For each report batch, the minimum key over the intervals ``[lo, hi)`` that contain its ``seq``.
+
+    Sequence numbers and interval ends must stay below ``2 ** (level_count - 1)``.
+    """
+    levels = F.explode(F.sequence(F.lit(0), F.lit(level_count - 1))).alias("k")
     ev = events.select("lo", "hi", "key", levels)
     # Level-k blocks fully inside [lo, hi) are j in [first, end); those inside
     # a level-(k+1) block that is itself inside are [parent_first, parent_end).
@@ -207,6 +209,7 @@ def report_history(
     prior: HistoryPrior | None = None,
     recent_observations: DataFrame | None = None,
     recent_link_stats: DataFrame | None = None,
+    max_batches: int | None = None,
 ) -> DataFrame:
     """``batch_id, as_of, period, question, subject, value`` after every batch with an event time.
 
@@ -214,8 +217,12 @@ def report_history(
     the batches from ``prior.first_batch`` on, and only those batches get
     history rows; ``recent_observations`` and ``recent_link_stats`` then
     must hold every row whose time may fall in a recent period (any batch).
+    ``max_batches``, an upper bound on the number of distinct batches in the
+    inputs, lets the interval step use only as many block levels as needed.
     """
     lookback_us = int(lookback.total_seconds() * MICROS_PER_SECOND)
+    level_count = _LEVELS if max_batches is None else min(_LEVELS, (max_batches + 1).bit_length() + 1)
+    open_end = 1 << (level_count - 1)  # end of the interval of a vehicle's last update
     recent_observations = observations if recent_observations is None else recent_observations
     recent_link_stats = link_stats if recent_link_stats is None else recent_link_stats
     batches = _batches(observations, prior)
@@ -272,11 +279,11 @@ def report_history(
         )
         .select(
             F.col("seq").cast("long").alias("lo"),
-            F.coalesce(F.col("_next_seq"), F.lit(_OPEN_END)).cast("long").alias("hi"),
+            F.coalesce(F.col("_next_seq"), F.lit(open_end)).cast("long").alias("hi"),
             _shortest_key(F.col("_dist"), F.col("name")).alias("key"),
         )
     )
-    route_overall_short = _interval_min(events, reports)
+    route_overall_short = _interval_min(events, reports, level_count)
 
     # Route questions, recent: spans over the rows paired with each report batch.
     recent_obs = recent_observations.filter(F.col("time") >= timestamp_lit(DEFAULT_START))

@@ -116,7 +116,16 @@ class HistoryKeeper:
             lower = (earliest or _FAR_FUTURE) - self.lookback
             recent_obs = store.observations(lower, _FAR_FUTURE).filter(F.col("time") >= F.lit(lower))
             recent_stats = link_stats.filter(F.col("time") >= F.lit(lower))
-            rows = report_history(new_obs, new_stats, self.lookback, prior, recent_obs, recent_stats)
+            # Batch ids are integers: at most high - first + 1 new batches, plus the summary.
+            rows = report_history(
+                new_obs,
+                new_stats,
+                self.lookback,
+                prior,
+                recent_obs,
+                recent_stats,
+                max_batches=int(high) - first + 2,
+            )
             self._write_history(rows, first)
             last_batch = max(int(meta["last_batch"]), int(high))
             following = summarize_prior(new_obs, new_stats, last_batch, base=prior)

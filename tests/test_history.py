@@ -61,3 +61,14 @@ def test_history_continues_from_a_summary(spark, data_root, split_at):
     want = spark_rows(whole.filter(F.col("batch_id") >= cut))
     got = spark_rows(later)
     assert same_rows(got, want), diff(got, want)
+
+
+def test_history_with_few_levels_matches(spark, data_root):
+    env = read_table(spark, f"{data_root}/odd", "envelopes").withColumn("batch_id", batch_of(F.col("timestamp")))
+    first = [r["batch_id"] for r in env.select("batch_id").distinct().orderBy("batch_id").limit(9).collect()]
+    decoded = decode_envelopes(env.filter(F.col("batch_id").isin(first)), keep=("batch_id", "partition", "offset"))
+    obs = decoded.drop("partition", "offset")
+    stats = batch_link_stats(decoded)
+    want = spark_rows(report_history(obs, stats))
+    got = spark_rows(report_history(obs, stats, max_batches=9))
+    assert same_rows(got, want), diff(got, want)
