@@ -42,6 +42,7 @@ class HistoryKeeper:
         self.spark = spark
         self.root = root.rstrip("/")
         self.lookback = lookback
+        self._written = None  # (meta row, slot) of the state this object last wrote
 
     @property
     def history_path(self) -> str:
@@ -59,6 +60,8 @@ class HistoryKeeper:
 
     def _state_before(self, epoch: int):
         """The newest state written before ``epoch`` (meta row and slot), if any."""
+        if self._written is not None and self._written[0]["epoch"] < epoch:
+            return self._written
         found = [(m, i) for i in (0, 1) if (m := self._meta(i)) is not None and m["epoch"] < epoch]
         if not found:
             return None, None
@@ -79,6 +82,8 @@ class HistoryKeeper:
         as_of_us = None if prior.as_of is None else epoch_micros(prior.as_of)
         meta = self.spark.createDataFrame([(epoch, prior.first_batch, last_batch, as_of_us)], _META)
         meta.coalesce(1).write.mode("overwrite").parquet(f"{self._slot(slot)}/meta")
+        written = {"epoch": epoch, "first_batch": prior.first_batch, "last_batch": last_batch, "as_of_us": as_of_us}
+        self._written = (written, slot)
 
     def _write_history(self, rows: DataFrame, keep_from: int) -> None:
         """Replace every slice from ``keep_from``'s on, keeping that slice's earlier batches."""

@@ -91,6 +91,7 @@ class LiveReport:
         self.root = root.rstrip("/")
         self.lookback = lookback
         self.as_of = None
+        self._written = None  # (epoch, slot) of the span state this object last wrote
 
     # -- state tables ----------------------------------------------------------
 
@@ -105,6 +106,9 @@ class LiveReport:
 
     def _spans_before(self, epoch: int) -> tuple[DataFrame, int]:
         """The newest span state written before ``epoch``, and the slot to write next."""
+        if self._written is not None and self._written[0] < epoch:
+            slot = self._written[1]
+            return self.spark.read.schema(_SPANS).parquet(self._slot(slot)), 1 - slot
         written = [(self._slot_epoch(i), i) for i in (0, 1)]
         older = [(e, i) for e, i in written if e is not None and e < epoch]
         if not older:
@@ -113,6 +117,8 @@ class LiveReport:
         return self.spark.read.schema(_SPANS).parquet(self._slot(slot)), 1 - slot
 
     def spans(self) -> DataFrame:
+        if self._written is not None:
+            return self.spark.read.schema(_SPANS).parquet(self._slot(self._written[1]))
         written = [(self._slot_epoch(i), i) for i in (0, 1)]
         written = [(e, i) for e, i in written if e is not None]
         if not written:
@@ -135,6 +141,7 @@ class LiveReport:
             .withColumn("epoch", F.lit(epoch).cast("long"))
         )
         merged.write.mode("overwrite").parquet(self._slot(target))
+        self._written = (epoch, target)
 
     def _bests_path(self) -> str:
         return f"{self.root}/link_bests"
