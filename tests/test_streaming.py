@@ -184,3 +184,45 @@ def test_replay_ingest_over_many_micro_batches(spark, data_root):
     got = spark_rows(stream_jobs.replay_ingest(spark, tables, files_per_trigger=25))
     want = spark_rows(trajectory_jobs.replay_link_stats(spark, tables))
     assert same_rows(got, want), diff(got, want)
+
+
+def test_live_report_and_history_survive_a_restart(spark, odd_dir, work_dir):
+    from roadpulse.plans import reports
+    from roadpulse.plans.history import report_history
+    from roadpulse.streaming.history_keeper import HistoryKeeper
+    from roadpulse.streaming.live_report import LiveReport
+
+    topic = f"{work_dir}/topic"
+    land_by_batch(spark, odd_dir, topic, batches_per_file=5, limit=15)
+    store = Store(spark, f"{work_dir}/store")
+
+    def keepers():
+        # Fresh objects, as after a process restart: state comes only from tables.
+        return LiveReport(spark, f"{work_dir}/live"), HistoryKeeper(spark, f"{work_dir}/history")
+
+    def both(live, history):
+        def hook(s, decoded, epoch):
+            live(s, decoded, epoch)
+            history(s, decoded, epoch)
+
+        return hook
+
+    live, history = keepers()
+    stream = landed_stream(spark, topic, ENVELOPE, max_files_per_trigger=1)
+    query = start_ingest(stream, store, f"{work_dir}/ckpt", trigger={"availableNow": True}, after_batch=both(live, history))
+    query.awaitTermination()
+    more = read_table(spark, odd_dir, "envelopes").withColumn("_b", batch_of(F.col("timestamp")))
+    later = [r["_b"] for r in more.select("_b").distinct().orderBy("_b").limit(25).collect()][15:]
+    more.filter(F.col("_b").isin(later)).drop("_b").coalesce(1).write.mode("append").parquet(topic)
+    live, history = keepers()
+    stream = landed_stream(spark, topic, ENVELOPE, max_files_per_trigger=1)
+    query = start_ingest(stream, store, f"{work_dir}/ckpt", trigger={"availableNow": True}, after_batch=both(live, history))
+    query.awaitTermination()
+
+    as_of = store.observations().agg(F.max("time")).first()[0]
+    want = spark_rows(reports.traffic_report(store.observations(), store.link_stats(), as_of))
+    got = spark_rows(live.read())
+    assert same_rows(got, want), diff(got, want)
+    want_history = spark_rows(report_history(store.observations(), store.link_stats()))
+    got_history = spark_rows(history.read())
+    assert same_rows(got_history, want_history), diff(got_history, want_history)
