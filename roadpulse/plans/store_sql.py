@@ -184,7 +184,7 @@ FROM per_link p JOIN links l ON l.link = p.link
 """
 
 
-def _report_sql(period_bounds: list[tuple[str, str, str]], with_period: bool) -> str:
+def report_sql(period_bounds: list[tuple[str, str, str]], with_period: bool) -> str:
     """Six top-1 questions per period, as a UNION ALL over link_stats and observations."""
     parts = []
     for label, start, end in period_bounds:
@@ -211,11 +211,11 @@ def _report_sql(period_bounds: list[tuple[str, str, str]], with_period: bool) ->
     return "\nUNION ALL\n".join(parts)
 
 
-PERIOD_REPORT_SQL = _report_sql(
+PERIOD_REPORT_SQL = report_sql(
     [("period", "2000-01-01 00:00:00+00", "2024-03-04 00:00:00+00")], with_period=False
 )
 
-TRAFFIC_REPORT_SQL = _report_sql(
+TRAFFIC_REPORT_SQL = report_sql(
     [
         ("recent", "2024-03-03 23:58:00+00", "2024-03-04 00:00:00+00"),
         ("overall", "2000-01-01 00:00:00+00", "2024-03-04 00:00:00+00"),

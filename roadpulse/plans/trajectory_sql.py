@@ -67,6 +67,29 @@ WINDOW w AS (ORDER BY vspeed DESC, link ASC NULLS LAST, time ASC)
 QUALIFY rank <= 1
 """
 
+def _replay_report_sql() -> str:
+    from roadpulse.plans.store_sql import report_sql
+
+    kept = REPLAY_DEDUP_SQL
+    observations = f"""
+      SELECT name, orig AS origin, dest AS destination, {_time_of('t')} AS time, link,
+             CASE WHEN isnan(x) THEN NULL ELSE x END AS position,
+             CASE WHEN isnan(s) THEN NULL ELSE s END AS spacing,
+             CASE WHEN isnan(v) THEN NULL ELSE v END AS speed
+      FROM ({kept})"""
+    report = report_sql(
+        [
+            ("recent", "2024-01-01 23:58:00+00", "2024-01-02 00:00:00+00"),
+            ("overall", "2000-01-01 00:00:00+00", "2024-01-02 00:00:00+00"),
+        ],
+        with_period=True,
+    )
+    return f"WITH observations AS ({observations}), link_stats AS ({REPLAY_LINK_STATS_SQL})\n{report}"
+
+
+# The recent and overall report over the replayed tables, as of one simulated day.
+REPLAY_TRAFFIC_REPORT_SQL = _replay_report_sql()
+
 TRAJECTORY_SQL = {
     "trajectory_csv_roundtrip": TRAJECTORY_CSV_ROUNDTRIP_SQL,
     "trajectory_index": TRAJECTORY_INDEX_SQL,
@@ -77,4 +100,5 @@ TRAJECTORY_SQL = {
     "replay_link_stats": REPLAY_LINK_STATS_SQL,
     "replay_fastest_link": REPLAY_FASTEST_LINK_SQL,
     "replay_ingest": REPLAY_LINK_STATS_SQL,
+    "replay_traffic_report": REPLAY_TRAFFIC_REPORT_SQL,
 }
