@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import bpe, mixing, page_text, quality, url_filter, warc
+from roadpulse.llm import bpe, jaccard, mixing, page_text, quality, url_filter, warc
 from roadpulse.sources.tables import read_table
 
 
@@ -84,3 +84,8 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("kind").alias("record_type"),
         F.col("refers_to").cast(kind).alias("refers_to"),
     )
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near duplicates: 4-word shingles, similarity 0.85 or more."""
+    return jaccard.near_duplicates(read_table(spark, tables_dir, "documents"), width=4, percent=85)
