@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import bpe, jaccard, mixing, page_text, quality, url_filter, warc
+from roadpulse.llm import bpe, jaccard, mixing, page_text, quality, repeats, url_filter, warc
 from roadpulse.sources.tables import read_table
 
 
@@ -89,3 +89,15 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near duplicates: 4-word shingles, similarity 0.85 or more."""
     return jaccard.near_duplicates(read_table(spark, tables_dir, "documents"), width=4, percent=85)
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that also start earlier."""
+    left = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
