@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadpulse.llm import bpe, mixing, quality
+from roadpulse.llm import bpe, jaccard, lines, mixing, quality
 from roadpulse.llm.staging import staged
 from roadpulse.sources.tables import read_table
 
@@ -22,6 +23,21 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     return ledger.where(~quality.rejected()).select(*docs.columns)
 
 
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents without later copies of line runs; those of which nothing is left go."""
+    left = lines.remove_repeated_lines(docs).where((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    n_chars = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
+    return left.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The document with the smallest id of every group of near duplicates; those without an id stay."""
+    groups = jaccard.near_duplicates(docs)
+    firsts = staged(groups.where("doc_id = component_id").select("doc_id").distinct(), "firsts")
+    named = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.select(*docs.columns).union(docs.where("doc_id is null"))
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The mixed corpus: a row each time a document is taken."""
     return mixing.mixed_shards(docs)
@@ -34,6 +50,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 
 STAGES = [
     ("quality rules", keep_good_documents),
+    ("line dedup", drop_repeated_lines),
+    ("near duplicates", keep_one_of_each_group),
     ("source mixing", mix_sources),
     ("tokenizing", tokenize),
 ]

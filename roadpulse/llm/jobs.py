@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import bpe, jaccard, mixing, page_text, quality, repeats, url_filter, warc
+from roadpulse.llm import bpe, jaccard, lines, mixing, neighbours, page_text, quality, repeats, url_filter, warc
 from roadpulse.sources.tables import read_table
 
 
@@ -101,3 +101,15 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without later copies of repeated line runs."""
+    left = lines.remove_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_removed", "n_runs", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
