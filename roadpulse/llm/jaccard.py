@@ -49,6 +49,11 @@ def shingles(text: str, width: int) -> np.ndarray:
     return rolled[np.diff(rolled, prepend=~rolled[:1]) != 0]
 
 
+def class_counts(hashes: np.ndarray) -> np.ndarray:
+    """How many hashes fall into each class (by their highest bits)."""
+    return np.bincount((hashes >> np.uint64(58)).astype(np.int64), minlength=CLASSES).astype(np.int32)
+
+
 def prefix_length(size: int, percent: int) -> int:
     """How many of a set's first shingles a set similar enough must share one with."""
     return size - -(-percent * size // 100) + 1
@@ -62,8 +67,8 @@ def _similar(overlap: Column, a: Column, b: Column, percent: int) -> Column:
 def describe_sets(docs: DataFrame, width: int) -> DataFrame:
     """One pass over all texts for two things, in rows of two kinds.
 
-    Per row of ``docs`` its ``doc_id``, ``n_shingles`` and ``set_id``, a digest
-    of its set (null if empty); and per task and hash ``bucket`` how many
+    Per row of ``docs`` its ``doc_id``, ``n_shingles``, ``set_id``, a digest of
+    its set (null if empty), and the set's counts by hash class; and per task and hash ``bucket`` how many
     shingles of its texts fall there (``n_shingles``).
     """
 
@@ -81,17 +86,26 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
                     batch.column(0),
                     pa.array(map(len, sets), pa.int64()),
                     pa.array(digests, pa.binary()),
+                    pa.array([class_counts(s) for s in sets], pa.list_(pa.int32())),
                     pa.nulls(len(sets), pa.int64()),
                 ],
-                names=["doc_id", "n_shingles", "set_id", "bucket"],
+                names=names,
             )
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(len(used), id_type), pa.array(counts[used]), pa.nulls(len(used), pa.binary()), pa.array(used)],
-            names=["doc_id", "n_shingles", "set_id", "bucket"],
+            [
+                pa.nulls(len(used), id_type),
+                pa.array(counts[used]),
+                pa.nulls(len(used), pa.binary()),
+                pa.nulls(len(used), pa.list_(pa.int32())),
+                pa.array(used),
+            ],
+            names=names,
         )
 
-    schema = docs.select("doc_id").schema.add("n_shingles", "long").add("set_id", "binary").add("bucket", "long")
+    schema = docs.select("doc_id").schema.add("n_shingles", "long").add("set_id", "binary")
+    schema = schema.add("classes", "array<int>").add("bucket", "long")
+    names = schema.names
     return docs.select("doc_id", "text").mapInArrow(describe, schema)
 
 
@@ -134,25 +148,17 @@ def prefix_postings(docs: DataFrame, counts: np.ndarray, width: int, percent: in
 
 
 def hashed_sets(docs: DataFrame, width: int) -> DataFrame:
-    """Per document its set, as hashes, and the set's counts by hash class."""
+    """Per document its set, as hashes."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [shingles(text, width) for text in texts(batch.column(1))]
-            classes = [np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=CLASSES) for s in found]
+            found = [shingles(text, width).view(np.int64) for text in texts(batch.column(1))]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64())),
-                    pa.array([c.astype(np.int32) for c in classes], pa.list_(pa.int32())),
-                ],
-                names=["doc_id", "hashes", "classes"],
+                [batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "hashes"]
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        sets, f"doc_id {kind}, hashes array<long>, classes array<int>"
-    )
+    return docs.select("doc_id", "text").mapInArrow(sets, f"doc_id {kind}, hashes array<long>")
 
 
 def may_link(a: str, b: str, percent: int) -> Column:
@@ -172,8 +178,11 @@ def class_overlap(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of document ids whose sets are similar enough."""
+    named = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
+    paired = docs.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = staged(hashed_sets(paired, width), "sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("of_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -209,10 +218,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     met = postings.join(tokens, "token").join(
         classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"
     )
-    met = staged(met.select("token", "doc_id", "n", "place"), "met")
-    meeting = met.select("doc_id").distinct()
-    sets = staged(hashed_sets(docs.join(meeting, "doc_id", "left_semi"), width).dropDuplicates(["doc_id"]), "sets")
-    met = staged(met.join(sets.select("doc_id", "classes"), "doc_id"), "met")
+    by_class = own.select("doc_id", "classes").dropDuplicates(["doc_id"])
+    met = staged(met.join(by_class, "doc_id").select("token", "doc_id", "n", "place", "classes"), "met")
 
     # Everyone against the first document with the token.
     heads = staged(
@@ -228,7 +235,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .distinct(),
         "pairs",
     )
-    links = staged(verified(tried, sets, percent), "links")
+    links = staged(verified(tried, docs, width, percent), "links")
     labels = connected_components(links)
 
     # Of each token whose documents are still apart, those of different components.
@@ -257,7 +264,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
-    links = links.union(verified(staged(rest, "pairs"), sets, percent))
+    links = links.union(staged(verified(staged(rest, "pairs"), docs, width, percent), "links"))
     labels = connected_components(links)
 
     named = staged(
