@@ -21,6 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadpulse.llm.batches import slices, texts
 from roadpulse.llm.components import connected_components
@@ -104,7 +105,7 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
         )
 
     schema = docs.select("doc_id").schema.add("n_shingles", "long").add("set_id", "binary")
-    schema = schema.add("classes", "array<int>").add("bucket", "long")
+    schema = schema.add("classes", T.ArrayType(T.IntegerType())).add("bucket", "long")
     names = schema.names
     return docs.select("doc_id", "text").mapInArrow(describe, schema)
 
