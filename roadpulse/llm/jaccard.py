@@ -3,8 +3,7 @@
 Two documents link when the Jaccard similarity of their shingle sets reaches a
 threshold.  With shingles in a common order, rare ones first, two such sets
 share a shingle within short prefixes, so documents meet on prefix shingles
-only.  Length, position and the counts of shingles by hash class (a suffix
-filter) rule out most pairs that meet; each pair left is verified once.
+only.  Length, position and a sketch of each set (a suffix filter) rule out most pairs that meet; each pair left is verified once.
 
 Large groups of copies are never spelled out as pairs.  Equal sets are one
 class from the start.  Then every document that shares a prefix shingle is
@@ -30,8 +29,8 @@ from roadpulse.llm.staging import staged
 
 # Hash buckets in which shingles are counted, for the order; also the size of what is broadcast.
 BUCKETS = 1 << 18
-# Hash classes whose counts bound the overlap of two sets.
-CLASSES = 64
+# 64-bit words in a set's sketch, whose differing bits bound how much two sets differ.
+SKETCH_WORDS = 16
 
 
 def shingles(text: str, width: int) -> np.ndarray:
@@ -50,9 +49,15 @@ def shingles(text: str, width: int) -> np.ndarray:
     return rolled[np.diff(rolled, prepend=~rolled[:1]) != 0]
 
 
-def class_counts(hashes: np.ndarray) -> np.ndarray:
-    """How many hashes fall into each class (by their highest bits)."""
-    return np.bincount((hashes >> np.uint64(58)).astype(np.int64), minlength=CLASSES).astype(np.int32)
+def parity_sketch(hashes: np.ndarray) -> np.ndarray:
+    """One bit per hash class: whether an odd number of the set's hashes is in it.
+
+    Each hash that only one of two sets holds changes one bit, so the sketches
+    of two sets differ in no more bits than the sets do in hashes.
+    """
+    classes = (hashes >> np.uint64(64 - 10)).astype(np.int64)
+    odd = np.bincount(classes, minlength=64 * SKETCH_WORDS) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def prefix_length(size: int, percent: int) -> int:
@@ -69,7 +74,7 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
     """One pass over all texts for two things, in rows of two kinds.
 
     Per row of ``docs`` its ``doc_id``, ``n_shingles``, ``set_id``, a digest of
-    its set (null if empty), and the set's counts by hash class; and per task and hash ``bucket`` how many
+    its set (null if empty), and the set's ``sketch``; and per task and hash ``bucket`` how many
     shingles of its texts fall there (``n_shingles``).
     """
 
@@ -87,7 +92,7 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
                     batch.column(0),
                     pa.array(map(len, sets), pa.int64()),
                     pa.array(digests, pa.binary()),
-                    pa.array([class_counts(s) for s in sets], pa.list_(pa.int32())),
+                    pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64())),
                     pa.nulls(len(sets), pa.int64()),
                 ],
                 names=names,
@@ -98,14 +103,14 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
                 pa.nulls(len(used), id_type),
                 pa.array(counts[used]),
                 pa.nulls(len(used), pa.binary()),
-                pa.nulls(len(used), pa.list_(pa.int32())),
+                pa.nulls(len(used), pa.list_(pa.int64())),
                 pa.array(used),
             ],
             names=names,
         )
 
     schema = docs.select("doc_id").schema.add("n_shingles", "long").add("set_id", "binary")
-    schema = schema.add("classes", T.ArrayType(T.IntegerType())).add("bucket", "long")
+    schema = schema.add("sketch", T.ArrayType(T.LongType())).add("bucket", "long")
     names = schema.names
     return docs.select("doc_id", "text").mapInArrow(describe, schema)
 
@@ -167,18 +172,16 @@ def may_link(a: str, b: str, percent: int) -> Column:
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
     after = F.least(n - F.col(f"{a}.place"), m - F.col(f"{b}.place"))
     before = F.least(F.col(f"{a}.place"), F.col(f"{b}.place"))
+    differing = sum(
+        F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS)
+    )
     return (
         (100 * F.least(n, m) >= percent * F.greatest(n, m))
         & _similar(after + before, n, m, percent)
-        & _similar(class_overlap(F.col(f"{a}.classes"), F.col(f"{b}.classes")), n, m, percent)
+        & (100 * (n + m - differing) >= percent * (n + m + differing))
     )
 
 
-def class_overlap(a: Column, b: Column) -> Column:
-    """The most that two sets can share, by their counts in each hash class."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
-
-
 def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of document ids whose sets are similar enough."""
     named = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
@@ -219,8 +222,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     met = postings.join(tokens, "token").join(
         classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"
     )
-    by_class = own.select("doc_id", "classes").dropDuplicates(["doc_id"])
-    met = staged(met.join(by_class, "doc_id").select("token", "doc_id", "n", "place", "classes"), "met")
+    sketches = own.select("doc_id", "sketch").dropDuplicates(["doc_id"])
+    met = staged(met.join(sketches, "doc_id").select("token", "doc_id", "n", "place", "sketch"), "met")
 
     # Everyone against the first document with the token.
     heads = staged(
