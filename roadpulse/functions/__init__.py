@@ -1,47 +1 @@
-"""Column expressions: built-in Spark functions only, no Python UDFs."""
-
-from roadpulse.functions.payload import (
-    all_null,
-    encode_rows,
-    nan_to_null,
-    parse_payload,
-    payload_fields,
-)
-from roadpulse.functions.timecols import (
-    DEFAULT_ANCHOR,
-    DEFAULT_END,
-    DEFAULT_START,
-    as_utc,
-    epoch_micros,
-    in_period,
-    iso_text,
-    iso_text_micros,
-    parse_time_text,
-    seconds_after,
-    tick_of,
-    tick_start,
-    timestamp_lit,
-    utc_date,
-)
-
-__all__ = [
-    "DEFAULT_ANCHOR",
-    "DEFAULT_END",
-    "DEFAULT_START",
-    "all_null",
-    "as_utc",
-    "encode_rows",
-    "epoch_micros",
-    "in_period",
-    "iso_text",
-    "iso_text_micros",
-    "nan_to_null",
-    "parse_payload",
-    "payload_fields",
-    "parse_time_text",
-    "seconds_after",
-    "tick_of",
-    "tick_start",
-    "timestamp_lit",
-    "utc_date",
-]
+"""Column expressions: payload decoding and encoding, times, hand-written records."""

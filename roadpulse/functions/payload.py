@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 from roadpulse.functions.timecols import iso_text_micros, parse_time_text
 from roadpulse.schemas import NUMBER_FIELDS, OBSERVATION_FIELDS, PAYLOAD_JSON
 
+# Key of the object that marks the end of a parsed payload; no payload has it.
+END_MARK = "~end~"
+
 
 def nan_to_null(x: Column) -> Column:
     """The value, or null when it is NaN."""
@@ -27,14 +30,34 @@ def nan_to_null(x: Column) -> Column:
 def parse_payload(value: Column) -> Column:
     """The message value (binary or text) parsed once, as an array of parsed objects.
 
-    Wrapping the text in brackets and parsing an array lets the JSON reader
-    itself reject trailing text, several objects and truncated input, while
-    keeping its field-by-field leniency.  Select this into a column of its
-    own and take the fields with :func:`payload_fields` in a following
+    The text is parsed as the first element of an array that ends in a marker
+    object.  Only if the value is one complete JSON object does the parsed
+    array have two elements with the marker last: trailing text, several
+    objects and truncated input all misplace it.  Select this into a column of
+    its own and take the fields with :func:`payload_fields` in a following
     ``select``: the JSON is then parsed once per row, not once per field.
     """
-    return F.from_json(
-        F.concat(F.lit("["), value.cast("string"), F.lit("]")), T.ArrayType(PAYLOAD_JSON)
+    marked = F.concat(F.lit("["), value.cast("string"), F.lit(f',{{"{END_MARK}":1}}]'))
+    element = T.StructType([*PAYLOAD_JSON.fields, T.StructField(END_MARK, T.IntegerType())])
+    return F.from_json(marked, T.ArrayType(element), {"allowSingleQuotes": "false"})
+
+
+def as_written(raw: Column, name: str, text: Column) -> Column:
+    """A text field's value, with numbers, objects and arrays as the payload has them.
+
+    The JSON reader renders such values anew (12.50 as 12.5).  Numbers are
+    looked up outside nested objects; an object or array that itself holds
+    another one keeps the reader's rendering.
+    """
+    key = '"' + name + r'"\s*:\s*'
+    number = raw.rlike(r'^(-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?|"-?Infinity")\z') & raw.rlike("[.EI]")
+    top_level = F.regexp_replace(F.substring(text, F.instr(text, "{") + 1, F.length(text)), r"\{[^{}]*\}", "")
+    written_number = F.regexp_extract(top_level, key + r"(-?[0-9][0-9.eE+-]*)", 1)
+    written_nested = F.regexp_extract(text, key + r"(\{[^{}]*\}|\[[^\[\]]*\])", 1)
+    return (
+        F.when(number & (written_number != ""), written_number)
+        .when(raw.rlike(r"^[{\[]") & (written_nested != ""), written_nested)
+        .otherwise(raw)
     )
 
 
@@ -48,22 +71,18 @@ def payload_fields(parsed: Column, text: Column | None = None) -> list[Column]:
 
     Given the payload ``text``, two readings of the JSON reader are put
     right: a quoted special value ("Infinity") in a number field becomes
-    null, and a non-integer number in a text field keeps its text as written
-    (the reader re-renders 12.50 as 12.5).  The text is looked at only for
-    those rare values.
+    null, and a number or object in a text field keeps its text as written
+    (see :func:`as_written`).  The text is looked at only for those rare values.
     """
-    record = F.when(F.size(parsed) == 1, parsed.getItem(0))
+    whole = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1)).getField(END_MARK) == 1)
+    record = F.when(whole, F.get(parsed, F.lit(0)))
     fields = []
     for name in OBSERVATION_FIELDS:
         raw = record.getField(name)
         if name == "time":
             raw = parse_time_text(raw)
         elif name not in NUMBER_FIELDS and text is not None:
-            # A JSON number in a text field comes back re-rendered as a double
-            # (12.50 as "12.5"); for those rare values take the token as written.
-            rerendered = raw.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$") & raw.rlike("[.E]")
-            written = F.regexp_extract(text, '"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-            raw = F.when(rerendered & (written != ""), written).otherwise(raw)
+            raw = as_written(raw, name, text)
         if name in NUMBER_FIELDS:
             raw = nan_to_null(raw)
             if text is not None:

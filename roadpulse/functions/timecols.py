@@ -26,8 +26,8 @@ DEFAULT_ANCHOR = dt.datetime(2024, 1, 1, tzinfo=UTC)
 # Time text accepted in messages and hand-supplied records: a date, 'T' or a
 # space, a time of day, an optional fraction of 1 to 6 digits and an optional
 # zone (Z or +hh:mm / -hh:mm).
-TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def as_utc(value) -> dt.datetime:

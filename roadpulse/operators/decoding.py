@@ -24,25 +24,12 @@ def decode_envelopes(envelopes: DataFrame, keep=("partition", "offset")) -> Data
 
     Malformed payloads give eight nulls; nothing is dropped.
     """
-    parsed = spread(envelopes).select(
+    parsed = envelopes.select(
         *keep, parse_payload(F.col("value")).alias("_rec"), F.col("value").cast("string").alias("_text")
     )
     return parsed.select(*keep, *payload_fields(F.col("_rec"), F.col("_text")))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer partitions than cores.
-
-    JSON parsing is CPU-bound; an input of a few large row groups would
-    otherwise parse on a few tasks.  Inputs already split finer than the
-    cluster's parallelism (any large input) are left untouched.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def is_malformed() -> Column:
     """True for a decoded row whose eight fields are all null."""
     return all_null(F.struct(*[F.col(n) for n in OBSERVATION_FIELDS]))

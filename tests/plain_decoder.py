@@ -12,7 +12,7 @@ FIELDS = ("name", "origin", "destination", "time", "link", "position", "spacing"
 TEXT = ("name", "origin", "destination", "link")
 NUMBERS = ("position", "spacing", "speed")
 TIME_RE = re.compile(
-    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\Z"
 )
 
 
@@ -39,29 +39,22 @@ def parse_time(text):
     return value
 
 
-def _dump(v) -> str:
-    """Compact JSON text of a parsed value, numbers as written."""
-    if isinstance(v, RawNumber):
-        return str.__str__(v)
-    if isinstance(v, str):
-        return json.dumps(v, ensure_ascii=False)
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if v is None:
-        return "null"
-    if isinstance(v, dict):
-        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _dump(x) for k, x in v.items()) + "}"
-    return "[" + ",".join(_dump(x) for x in v) + "]"
+def _written(text: str) -> dict[str, str]:
+    """The text of each top-level value of a JSON object, as written."""
+    scan, values, at = json.JSONDecoder(), {}, text.index("{") + 1
+    while (at := at + len(text[at:]) - len(text[at:].lstrip(" \t\r\n,"))) < len(text) and text[at] != "}":
+        key, at = scan.raw_decode(text, at)
+        at = text.index(":", at) + 1
+        at += len(text[at:]) - len(text[at:].lstrip())
+        _, end = scan.raw_decode(text, at)
+        values[key], at = text[at:end], end
+    return values
 
 
-def _text(v):
-    if v is None:
-        return None
-    if isinstance(v, RawNumber):
-        return str.__str__(v)
-    if isinstance(v, str):
+def _text(v, written):
+    if v is None or (isinstance(v, str) and not isinstance(v, RawNumber)):
         return v
-    return _dump(v)
+    return written
 
 
 def _number(v):
@@ -87,11 +80,12 @@ def decode(value: bytes | None) -> tuple:
         return empty
     if not isinstance(obj, dict):
         return empty
+    written = _written(bytes(value).decode("utf-8"))
     out = []
     for key in FIELDS:
         v = obj.get(key)
         if key in TEXT:
-            out.append(_text(v))
+            out.append(_text(v, written.get(key)))
         elif key in NUMBERS:
             out.append(_number(v))
         else:
