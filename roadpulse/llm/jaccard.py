@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from roadpulse.llm.batches import slices, texts
 from roadpulse.llm.components import connected_components
 from roadpulse.llm.hashing import mixed, word_hashes
-from roadpulse.llm.staging import staged
+from roadpulse.llm.staging import discard, staged
 
 # Hash buckets in which shingles are counted, for the order; also the size of what is broadcast.
 BUCKETS = 1 << 18
@@ -183,19 +183,22 @@ def may_link(a: str, b: str, percent: int) -> Column:
 
 
 def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of document ids whose sets are similar enough."""
+    """The pairs (a, b) of document ids whose sets are similar enough, as a staged table."""
     named = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
     paired = docs.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = staged(hashed_sets(paired, width), "sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("of_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return (
+    links = staged(
         pairs.join(left, "a")
         .join(right, "b")
         .where(_similar(shared, F.size("of_a"), F.size("of_b"), percent))
-        .select("a", "b")
+        .select("a", "b"),
+        "links",
     )
+    discard(named, sets)
+    return links
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -224,13 +227,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     sketches = own.select("doc_id", "sketch").dropDuplicates(["doc_id"])
     met = staged(met.join(sketches, "doc_id").select("token", "doc_id", "n", "place", "sketch"), "met")
+    discard(postings, tokens)
 
     # Everyone against the first document with the token.
-    heads = staged(
+    firsts = staged(
         met.groupBy("token").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1"),
-        "heads",
+        "firsts",
     )
-    heads = staged(met.join(heads.drop("_rows"), ["token", "doc_id"]), "heads")
+    heads = staged(met.join(firsts.drop("_rows"), ["token", "doc_id"]), "heads")
     tried = staged(
         met.alias("x")
         .join(heads.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("y.doc_id") < F.col("x.doc_id")))
@@ -239,7 +243,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .distinct(),
         "pairs",
     )
-    links = staged(verified(tried, docs, width, percent), "links")
+    discard(firsts, heads)
+    links = verified(tried, docs, width, percent)
     labels = connected_components(links)
 
     # Of each token whose documents are still apart, those of different components.
@@ -255,7 +260,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "apart",
     )
     left = staged(placed.join(apart, "token"), "left")
-    rest = (
+    discard(met, placed, apart)
+    rest = staged(
         left.alias("x")
         .join(
             left.alias("y"),
@@ -266,9 +272,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         )
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
         .distinct()
-        .join(tried, ["a", "b"], "left_anti")
+        .join(tried, ["a", "b"], "left_anti"),
+        "pairs",
     )
-    links = links.union(staged(verified(staged(rest, "pairs"), docs, width, percent), "links"))
+    discard(left)
+    links = links.union(verified(rest, docs, width, percent))
     labels = connected_components(links)
 
     named = staged(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,9 @@ from roadpulse.sources.tables import new_work_dir
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The folders of the tables written here, which are the only ones ever removed.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def staged(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as Parquet to a new shared folder and read back.
@@ -24,7 +28,17 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(spark, label)
     with _setting(spark, _SHUFFLE_CLEANUP, "true"):
         df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove staged tables that no later step reads."""
+    for table in tables:
+        jvm, session = table.sparkSession.sparkContext._jvm, table.sparkSession._jsparkSession
+        folder = jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        folder.getFileSystem(session.sessionState().newHadoopConf()).delete(folder, True)
 
 
 @contextmanager
