@@ -15,15 +15,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.batches import slices, texts
-from roadpulse.llm.hashing import SpanHashes, word_hashes
 from roadpulse.llm.repeats import keyed
 from roadpulse.llm.staging import staged
 
 LEAST_WORDS = 10
+ASCII_SPACE = " \t\n\v\f\r"
 
 
 def line_rows(docs: DataFrame) -> DataFrame:
@@ -35,9 +36,7 @@ def line_rows(docs: DataFrame) -> DataFrame:
             for row, text in enumerate(texts(batch.column(1))):
                 lines = [line for line in text.encode().split(b"\n") if line.strip()]
                 if lines:
-                    ends = np.cumsum([len(line) for line in lines])
-                    starts = ends - [len(line) for line in lines]
-                    ranks.append(SpanHashes(b"".join(lines)).of(starts, ends).view(np.int64))
+                    ranks.append(np.array([xxhash.xxh64_intdigest(line) for line in lines], np.uint64).view(np.int64))
                     numbers.append(np.arange(len(lines)))
                     words.append(np.array([len(line.split()) for line in lines]))
                     owner.append(np.full(len(lines), row))
@@ -107,7 +106,7 @@ def without_lines(text: str, runs: list[dict] | None) -> tuple[str, int, int]:
     gone = {i for run in runs for i in range(run["line"], run["line"] + run["length"])}
     kept, number, n_runs, before = [], -1, 0, False
     for line in text.split("\n"):
-        if word_hashes(line.encode()).size:
+        if line.strip(ASCII_SPACE):
             number += 1
             n_runs += number in gone and not before
             before = number in gone
