@@ -141,8 +141,8 @@ def traffic_report(
 
 _PERIOD_WORDS = {"recent": "In the last two minutes", "overall": "Overall"}
 _QUESTION_WORDS = {
-    "emptiest_link": ("the link with the fewest vehicles was", "with", "vehicles", True),
-    "busiest_link": ("the link with the most vehicles was", "with", "vehicles", True),
+    "emptiest_link": ("the link with the fewest samples was", "with", "samples", True),
+    "busiest_link": ("the link with the most samples was", "with", "samples", True),
     "fastest_link": ("the link with the highest mean speed was", "at a mean speed of", "", False),
     "slowest_link": ("the moving link with the lowest mean speed was", "at a mean speed of", "", False),
     "longest_route": ("the vehicle with the longest route was", "covering a distance of", "", False),

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.timecols import DEFAULT_END, DEFAULT_START
 from roadpulse.operators import rankings
 from roadpulse.operators.filters import rows_in_period
 from roadpulse.operators.link_stats import link_vehicle_counts, period_link_stats, windowed_link_stats
+from roadpulse.operators.movements import median_durations, turn_counts, visit_durations
 from roadpulse.operators.spans import link_travel_times, route_lengths, vehicle_spans
 from roadpulse.plans import reports
 from roadpulse.schemas import LINK_STATS_COLUMNS, STORED_OBSERVATION_COLUMNS
@@ -238,20 +239,34 @@ def link_congestion(spark: SparkSession, tables_dir: str, start=DEFAULT_START, e
 
 def vehicle_trips(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Per vehicle over the period: when it was first and last seen, where from and to,
-    how many samples and distinct links, and its mean speed (negatives as 0)."""
+    how many samples and distinct links, and its mean speed (negatives as 0).
+
+    Of several first samples at one time the smallest origin counts, of several
+    last ones the largest destination.  Samples are summed per vehicle and link
+    before any texts are compared, so raw rows are never sorted.
+    """
     from roadpulse.functions.payload import nan_to_null
 
     obs = _observations(spark, tables_dir, start, end)
     speed = nan_to_null(F.col("speed"))
     clamped = F.when(speed < 0, F.lit(0.0)).otherwise(speed)
-    return obs.groupBy("name").agg(
-        F.min("time").alias("first_seen"),
-        F.max("time").alias("last_seen"),
-        F.min_by("origin", "time").alias("origin"),
-        F.max_by("destination", "time").alias("destination"),
-        F.count(F.lit(1)).alias("samples"),
+    parts = obs.groupBy("name", "origin", "destination", "link").agg(
+        F.min("time").alias("first"),
+        F.max("time").alias("last"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum(clamped).alias("speed_sum"),
+        F.count(clamped).alias("speed_n"),
+    )
+    start = F.min(F.struct("first", F.col("origin").isNull(), "origin"))
+    stop = F.max(F.struct("last", F.col("destination").isNotNull(), "destination"))
+    return parts.groupBy("name").agg(
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
+        start.getField("origin").alias("origin"),
+        stop.getField("destination").alias("destination"),
+        F.sum("n").alias("samples"),
         F.count_distinct("link").alias("links"),
-        F.avg(clamped).alias("mean_speed"),
+        F.try_divide(F.sum("speed_sum"), F.sum("speed_n")).alias("mean_speed"),
     )
 
 
@@ -267,3 +282,32 @@ def link_travel_time(spark: SparkSession, tables_dir: str, start=DEFAULT_START,
     return link_travel_times(_observations(spark, tables_dir, start, end)).select(
         "link", "visits", "mean_seconds", "median_seconds", "max_seconds"
     )
+
+
+def turning_movements(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Turning counts for signal timing: per hour and intersection, how many vehicles
+    went from each incoming link to each outgoing one, and that turn's share."""
+    return turn_counts(_observations(spark, tables_dir, start, end), read_table(spark, tables_dir, "links"))
+
+
+def link_delay_ranking(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Links by delay: the median time vehicles spend on a link against the time at free-flow speed.
+
+    Unlike a ranking by mean speed it accounts for the links' lengths.  Only
+    links of the road network with a length and a speed take part.
+    """
+    network = read_table(spark, tables_dir, "links").where("length > 0 and free_flow_speed > 0")
+    free_flow = network.select("link", (F.col("length") / F.col("free_flow_speed")).alias("free_flow_seconds"))
+    medians = median_durations(visit_durations(_observations(spark, tables_dir, start, end)))
+    ratio = F.round(F.col("median_seconds") / F.col("free_flow_seconds"), 6)
+    # One row per link of the network, so a single window over all of them is small.
+    order = Window.orderBy(F.desc("delay_ratio"), "link")
+    ranked = medians.join(free_flow.distinct(), "link").withColumn("delay_ratio", ratio)
+    return ranked.select(
+        F.row_number().over(order).alias("rank"),
+        "link",
+        "visits",
+        "median_seconds",
+        "free_flow_seconds",
+        "delay_ratio",
+    )

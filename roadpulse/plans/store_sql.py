@@ -223,6 +223,39 @@ TRAFFIC_REPORT_SQL = report_sql(
     with_period=True,
 )
 
+_LINK_SAMPLES = f"""
+samples AS (
+  SELECT DISTINCT name, time, link FROM observations WHERE {PERIOD} AND name IS NOT NULL AND link IS NOT NULL
+), steps AS (
+  SELECT *, lag(link) OVER (PARTITION BY name ORDER BY time, link) AS before FROM samples
+)"""
+
+TURNING_MOVEMENTS_SQL = f"""
+WITH {_LINK_SAMPLES}, turns AS (
+  SELECT to_timestamp(floor(epoch(time) / 3600) * 3600) AS window_start, a.to_node AS node,
+         a.link AS from_link, b.link AS to_link, count(*) AS turns
+  FROM steps JOIN links a ON a.link = before JOIN links b ON b.link = steps.link
+  WHERE before <> steps.link AND a.to_node = b.from_node
+  GROUP BY ALL
+)
+SELECT *, turns / sum(turns) OVER (PARTITION BY window_start, from_link) AS share FROM turns
+"""
+
+LINK_DELAY_RANKING_SQL = f"""
+WITH {_LINK_SAMPLES}, visits AS (
+  SELECT link, (epoch_us(lead(time) OVER (PARTITION BY name ORDER BY time, link)) - epoch_us(time)) / 1e6 AS seconds
+  FROM steps WHERE before IS NULL OR before <> link
+), medians AS (
+  SELECT link, count(*) AS visits, median(seconds) AS median_seconds, any_value(length / free_flow_speed) AS free
+  FROM visits JOIN links USING (link)
+  WHERE seconds IS NOT NULL AND length > 0 AND free_flow_speed > 0
+  GROUP BY link
+)
+SELECT CAST(row_number() OVER (ORDER BY round(median_seconds / free, 6) DESC, link) AS INTEGER) AS rank, link,
+       visits, median_seconds, free AS free_flow_seconds, round(median_seconds / free, 6) AS delay_ratio
+FROM medians
+"""
+
 STORE_SQL = {
     "observations_in_period": OBSERVATIONS_IN_PERIOD_SQL,
     "link_stats_in_period": LINK_STATS_IN_PERIOD_SQL,
@@ -249,4 +282,6 @@ STORE_SQL = {
     "period_report": PERIOD_REPORT_SQL,
     "traffic_report": TRAFFIC_REPORT_SQL,
     "link_congestion": LINK_CONGESTION_SQL,
+    "turning_movements": TURNING_MOVEMENTS_SQL,
+    "link_delay_ranking": LINK_DELAY_RANKING_SQL,
 }

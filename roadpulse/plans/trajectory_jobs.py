@@ -17,6 +17,7 @@ from roadpulse.functions.timecols import DEFAULT_ANCHOR, as_utc, seconds_after
 from roadpulse.operators import rankings
 from roadpulse.operators.filters import due_samples, on_road_samples as keep_on_road
 from roadpulse.operators.link_stats import batch_link_stats
+from roadpulse.operators.movements import trip_times
 from roadpulse.operators.numbering import global_row_number
 from roadpulse.operators.replay import DEFAULT_TICK_SECONDS, as_observations, replay_messages, replay_rule
 from roadpulse.plans import reports
@@ -62,6 +63,11 @@ def position_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _trajectories(spark, tables_dir).agg(F.min(x).alias("min_x"), F.max(x).alias("max_x"))
 
 
+def od_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips by origin and destination: made, completed, mean travel time and mean delay against free flow."""
+    return trip_times(_trajectories(spark, tables_dir), read_table(spark, tables_dir, "links"))
+
+
 def replay_as_of(spark: SparkSession, tables_dir: str, anchor=DEFAULT_ANCHOR, elapsed: float = 43_200) -> DataFrame:
     """The observations due ``elapsed`` seconds into the replay, time-stamped from ``anchor``."""
     return as_observations(due_samples(_trajectories(spark, tables_dir), elapsed), anchor)

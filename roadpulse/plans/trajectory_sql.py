@@ -90,11 +90,26 @@ def _replay_report_sql() -> str:
 # The recent and overall report over the replayed tables, as of one simulated day.
 REPLAY_TRAFFIC_REPORT_SQL = _replay_report_sql()
 
+OD_TRAVEL_TIMES_SQL = """
+WITH known AS (SELECT * FROM trajectories WHERE name IS NOT NULL AND t IS NOT NULL AND NOT isnan(t)),
+trips AS (
+  SELECT name, min(orig) AS orig, min(dest) AS dest, min(t) FILTER (link = 'trip_end') - min(t) AS travel
+  FROM known GROUP BY name
+), free_flow AS (
+  SELECT name, sum(length / free_flow_speed) AS free
+  FROM (SELECT DISTINCT name, link FROM known) JOIN links USING (link) GROUP BY name
+)
+SELECT orig, dest, count(*) AS trips, count(travel) AS completed, avg(travel) AS travel_seconds,
+       avg(travel - coalesce(free, 0)) AS delay_seconds
+FROM trips LEFT JOIN free_flow USING (name) GROUP BY orig, dest
+"""
+
 TRAJECTORY_SQL = {
     "trajectory_csv_roundtrip": TRAJECTORY_CSV_ROUNDTRIP_SQL,
     "trajectory_index": TRAJECTORY_INDEX_SQL,
     "on_road_samples": ON_ROAD_SAMPLES_SQL,
     "position_range": POSITION_RANGE_SQL,
+    "od_travel_times": OD_TRAVEL_TIMES_SQL,
     "replay_as_of": REPLAY_AS_OF_SQL,
     "replay_dedup": REPLAY_DEDUP_SQL,
     "replay_link_stats": REPLAY_LINK_STATS_SQL,
