@@ -4,9 +4,10 @@ After each micro-batch the report table is replaced by the recent and
 overall report as of the latest event time stored so far.  The overall
 answers come from small state tables that each micro-batch updates:
 
-* **vehicle spans** – per vehicle, the largest usable position and the
-  smallest floored position over everything stored.  Both merge by max/min,
-  so a micro-batch only adds its own partials.  The table is kept in two
+* **vehicle spans** – per vehicle, the largest usable position, the smallest
+  floored position and the latest time over everything stored.  All merge by
+  max/min, so a micro-batch only adds its own partials.  The report's time is
+  the latest of these, so it does not depend on an earlier report.  The table is kept in two
   slots: micro-batch ``n`` reads the newest slot written before ``n`` and
   overwrites the other, so a retried micro-batch starts from the same state.
 * **link winners** – per slice of batches, the best row of each link
@@ -37,6 +38,7 @@ _SPANS = T.StructType(
         T.StructField("name", T.StringType()),
         T.StructField("max_position", T.DoubleType()),
         T.StructField("min_floored", T.DoubleType()),
+        T.StructField("latest", T.TimestampType()),
         T.StructField("epoch", T.LongType()),
     ]
 )
@@ -131,13 +133,18 @@ class LiveReport:
         partial = rows.groupBy("name").agg(
             F.max(F.when(~F.isnan(position), position)).alias("max_position"),
             F.min(F.when(is_positive(position), position).otherwise(F.lit(0.0))).alias("min_floored"),
+            F.max("time").alias("latest"),
         )
         base, target = self._spans_before(epoch)
         merged = (
-            base.select("name", "max_position", "min_floored")
+            base.select("name", "max_position", "min_floored", "latest")
             .unionByName(partial)
             .groupBy("name")
-            .agg(F.max("max_position").alias("max_position"), F.min("min_floored").alias("min_floored"))
+            .agg(
+                F.max("max_position").alias("max_position"),
+                F.min("min_floored").alias("min_floored"),
+                F.max("latest").alias("latest"),
+            )
             .withColumn("epoch", F.lit(epoch).cast("long"))
         )
         merged.write.mode("overwrite").parquet(self._slot(target))
@@ -175,10 +182,6 @@ class LiveReport:
 
     # -- the report ------------------------------------------------------------
 
-    def _restore_as_of(self) -> None:
-        if self.as_of is None and files.exists(self.spark, self.report_path):
-            self.as_of = latest_instant(self.spark.read.schema(_REPORT).parquet(self.report_path), "as_of")
-
     @property
     def report_path(self) -> str:
         return f"{self.root}/report"
@@ -228,12 +231,9 @@ class LiveReport:
         return reports.period_report(obs, stats, start, end)
 
     def __call__(self, store: Store, decoded: DataFrame, epoch_id: int) -> None:
-        self._restore_as_of()
         self._update_spans(decoded, epoch_id)
         self._update_link_bests(store, decoded)
-        latest = latest_instant(decoded)
-        if latest is not None and (self.as_of is None or latest > self.as_of):
-            self.as_of = latest
+        self.as_of = latest_instant(self.spans(), "latest")
         if self.as_of is None:
             return
         report = (

@@ -149,6 +149,37 @@ def test_live_report_equals_the_batch_report(spark, odd_dir, work_dir):
     assert live.spans().select("epoch").distinct().count() == 1
 
 
+def test_live_report_after_a_report_write_failed_on_late_messages(spark, odd_dir, work_dir, monkeypatch):
+    from roadpulse.plans import reports
+    from roadpulse.streaming.live_report import LiveReport
+
+    env = read_table(spark, odd_dir, "envelopes")
+    cut = env.approxQuantile("offset", [0.5], 0.0)[0]
+    store = Store(spark, f"{work_dir}/store")
+    live = LiveReport(spark, f"{work_dir}/live")
+    ingest_micro_batch(store, env.where(F.col("offset") > cut), 0, "t", after_batch=live)
+    late = env.where(F.col("offset") <= cut)
+
+    def failing(self, store):
+        # What an overwrite leaves that fails half-way: an empty table.
+        self.read().withColumn("as_of", F.current_timestamp()).limit(0).write.mode("overwrite").parquet(
+            f"{work_dir}/emptied"
+        )
+        self.spark.read.parquet(f"{work_dir}/emptied").write.mode("overwrite").parquet(self.report_path)
+        raise RuntimeError("simulated crash while the report is replaced")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(LiveReport, "recent", failing)
+        with pytest.raises(RuntimeError):
+            ingest_micro_batch(store, late, 1, "t", after_batch=live)
+    restarted = LiveReport(spark, f"{work_dir}/live")
+    ingest_micro_batch(store, late, 1, "t", after_batch=restarted)
+    as_of = store.observations().agg(F.max("time")).first()[0]
+    want = spark_rows(reports.traffic_report(store.observations(), store.link_stats(), as_of))
+    got = spark_rows(restarted.read())
+    assert same_rows(got, want), diff(got, want)
+
+
 def land_by_batch(spark, tables_dir, folder, batches_per_file=4, limit=24):
     """Land the envelopes of the first ``limit`` batches as files of whole batches, in order."""
     env = read_table(spark, tables_dir, "envelopes").withColumn("_b", batch_of(F.col("timestamp")))
