@@ -42,6 +42,12 @@ def parse_payload(value: Column) -> Column:
     return F.from_json(marked, T.ArrayType(element), {"allowSingleQuotes": "false"})
 
 
+def number_as_written(text: Column, name: str) -> Column:
+    """The number under a key outside nested objects, as the JSON text has it; empty if there is none."""
+    top_level = F.regexp_replace(F.substring(text, F.instr(text, "{") + 1, F.length(text)), r"\{[^{}]*\}", "")
+    return F.regexp_extract(top_level, '"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+
+
 def as_written(raw: Column, name: str, text: Column) -> Column:
     """A text field's value, with numbers, objects and arrays as the payload has them.
 
@@ -51,8 +57,7 @@ def as_written(raw: Column, name: str, text: Column) -> Column:
     """
     key = '"' + name + r'"\s*:\s*'
     number = raw.rlike(r'^(-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?|"-?Infinity")\z') & raw.rlike("[.EI]")
-    top_level = F.regexp_replace(F.substring(text, F.instr(text, "{") + 1, F.length(text)), r"\{[^{}]*\}", "")
-    written_number = F.regexp_extract(top_level, key + r"(-?[0-9][0-9.eE+-]*)", 1)
+    written_number = number_as_written(text, name)
     written_nested = F.regexp_extract(text, key + r"(\{[^{}]*\}|\[[^\[\]]*\])", 1)
     return (
         F.when(number & (written_number != ""), written_number)

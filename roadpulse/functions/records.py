@@ -11,15 +11,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roadpulse.functions.payload import END_MARK, number_as_written
 from roadpulse.functions.timecols import parse_time_text
 
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
 def parse_object(doc: Column) -> Column:
-    """The document as a VARIANT when it is one complete JSON object, else null."""
-    parsed = F.try_parse_json(doc)
-    return F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+    """The document as a VARIANT when it is one complete JSON object, else null.
+
+    The parser ignores text after a complete value, so the document is parsed
+    as the first element of an array whose second and last one is a marker.
+    """
+    marked = F.try_parse_json(F.concat(F.lit("["), doc, F.lit(f',{{"{END_MARK}":1}}]')))
+    record = F.variant_get(marked, "$[0]", "variant")
+    whole = F.variant_get(marked, f"$[1]['{END_MARK}']", "int") == 1
+    return F.when(whole & F.schema_of_variant(record).startswith("OBJECT"), record)
 
 
 def _json_type(record: Column, key: str) -> Column:
@@ -31,12 +38,12 @@ def is_json_number(record: Column, key: str) -> Column:
     return kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
 
 
-def text_field(record: Column, key: str) -> Column:
-    """A JSON string as it is, a JSON number as its text, anything else null."""
-    kind = _json_type(record, key)
-    return F.when(
-        (kind == "STRING") | is_json_number(record, key),
-        F.variant_get(record, f"$.{key}", "string"),
+def text_field(record: Column, key: str, doc: Column) -> Column:
+    """A JSON string as it is, a JSON number as its text in ``doc``, anything else null."""
+    value = F.variant_get(record, f"$.{key}", "string")
+    written = number_as_written(doc, key)
+    return F.when(_json_type(record, key) == "STRING", value).when(
+        is_json_number(record, key), F.when(written != "", written).otherwise(value)
     )
 
 

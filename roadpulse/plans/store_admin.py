@@ -23,11 +23,11 @@ MANUAL_BATCH_ID = -1
 
 def _observation_rows(rec) -> list:
     return [
-        records.text_field(rec, "name").alias("name"),
-        records.text_field(rec, "origin").alias("origin"),
-        records.text_field(rec, "destination").alias("destination"),
+        records.text_field(rec, "name", F.col("doc")).alias("name"),
+        records.text_field(rec, "origin", F.col("doc")).alias("origin"),
+        records.text_field(rec, "destination", F.col("doc")).alias("destination"),
         records.time_field(rec, "time").alias("time"),
-        records.text_field(rec, "link").alias("link"),
+        records.text_field(rec, "link", F.col("doc")).alias("link"),
         records.number_field(rec, "position").alias("position"),
         records.number_field(rec, "spacing").alias("spacing"),
         records.number_field(rec, "speed").alias("speed"),
@@ -38,7 +38,7 @@ def _observation_rows(rec) -> list:
 def _link_stats_rows(rec) -> list:
     return [
         records.time_field(rec, "time").alias("time"),
-        records.text_field(rec, "link").alias("link"),
+        records.text_field(rec, "link", F.col("doc")).alias("link"),
         records.whole_int_field(rec, "vcount").alias("vcount"),
         records.number_field(rec, "vspeed").alias("vspeed"),
         F.lit(MANUAL_BATCH_ID).cast("long").alias("batch_id"),

@@ -59,6 +59,22 @@ def test_link_stats_records_need_a_whole_vcount(spark, inserts):
     assert reasons[8] == reasons[9] == reasons[11] == "vcount not a whole 32-bit number"
 
 
+def test_only_whole_objects_are_accepted_and_numbers_keep_their_text(spark):
+    # Made-up records, some deliberately malformed.
+    docs = [
+        '{"name": 12.50, "origin": 1.0, "link": 1e3}',
+        ' {"name": "x", "link": {"name": 3.5}} ',
+        '{"name": "x"} trailing',
+        '{"name": "q"}{"z": 1}',
+        '{"name": "q"},{"z": 1}',
+    ]
+    inserts = spark.createDataFrame([(i, "observations", doc) for i, doc in enumerate(docs)], STORE_INSERT)
+    accepted, rejected = cast_inserts(inserts, "observations")
+    rows = sorted((r["name"], r["origin"], r["link"]) for r in accepted.collect())
+    assert rows == [("12.50", "1.0", "1e3"), ("x", None, None)]
+    assert sorted(r["insert_id"] for r in rejected.collect()) == [2, 3, 4]
+
+
 def test_append_keeps_old_rows_and_adds_exactly_the_new(spark, data_root, inserts, work_dir):
     tables = f"{data_root}/odd"
     old_obs = read_table(spark, tables, "observations")
