@@ -12,7 +12,8 @@ maximum in (pass, index) order.  The prefix maximum is computed without ever
 sorting a whole vehicle in one task: inside a pass it is a window partitioned
 by (vehicle, pass); across passes it comes from the per-(vehicle, pass)
 maxima, a table with one row per vehicle and pass, joined back on the same
-keys.
+keys.  A null name is replaced by two columns without nulls, so that the window
+and the join share one shuffle of the samples.
 """
 
 from __future__ import annotations
@@ -39,30 +40,26 @@ def replay_rule(trajectory: DataFrame, tick_seconds: float = DEFAULT_TICK_SECOND
     Rows must be on the road and have a time.  A null vehicle name is one
     vehicle.  Applying the rule to its own output removes nothing.
     """
-    rows = trajectory.filter(is_on_road(F.col("link")) & F.col("t").isNotNull()).withColumn(
-        "batch_id", replay_pass("t", tick_seconds)
+    vehicle = ["_named", "_vehicle"]
+    rows = trajectory.filter(is_on_road(F.col("link")) & F.col("t").isNotNull()).select(
+        *TRAJECTORY_COLUMNS,
+        replay_pass("t", tick_seconds).alias("batch_id"),
+        F.col("name").isNotNull().alias("_named"),
+        F.coalesce("name", F.lit("")).alias("_vehicle"),
     )
+    per_pass = rows.groupBy(*vehicle, "batch_id").agg(F.max("index").alias("_pass_max"))
     earlier_in_pass = (
-        Window.partitionBy("name", "batch_id")
+        Window.partitionBy(*vehicle, "batch_id")
         .orderBy("index")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     rows = rows.withColumn("_mark_in_pass", F.max("index").over(earlier_in_pass))
 
-    per_pass = rows.groupBy("name", "batch_id").agg(F.max("index").alias("_pass_max"))
     earlier_passes = (
-        Window.partitionBy("name").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carry = per_pass.select(
-        F.col("name").alias("_c_name"),
-        F.col("batch_id").alias("_c_batch"),
-        F.max("_pass_max").over(earlier_passes).alias("_mark_before"),
-    )
-    joined = rows.join(
-        carry,
-        rows["name"].eqNullSafe(carry["_c_name"]) & (rows["batch_id"] == carry["_c_batch"]),
-        "left",
+        Window.partitionBy(*vehicle).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     )
+    carry = per_pass.select(*vehicle, "batch_id", F.max("_pass_max").over(earlier_passes).alias("_mark_before"))
+    joined = rows.join(carry, [*vehicle, "batch_id"], "left")
     mark = F.greatest(F.col("_mark_in_pass"), F.col("_mark_before"))
     kept = joined.filter(mark.isNull() | (F.col("index") > mark))
     return kept.select(*TRAJECTORY_COLUMNS, "batch_id")

@@ -76,7 +76,8 @@ class MessageBus:
             batch.cast("long").alias("batch_id"),
         )
         if "batch_id" in messages.columns:
-            landed = landed.repartition("batch_id")
+            # Together by tick, but a large tick is split over several tasks and files.
+            landed = landed.hint("rebalance", "batch_id")
         landed.write.mode("append").partitionBy("batch_id").parquet(self.location)
 
     def _next_offset_base(self) -> int:

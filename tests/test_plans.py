@@ -110,3 +110,17 @@ def test_answers_do_not_depend_on_partitioning(spark, data_root, parts):
     )
     for a, b in zip(baseline, shuffled):
         assert same_rows(a, b)
+
+
+def test_replay_shuffles_its_samples_once(spark, data_root):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = replay_rule(read_table(spark, f"{data_root}/sf0.001", "trajectories"))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Exchanges directly above a projection of whole samples, not of per-pass maxima.
+    lines = plan.splitlines()
+    full = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and "dest" in lines[i + 1]]
+    assert len(full) == 1, plan
