@@ -141,7 +141,7 @@ def replay_ingest(
     The replayed messages are published to a message folder, one sub-folder
     per replay tick (partition 0, offsets in send order), then read as a
     stream from the earliest offset and ingested.  ``files_per_trigger``
-    paces the stream (1 gives one tick per micro-batch); the stored result
+    paces the stream (a large tick may span several files); the stored result
     does not depend on it.  Returns the resulting link statistics table.
     """
     work = new_work_dir(spark, "replay-ingest")
