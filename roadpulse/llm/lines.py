@@ -1,12 +1,11 @@
 """Removing repeated runs of lines.
 
-Lines are numbered by hash, and a document is the sequence of its lines.  As in
-building a suffix array by prefix doubling, every position starts with the rank
-of its own line; a position whose run is still too short takes in the run of
-the position after it, and is ranked again.  Positions whose rank nobody shares
-drop out after each round, so few rounds see more than a few lines.  A run that
-is long enough and also starts earlier is a copy; overlapping copies are the
-maximal repeated runs, and they are deleted.
+A line goes if it lies in a run of lines that has enough words and also starts
+earlier.  It then also lies in a short run of that kind: one that has too few
+words without its last line, or without its first.  So every line is looked at
+only with the few lines after it, and before it, that make up enough words.
+Such short runs are numbered by hash, and those that also start earlier are
+copies; overlapping copies are the maximal repeated runs, and they are deleted.
 """
 
 from __future__ import annotations
@@ -27,76 +26,58 @@ LEAST_WORDS = 10
 ASCII_SPACE = " \t\n\v\f\r"
 
 
-def line_rows(docs: DataFrame) -> DataFrame:
-    """Every line with a word: ``_doc``, ``line`` (its number among them), ``rank`` and ``words``."""
+def shortest_runs(words: np.ndarray, least_words: int) -> np.ndarray:
+    """First line and end of every run with enough words that needs its first or its last line for them."""
+    upto = np.concatenate([[0], np.cumsum(words)])
+    after = np.searchsorted(upto, upto[:-1] + least_words)
+    before = np.searchsorted(upto, upto[1:] - least_words, side="right") - 1
+    lines = np.arange(len(words))
+    runs = np.concatenate([np.stack([lines, after], 1), np.stack([before, lines + 1], 1)])
+    return np.unique(runs[(runs[:, 0] >= 0) & (runs[:, 1] <= len(words))], axis=0)
+
+
+def run_rows(docs: DataFrame, least_words: int) -> DataFrame:
+    """The shortest runs of every text: ``_doc``, ``line`` (the first, among lines with a word), ``length``, ``run``."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            owner, numbers, ranks, words = [], [], [], []
+            owner, spans, hashes = [], [], []
             for row, text in enumerate(texts(batch.column(1))):
                 lines = [line for line in text.encode().split(b"\n") if line.strip()]
                 if lines:
-                    ranks.append(np.array([xxhash.xxh64_intdigest(line) for line in lines], np.uint64).view(np.int64))
-                    numbers.append(np.arange(len(lines)))
-                    words.append(np.array([len(line.split()) for line in lines]))
-                    owner.append(np.full(len(lines), row))
+                    found = shortest_runs(np.array([len(line.split()) for line in lines]), least_words)
+                    numbers = b"".join(map(xxhash.xxh64_digest, lines))
+                    hashes += [xxhash.xxh64_intdigest(numbers[8 * a : 8 * b]) for a, b in found.tolist()]
+                    spans.append(found)
+                    owner.append(np.full(len(found), row))
             if owner:
+                first, end = np.concatenate(spans).T
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(np.concatenate(owner))),
-                        pa.array(np.concatenate(numbers)),
-                        pa.array(np.concatenate(ranks)),
-                        pa.array(np.concatenate(words)),
+                        pa.array(first),
+                        pa.array(end - first),
+                        pa.array(np.array(hashes, np.uint64).view(np.int64)),
                     ],
-                    names=["_doc", "line", "rank", "words"],
+                    names=["_doc", "line", "length", "run"],
                 )
 
-    schema = "_doc long, line long, rank long, words long"
+    schema = "_doc long, line long, length long, run long"
     return docs.select("_doc", "text").mapInArrow(rows, schema)
 
 
 def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``_doc``, ``line`` and ``length`` of every run of lines that also starts earlier."""
-    active = staged(line_rows(docs).distinct().withColumn("length", F.lit(1).cast("long")), "lines")
-    copies = None
-    while True:
-        place = F.struct("_doc", "line")
-        shared = staged(
-            active.groupBy("rank", "length")
-            .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-            .where("n > 1")
-            .drop("n"),
-            "ranks",
-        )
-        ranked = staged(active.join(shared, ["rank", "length"]), "ranked")
-        found = ranked.where((F.col("words") >= least_words) & (place != F.col("first"))).select(
-            "_doc", "line", "length"
-        )
-        copies = found if copies is None else copies.union(found)
-        short = ranked.where(F.col("words") < least_words)
-        following = ranked.select(
-            "_doc",
-            F.col("line").alias("_next"),
-            F.col("rank").alias("_rank"),
-            F.col("words").alias("_words"),
-            F.col("length").alias("_length"),
-        )
-        longer = short.withColumn("_next", F.col("line") + F.col("length")).join(following, ["_doc", "_next"])
-        grown = staged(
-            longer.select(
-                "_doc",
-                "line",
-                F.xxhash64("rank", "_rank").alias("rank"),
-                (F.col("words") + F.col("_words")).alias("words"),
-                (F.col("length") + F.col("_length")).alias("length"),
-            ),
-            "longer",
-        )
-        if grown.isEmpty():
-            return copies
-        # Runs that are long enough stay, for shorter ones before them to take in.
-        settled = ranked.where(F.col("words") >= least_words).select(*grown.columns)
-        active = grown.union(settled)
+    """``_doc``, ``line`` and ``length`` of runs that also start earlier; together they cover all such runs."""
+    runs = staged(run_rows(docs, least_words), "line-runs")
+    place = F.struct("_doc", "line")
+    shared = staged(
+        runs.groupBy("run")
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        .where("first < last")
+        .select("run", "first"),
+        "shared-runs",
+    )
+    return runs.join(shared, "run").where(place != F.col("first")).select("_doc", "line", "length")
 
 
 def without_lines(text: str, runs: list[dict] | None) -> tuple[str, int, int]:
@@ -118,8 +99,7 @@ def without_lines(text: str, runs: list[dict] | None) -> tuple[str, int, int]:
 def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` without later copies of repeated line runs, and with ``n_removed`` lines in ``n_runs`` runs.
 
-    A run counts from ``least_words`` words; one of short lines only, which
-    grow into runs by doubling, may need up to twice as many.  The first copy stays: that of
+    A run counts from ``least_words`` words.  The first copy stays: that of
     the smallest id, or the first in its document.  Null texts stay null.  Ids
     are whole numbers; null ids come last.  Rows that repeat id and text are
     one document, each with its result.  All columns are kept; those named

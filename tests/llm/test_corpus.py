@@ -89,6 +89,27 @@ def test_repeated_lines_keep_their_first_copy(docs):
     assert left[2].text == "" and left[1].n_removed == 0 and left[6].text is None
 
 
+def test_repeated_lines_go_to_the_end_of_their_run(spark):
+    pick = random.Random(6)
+    short = ["mill", "old bridge", "the grey harbour", "over seven old bridges", "so it ends"]
+    passage = prose(7, 12) + "\nso it ends"
+    rows = [(0, passage), (1, "so it began\n" + passage), (2, passage)]
+    rows += [(i, "\n".join(pick.choices([*short, " ", prose(8, 11)], k=pick.randrange(30)))) for i in range(3, 40)]
+    seen, want = set(), {}
+    for i, text in rows:
+        parts = [line for line in text.split("\n") if line.strip()]
+        gone = set()
+        for a in range(len(parts)):
+            runs = {b: tuple(parts[a:b]) for b in range(a + 1, len(parts) + 1)}
+            long = {b: run for b, run in runs.items() if len(" ".join(run).split()) >= 10}
+            gone.update(k for b, run in long.items() if run in seen for k in range(a, b))
+            seen.update(long.values())
+        want[i] = [line for k, line in enumerate(parts) if k not in gone]
+    left = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: [line for line in r.text.split("\n") if line.strip()] for r in left} == want
+    assert want[1] == ["so it began"] and want[2] == []
+
+
 def test_quality_ledger(docs):
     ledger = {r.doc_id: r for r in quality.quality_ledger(docs).collect()}
     assert ledger[1].failure_bits == 0 and ledger[8].failure_bits & 1
