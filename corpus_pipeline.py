@@ -31,11 +31,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates; those without an id stay."""
-    groups = jaccard.near_duplicates(docs)
-    firsts = staged(groups.where("doc_id = component_id").select("doc_id").distinct(), "firsts")
-    named = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).union(docs.where("doc_id is null"))
+    """The document with the smallest id of every group of near duplicates; null ids come last."""
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    groups = jaccard.duplicate_groups(docs).groupBy("group").agg(F.min(order).alias("first"))
+    firsts = staged(groups.select(F.col("first.key").alias("_key")), "firsts")
+    named = docs.withColumn("_key", jaccard.document_key())
+    return named.join(firsts, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

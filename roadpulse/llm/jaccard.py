@@ -73,7 +73,7 @@ def _similar(overlap: Column, a: Column, b: Column, percent: int) -> Column:
 def describe_sets(docs: DataFrame, width: int) -> DataFrame:
     """One pass over all texts for two things, in rows of two kinds.
 
-    Per row of ``docs`` its ``doc_id``, ``n_shingles``, ``set_id``, a digest of
+    Per row of ``docs`` its ``doc_id``, ``key``, ``n_shingles``, ``set_id``, a digest of
     its set (null if empty), and the set's ``sketch``; and per task and hash ``bucket`` how many
     shingles of its texts fall there (``n_shingles``).
     """
@@ -82,7 +82,7 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
         counts = np.zeros(BUCKETS, np.int64)
         id_type = pa.int64()
         for batch in slices(batches):
-            sets = [shingles(text, width) for text in texts(batch.column(1))]
+            sets = [shingles(text, width) for text in texts(batch.column(2))]
             hashes = np.concatenate(sets)
             counts += np.bincount((hashes % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
             digests = [xxhash.xxh128_digest(s.tobytes()) if len(s) else None for s in sets]
@@ -90,6 +90,7 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
+                    batch.column(1),
                     pa.array(map(len, sets), pa.int64()),
                     pa.array(digests, pa.binary()),
                     pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64())),
@@ -101,6 +102,7 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
         yield pa.RecordBatch.from_arrays(
             [
                 pa.nulls(len(used), id_type),
+                pa.nulls(len(used), pa.int64()),
                 pa.array(counts[used]),
                 pa.nulls(len(used), pa.binary()),
                 pa.nulls(len(used), pa.list_(pa.int64())),
@@ -109,10 +111,10 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
             names=names,
         )
 
-    schema = docs.select("doc_id").schema.add("n_shingles", "long").add("set_id", "binary")
+    schema = docs.select("doc_id").schema.add("key", "long").add("n_shingles", "long").add("set_id", "binary")
     schema = schema.add("sketch", T.ArrayType(T.LongType())).add("bucket", "long")
     names = schema.names
-    return docs.select("doc_id", "text").mapInArrow(describe, schema)
+    return docs.select("doc_id", "key", "text").mapInArrow(describe, schema)
 
 
 def bucket_counts(described: DataFrame) -> np.ndarray:
@@ -124,7 +126,7 @@ def bucket_counts(described: DataFrame) -> np.ndarray:
 
 
 def prefix_postings(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
-    """The prefix shingles of every document's set: ``token``, ``doc_id``, ``n`` (set size), ``place``."""
+    """The prefix shingles of every document's set: ``token``, ``key``, ``n`` (set size), ``place``."""
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,11 +148,10 @@ def prefix_postings(docs: DataFrame, counts: np.ndarray, width: int, percent: in
                     pa.array(np.asarray(sizes, np.int32)[rows]),
                     pa.array(places.astype(np.int32)),
                 ],
-                names=["token", "doc_id", "n", "place"],
+                names=["token", "key", "n", "place"],
             )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(post, f"token long, doc_id {kind}, n int, place int")
+    return docs.select("key", "text").mapInArrow(post, "token long, key long, n int, place int")
 
 
 def hashed_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -160,11 +161,10 @@ def hashed_sets(docs: DataFrame, width: int) -> DataFrame:
         for batch in slices(batches):
             found = [shingles(text, width).view(np.int64) for text in texts(batch.column(1))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "hashes"]
+                [batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["key", "hashes"]
             )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(sets, f"doc_id {kind}, hashes array<long>")
+    return docs.select("key", "text").mapInArrow(sets, "key long, hashes array<long>")
 
 
 def may_link(a: str, b: str, percent: int) -> Column:
@@ -183,12 +183,12 @@ def may_link(a: str, b: str, percent: int) -> Column:
 
 
 def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of document ids whose sets are similar enough, as a staged table."""
-    named = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
-    paired = docs.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The pairs (a, b) of document keys whose sets are similar enough, as a staged table."""
+    named = staged(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "paired")
+    paired = docs.join(named, "key", "left_semi").dropDuplicates(["key"])
     sets = staged(hashed_sets(paired, width), "sets")
-    left = sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("of_a"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("of_b"))
+    left = sets.select(F.col("key").alias("a"), F.col("hashes").alias("of_a"))
+    right = sets.select(F.col("key").alias("b"), F.col("hashes").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     links = staged(
         pairs.join(left, "a")
@@ -201,45 +201,51 @@ def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     return links
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): ``doc_id``, ``n_shingles`` and ``component_id``.
+def document_key() -> Column:
+    """A number for each distinct ``doc_id`` and ``text``, also where ids are null or shared."""
+    return F.xxhash64("doc_id", F.col("text").cast("string"))
 
-    Documents link when ``100 * intersection >= percent * union``; the
-    component is named by its smallest id.  Documents without words, null texts
-    included, link with nothing.  Rows with a null id get a component of the
-    rows they link with, or null.  Repeated rows give repeated results.
-    """
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+
+def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``near_duplicates`` with each row's ``key`` (``document_key``) and ``group``, a key that its component shares."""
+    docs = docs.select("doc_id", document_key().alias("key"), F.col("text").cast("string").alias("text"))
     described = staged(describe_sets(docs, width), "shingle-sets")
     own = described.where("bucket is null")
     classes = staged(
-        own.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "set-classes"
+        own.where("set_id is not null")
+        .groupBy("set_id")
+        .agg(F.min("key").alias("first_key"), F.min("doc_id").alias("first_id")),
+        "set-classes",
     )
     counts = bucket_counts(described)
 
     # Postings of tokens that several different sets have in their prefix.
-    postings = staged(prefix_postings(docs.where("doc_id is not null"), counts, width, percent), "postings")
+    postings = staged(prefix_postings(docs, counts, width, percent), "postings")
     tokens = staged(
         postings.groupBy("token").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("token"), "tokens"
     )
     met = postings.join(tokens, "token").join(
-        classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"
+        classes.select(F.col("first_key").alias("key"), "first_id"), "key"
     )
-    sketches = own.select("doc_id", "sketch").dropDuplicates(["doc_id"])
-    met = staged(met.join(sketches, "doc_id").select("token", "doc_id", "n", "place", "sketch"), "met")
+    sketches = own.select("key", "sketch").dropDuplicates(["key"])
+    met = staged(met.join(sketches, "key").select("token", "key", "first_id", "n", "place", "sketch"), "met")
     discard(postings, tokens)
 
-    # Everyone against the first document with the token.
+    # Everyone against the first document with the token: that of the smallest id.
+    order = F.struct(F.col("first_id").isNull(), "first_id", "key")
     firsts = staged(
-        met.groupBy("token").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1"),
+        met.groupBy("token")
+        .agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("_rows"))
+        .where("_rows > 1")
+        .select("token", F.col("first.key").alias("key")),
         "firsts",
     )
-    heads = staged(met.join(firsts.drop("_rows"), ["token", "doc_id"]), "heads")
+    heads = staged(met.join(firsts, ["token", "key"]), "heads")
     tried = staged(
         met.alias("x")
-        .join(heads.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("y.doc_id") < F.col("x.doc_id")))
+        .join(heads.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("y.key") != F.col("x.key")))
         .where(may_link("x", "y", percent))
-        .select(F.col("y.doc_id").alias("a"), F.col("x.doc_id").alias("b"))
+        .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b"))
         .distinct(),
         "pairs",
     )
@@ -248,8 +254,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     labels = connected_components(links)
 
     # Of each token whose documents are still apart, those of different components.
-    placed = met.join(labels, met["doc_id"] == labels["node"], "left").select(
-        met["*"], F.coalesce("component", "doc_id").alias("component")
+    placed = met.join(labels, met["key"] == labels["node"], "left").select(
+        met["*"], F.coalesce("component", "key").alias("component")
     )
     placed = staged(placed, "placed")
     apart = staged(
@@ -266,11 +272,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .join(
             left.alias("y"),
             (F.col("x.token") == F.col("y.token"))
-            & (F.col("x.doc_id") < F.col("y.doc_id"))
+            & (F.col("x.key") < F.col("y.key"))
             & (F.col("x.component") != F.col("y.component"))
             & may_link("x", "y", percent),
         )
-        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+        .select(F.col("x.key").alias("a"), F.col("y.key").alias("b"))
         .distinct()
         .join(tried, ["a", "b"], "left_anti"),
         "pairs",
@@ -279,14 +285,36 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = links.union(verified(rest, docs, width, percent))
     labels = connected_components(links)
 
+    # Only linked sets take the smallest id of others.
+    members = staged(labels.join(classes, labels["node"] == classes["first_key"]), "members")
+    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    linked = members.join(smallest, "component").select("set_id", "component", "component_id")
     named = staged(
-        classes.join(labels, classes["first_id"] == labels["node"], "left").select(
-            "set_id", F.coalesce("component", "first_id").alias("component_id")
+        classes.join(linked, "set_id", "left").select(
+            "set_id",
+            F.coalesce("component", "first_key").alias("group"),
+            F.coalesce("component_id", "first_id").alias("component_id"),
         ),
         "named",
     )
+    wordless = F.col("set_id").isNull()
     return own.join(named, "set_id", "left").select(
         "doc_id",
         "n_shingles",
-        F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.when(wordless, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        "key",
+        F.when(wordless, F.col("key")).otherwise(F.col("group")).alias("group"),
     )
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): ``doc_id``, ``n_shingles`` and ``component_id``.
+
+    Documents link when ``100 * intersection >= percent * union``; the
+    component is named by its smallest id.  Documents without words, null texts
+    included, link with nothing.  Rows with a null id get the component of the
+    rows they link with, or null if none of them has an id.  Rows that share an
+    id but not the text are different documents.  Repeated rows give repeated
+    results.
+    """
+    return duplicate_groups(docs, width, percent).select("doc_id", "n_shingles", "component_id")

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from roadpulse.llm import bpe, jaccard, lines, mixing, neighbours, page_text, quality, repeats, url_filter, warc
 
 WORDS = "the road runs past a mill and then over seven old bridges to the grey harbour town".split()
@@ -82,6 +83,17 @@ def test_near_duplicates(docs):
     assert groups == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 9, 10: 10, None: None}
 
 
+def test_near_duplicates_with_null_and_shared_ids(spark):
+    text, other, lone = prose(11, 120), prose(12, 120), prose(13, 120)
+    rows = [(7, text), (None, text + " end"), (None, other), (None, other), (None, other + " end")]
+    rows += [(8, lone), (8, text + " more"), (9, lone + " end")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = Counter((r.doc_id, r.component_id) for r in jaccard.near_duplicates(table).collect())
+    assert groups == {(7, 7): 1, (None, 7): 1, (None, None): 3, (8, 8): 1, (8, 7): 1, (9, 8): 1}
+    kept = {(r.doc_id, r.text[:20]) for r in corpus_pipeline.keep_one_of_each_group(spark, table, "").collect()}
+    assert kept == {(7, text[:20]), (None, other[:20]), (8, lone[:20])}
+
+
 def test_repeated_lines_keep_their_first_copy(docs):
     left = {r.doc_id: r for r in lines.remove_repeated_lines(docs).collect()}
     assert (left[4].n_removed, left[5].n_removed, left[5].n_runs) == (0, 1, 1)
