@@ -42,6 +42,11 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def document_number(path: Column) -> Column:
+    """The number that names the document at the end of a path (``/en/12.html``); else null."""
+    return F.regexp_extract(path, r"/([0-9]+)(?:\.[A-Za-z]+)?/?$", 1).try_cast("long")
+
+
 def listed_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]] = RULES) -> Column:
     """The longest listed rule that fits, as (rule, verdict); else null."""
     found = F.lit(None)
@@ -93,8 +98,9 @@ def mine_rules(
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` of every row of ``pages``.
 
-    ``labels`` (``doc_id``, ``quality``, ``toxic``) labels pages by id: bad is
-    low quality or toxic, and a null label counts as good.  Null URLs and URLs
+    ``labels`` (``doc_id``, ``quality``, ``toxic``) labels pages by the document
+    number in their URL's path: bad is low quality or toxic, and a null label
+    counts as good.  Null URLs and URLs
     without ``://`` have empty host and path and are allowed.  Repeated rows
     give repeated results.
     """
@@ -103,8 +109,8 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, s
     )
     parsed = parsed.withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
     bad = F.max(F.coalesce((F.col("quality") == 0) | (F.col("toxic") == 1), F.lit(False)))
-    labelled = parsed.join(
-        labels.groupBy(F.col("doc_id").alias("page_id")).agg(bad.alias("bad")), "page_id"
+    labelled = parsed.withColumn("doc_id", document_number(F.col("path"))).join(
+        labels.groupBy("doc_id").agg(bad.alias("bad")), "doc_id"
     )
     mined = mine_rules(labelled.select("tokens", "bad"))
 

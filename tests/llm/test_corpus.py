@@ -157,6 +157,14 @@ def test_url_rules(spark):
     assert rows[3] == rows[4] == ("", None, "allow")
 
 
+def test_url_rules_are_mined_by_document_number(spark):
+    urls = [f"http://{host}.io/en/{n}.html" for host, n in [("spam", 500), ("news", 600)] for n in range(n, n + 30)]
+    pages = spark.createDataFrame(list(enumerate([*urls, "http://spam.io/en/"])), "page_id long, url string")
+    labels = spark.createDataFrame([(n, 1, int(n < 600)) for n in range(500, 630)], "doc_id long, quality int, toxic int")
+    verdicts = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, labels).collect()}
+    assert verdicts == {i: "allow" if 30 <= i < 60 else "block" for i in range(61)}
+
+
 def test_page_text():
     page = "<body><nav><a href=x>Menu</a></nav><article><h1>A &amp; b</h1><p>One\n two<p>Three</article><footer>f"
     assert page_text.main_text(page) == "A & b\nOne two\nThree"
