@@ -26,9 +26,10 @@ BATCH = 512
 
 def prune(points: np.ndarray, own: np.ndarray, proposed: np.ndarray, relax: float, degree: int) -> np.ndarray:
     """Each row's diverse neighbours among its proposals (-1: none), nearest first."""
-    vectors = points[proposed]
-    distance = 2 - 2 * np.einsum("bcd,bd->bc", vectors, points[own])
-    between = 2 - 2 * np.matmul(vectors, vectors.transpose(0, 2, 1))
+    # Seen from the row's own point, so that distances far below 1 keep their digits.
+    vectors = points[proposed] - points[own][:, None]
+    distance = np.einsum("bcd,bcd->bc", vectors, vectors)
+    between = distance[:, :, None] + distance[:, None] - 2 * np.matmul(vectors, vectors.transpose(0, 2, 1))
     order = np.sort(proposed, axis=1)
     twice = np.zeros(proposed.shape, bool)
     if (order[:, 1:] == order[:, :-1]).any():
@@ -77,12 +78,14 @@ def walk(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int)
 
 
 def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM, relax: float = RELAX) -> np.ndarray:
-    """Each point's edges (-1: none), for points of unit length."""
+    """Each point's edges (-1: none), for points of unit length with 1 taken off the last coordinate."""
     edges = np.full((len(points), degree), -1)
+    whole = points.copy()
+    whole[:, -1] += 1
     start, size = 1, 1
     while start < len(points):
         new = np.arange(start, min(len(points), start + size))
-        edges[new] = prune(points, new, walk(points, edges[:start], points[new], beam), relax, degree)
+        edges[new] = prune(points, new, walk(points, edges[:start], whole[new], beam), relax, degree)
         back: dict[int, list[int]] = {}
         for source, targets in zip(new.tolist(), edges[new].tolist(), strict=True):
             for target in targets:
@@ -188,12 +191,15 @@ def _index(exact: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Points whose nearness is inner product, and their graph.
 
     One more coordinate brings all vectors to the same length; a query has
-    zero there, so its order of inner products stays.
+    zero there, so its order of inner products stays.  The coordinate is kept
+    less 1: it is near 1 for vectors much shorter than the longest, and single
+    precision would not tell them apart.
     """
     lengths = np.linalg.norm(exact, axis=1)
     longest = lengths.max()
-    lift = np.sqrt(np.maximum(0, 1 - (lengths / longest) ** 2))
-    points = np.concatenate([exact / longest, lift[:, None]], 1).astype(np.float32)
+    square = np.minimum(1, (lengths / longest) ** 2)
+    lowered = -square / (1 + np.sqrt(1 - square))
+    points = np.concatenate([exact / longest, lowered[:, None]], 1).astype(np.float32)
     return points, build_graph(points)
 
 

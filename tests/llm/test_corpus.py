@@ -147,6 +147,18 @@ def test_vector_search(spark):
     assert hits >= 0.9 * 5 * 15
 
 
+def test_vector_search_beside_a_very_long_vector(spark):
+    pick = random.Random(5)
+    rows = [(i, [pick.gauss(0, 1) for _ in range(16)]) for i in range(3000)]
+    table = spark.createDataFrame([*rows, (3000, [1e5] * 16)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, table.where("vec_id % 100 = 0 and vec_id < 3000"), 10).collect()
+    found, hits = {(r.query_id, r.vec_id) for r in got}, 0
+    for query, vector in rows[::100]:
+        order = sorted((-sum(a * b for a, b in zip(v, vector, strict=True)), i) for i, v in rows if i != query)
+        hits += sum((query, i) in found for _, i in order[:9])
+    assert hits >= 0.9 * 9 * 30
+
+
 def test_url_rules(spark):
     urls = ["http://A.Net/x", "http://b.example.net/en/1", "http://example.com/de/", "//x", None, "s://y.org/fr/?q"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
