@@ -49,19 +49,25 @@ def word_hashes(data: bytes) -> np.ndarray:
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
-class SpanHashes:
-    """Hashes of any spans of a byte string, from one table of running sums."""
+class RunHashes:
+    """Hashes of any runs of a row of numbers, from one table of running sums."""
 
-    def __init__(self, data: bytes):
-        codes = np.frombuffer(data, np.uint8)
-        up, self._down = _POWERS.upto(len(codes) + 1)
-        self._sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(_BYTES[codes] * up[:-1], out=self._sums[1:])
+    def __init__(self, values: np.ndarray):
+        up, self._down = _POWERS.upto(len(values) + 1)
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * up[:-1], out=self._sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self._sums[ends] - self._sums[starts]) * self._down[starts])
 
     def windows(self, width: int) -> np.ndarray:
-        """The hash of each span of ``width`` bytes, by its start."""
-        sums = self._sums[width:] - self._sums[: len(self._sums) - width]
+        """The hash of each run of ``width`` numbers, by its start."""
+        sums = self._sums[width:] - self._sums[: max(0, len(self._sums) - width)]
         return mixed(sums * self._down[: len(sums)])
+
+
+class SpanHashes(RunHashes):
+    """Hashes of any spans of a byte string."""
+
+    def __init__(self, data: bytes | np.ndarray):
+        super().__init__(_BYTES[np.frombuffer(data, np.uint8) if len(data) else []])

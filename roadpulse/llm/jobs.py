@@ -12,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import bpe, jaccard, lines, mixing, neighbours, page_text, quality, repeats, url_filter, warc
+from roadpulse.llm import (
+    bpe,
+    contamination,
+    jaccard,
+    lines,
+    mixing,
+    neighbours,
+    page_text,
+    phrases,
+    quality,
+    repeats,
+    url_filter,
+    warc,
+)
 from roadpulse.sources.tables import read_table
 
 
@@ -113,3 +126,25 @@ def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, by inner product."""
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words most attract each other."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents").select("lang", "text"))
+
+
+def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands in benchmark texts, and in which ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = contamination.find_benchmark(docs, read_table(spark, tables_dir, "benchmark"))
+    items = F.array_compact(F.array_distinct("matches.item_id"))
+    n_hit = contamination.words_covered(F.col("matches"))
+    return found.select(
+        "document.doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort(items.cast("array<string>")), ","), 256).alias("items_sha256"),
+        (F.size("matches") > 0).alias("contaminated"),
+        F.coalesce(F.array_max("matches.length"), F.lit(0)).cast("long").alias("longest_match"),
+    )
