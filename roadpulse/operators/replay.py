@@ -28,6 +28,8 @@ from roadpulse.schemas import TRAJECTORY_COLUMNS
 
 # Seconds of simulated time released per replay pass.
 DEFAULT_TICK_SECONDS = 120
+# Passes whose messages are published together: six hours of the default ticks.
+DEFAULT_TICKS_PER_RELEASE = 180
 
 
 def replay_pass(t_col: str, tick_seconds: float) -> F.Column:

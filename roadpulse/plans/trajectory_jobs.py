@@ -19,7 +19,7 @@ from roadpulse.operators.filters import due_samples, on_road_samples as keep_on_
 from roadpulse.operators.link_stats import batch_link_stats
 from roadpulse.operators.movements import trip_times
 from roadpulse.operators.numbering import global_row_number
-from roadpulse.operators.replay import DEFAULT_TICK_SECONDS, as_observations, replay_messages, replay_rule
+from roadpulse.operators.replay import DEFAULT_TICK_SECONDS, DEFAULT_TICKS_PER_RELEASE, as_observations, replay_messages, replay_rule
 from roadpulse.plans import reports
 from roadpulse.schemas import BATCH_LINK_STATS_COLUMNS, TRAJECTORY_COLUMNS
 from roadpulse.sources.messages import MessageBus
@@ -84,17 +84,20 @@ def replay_schedule(
     anchor=DEFAULT_ANCHOR,
     tick: float = DEFAULT_TICK_SECONDS,
     publish_to: str | None = None,
+    ticks_per_release: int = DEFAULT_TICKS_PER_RELEASE,
 ) -> DataFrame:
     """The replay's message log: ``batch_id, partition, offset, key, value``.
 
     The log is also published to a message folder (``publish_to``, or a
-    fresh folder under the shared checkpoint folder); the messages keep the
+    fresh folder under the shared checkpoint folder), in batch order with
+    ``ticks_per_release`` batches at a time; the messages keep the
     producer's partition 0 and offsets in send order, and the returned frame
     is read back from the folder.
     """
     messages = replay_messages(replay_rule(_trajectories(spark, tables_dir), tick), anchor)
     folder = MessageBus(spark, publish_to or new_work_dir(spark, "replay-topic"))
-    folder.publish(messages)
+    for _ in folder.release(messages, ticks_per_release):
+        pass
     return folder.read().select("batch_id", "partition", "offset", "key", "value")
 
 

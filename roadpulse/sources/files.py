@@ -29,3 +29,26 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
+def file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """Sizes in bytes of the data files directly under ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    found = fs.listStatus(hpath) if fs.exists(hpath) else []
+    return [status.getLen() for status in found if not status.getPath().getName().startswith(("_", "."))]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder at once; callers pass only folders that they wrote themselves.
+
+    It first gets a name that readers skip, so no reader sees half of it.
+    """
+    fs, hpath = _fs_and_path(spark, path)
+    hidden = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f"_removed-{hpath.getName()}")
+    if fs.rename(hpath, hidden):
+        fs.delete(hidden, True)

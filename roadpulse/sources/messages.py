@@ -11,6 +11,7 @@ checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadpulse.schemas import ENVELOPE
+from roadpulse.sources.files import child_names, exists, is_file
+from roadpulse.sources.tables import new_work_dir
 
 DEFAULT_TOPIC = "vehicle_positions"
 FOLDER_ENVELOPE = T.StructType(ENVELOPE.fields + [T.StructField("batch_id", T.LongType())])
@@ -80,10 +83,25 @@ class MessageBus:
             landed = landed.hint("rebalance", "batch_id")
         landed.write.mode("append").partitionBy("batch_id").parquet(self.location)
 
+    def release(self, messages: DataFrame, ticks: int) -> Iterator[tuple[int, int]]:
+        """Publish replayed messages in the order of their ``batch_id``, ``ticks`` of them at a time.
+
+        Each step appends the next ticks and yields the first and last of them,
+        so a stream that reads in between takes them as a micro-batch of its
+        own, and one that starts later finds their files in order of age.
+        Steps without messages are skipped.  The messages are computed once and
+        kept under the shared folder until they are released.
+        """
+        waiting = new_work_dir(self.spark, "replay-waiting")
+        step = F.floor(F.col("batch_id") / F.lit(ticks)).cast("long").alias("step")
+        messages.select("*", step).hint("rebalance", "step").write.partitionBy("step").parquet(waiting)
+        for number in sorted(int(name.removeprefix("step=")) for name in child_names(self.spark, waiting) if "=" in name):
+            schema = messages.schema.add("step", "long")
+            self.publish(self.spark.read.schema(schema).parquet(waiting).where(F.col("step") == number).drop("step"))
+            yield number * ticks, (number + 1) * ticks - 1
+
     def _next_offset_base(self) -> int:
         """First offset of the next publish: above every offset already in the folder."""
-        from roadpulse.sources.files import exists
-
         if not exists(self.spark, self.location):
             return 0
         top = self.read().agg(F.max("offset")).first()[0]
@@ -126,8 +144,6 @@ def landed_stream(spark: SparkSession, path: str, schema: T.StructType = ENVELOP
     The file stream source watches folders or globs; a single file is watched
     through a glob that matches only its own name.
     """
-    from roadpulse.sources.files import is_file
-
     if is_file(spark, path):
         parent, _, name = path.rstrip("/").rpartition("/")
         path = f"{parent}/{{{name}}}"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from roadpulse import schemas
+from roadpulse.sources import files
 
 # Known tables and the schema each is read with.
 TABLE_SCHEMAS: dict[str, T.StructType] = {
@@ -26,7 +27,16 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One Parquet table of ``tables_dir``, with its known columns in their known order."""
+    """One Parquet table of ``tables_dir``, with its known columns in their known order.
+
+    ``tables_dir`` can also be the root of a store that a stream writes: its
+    observations and link statistics are then the stored ones.
+    """
+    from roadpulse.sources import store
+
+    if name in store.REQUIRED_TABLES and files.exists(spark, f"{tables_dir.rstrip('/')}/{name}"):
+        opened = store.Store(spark, tables_dir)
+        return opened.observations() if name == store.OBSERVATIONS else opened.link_stats()
     df = spark.read.parquet(table_path(tables_dir, name))
     schema = TABLE_SCHEMAS.get(name)
     if schema is None:

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.timecols import DEFAULT_ANCHOR
-from roadpulse.operators.decoding import DEFAULT_BATCH_SECONDS
 from roadpulse.operators.link_stats import merge_window_stat_parts, window_stat_parts
-from roadpulse.operators.replay import DEFAULT_TICK_SECONDS, replay_messages, replay_rule
+from roadpulse.operators.replay import DEFAULT_TICK_SECONDS, DEFAULT_TICKS_PER_RELEASE, replay_messages, replay_rule
 from roadpulse.schemas import BATCH_LINK_STATS_COLUMNS, STORED_OBSERVATION_COLUMNS
 from roadpulse.sources.messages import MessageBus, landed_stream
 from roadpulse.sources.store import Store
@@ -134,28 +133,44 @@ def replay_ingest(
     tables_dir: str,
     anchor=DEFAULT_ANCHOR,
     tick: float = DEFAULT_TICK_SECONDS,
-    files_per_trigger: int | None = FILES_PER_TRIGGER,
+    ticks_per_release: int = DEFAULT_TICKS_PER_RELEASE,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The main job end to end: replay trajectories to a topic, stream it into a store.
 
-    The replayed messages are published to a message folder, one sub-folder
-    per replay tick (partition 0, offsets in send order), then read as a
-    stream from the earliest offset and ingested.  ``files_per_trigger``
-    paces the stream (a large tick may span several files); the stored result
-    does not depend on it.  Returns the resulting link statistics table.
+    The replayed messages (partition 0, offsets in send order) are released in
+    batch order, ``ticks_per_release`` batches at a time.  After each release
+    the ingest takes up where it stopped and reads it as one micro-batch, or
+    several of ``files_per_trigger`` files.  The stored result does not depend
+    on either.  Returns the resulting link statistics table.
     """
     work = new_work_dir(spark, "replay-ingest")
-    trajectories = read_table(spark, tables_dir, "trajectories")
-    messages = replay_messages(replay_rule(trajectories, tick), anchor)
+    return replay_into(spark, tables_dir, work, anchor, tick, ticks_per_release, files_per_trigger).link_stats().select(
+        *BATCH_LINK_STATS_COLUMNS
+    )
+
+
+def replay_into(
+    spark: SparkSession,
+    tables_dir: str,
+    work: str,
+    anchor=DEFAULT_ANCHOR,
+    tick: float = DEFAULT_TICK_SECONDS,
+    ticks_per_release: int = DEFAULT_TICKS_PER_RELEASE,
+    files_per_trigger: int | None = None,
+    after_batch=None,
+) -> Store:
+    """Replay trajectories through a topic under ``work`` into a store there (see :func:`replay_ingest`)."""
+    messages = replay_messages(replay_rule(read_table(spark, tables_dir, "trajectories"), tick), anchor)
     bus = MessageBus(spark, f"{work}/topic")
-    bus.publish(messages)
     store = Store(spark, f"{work}/store")
-    query = start_ingest(
-        bus.read_stream(max_files_per_trigger=files_per_trigger),
-        store,
-        f"{work}/checkpoint",
-        batch_seconds=DEFAULT_BATCH_SECONDS,
-        trigger=RUN_ONCE,
-    )
-    query.awaitTermination()
-    return store.link_stats().select(*BATCH_LINK_STATS_COLUMNS)
+    for _ in bus.release(messages, ticks_per_release):
+        query = start_ingest(
+            bus.read_stream(max_files_per_trigger=files_per_trigger),
+            store,
+            f"{work}/checkpoint",
+            trigger=RUN_ONCE,
+            after_batch=after_batch,
+        )
+        query.awaitTermination()
+    return store

@@ -4,6 +4,8 @@ duplicate rows."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from roadpulse.sources.messages import landed_stream
 from roadpulse.sources.store import Store
 from roadpulse.sources.tables import read_table
 from roadpulse.streaming.ingest import ingest_micro_batch, start_ingest
+from roadpulse.streaming.jobs import replay_into
 from tests.helpers import diff, same_rows, spark_rows
 
 RUN_ONCE = {"availableNow": True}
@@ -257,3 +260,26 @@ def test_live_report_and_history_survive_a_restart(spark, odd_dir, work_dir):
     want_history = spark_rows(report_history(store.observations(), store.link_stats()))
     got_history = spark_rows(history.read())
     assert same_rows(got_history, want_history), diff(got_history, want_history)
+
+
+@pytest.mark.parametrize("ticks_per_release", [1, 4])
+def test_replayed_batches_arrive_in_order(spark, data_root, work_dir, ticks_per_release):
+    arrived = []
+
+    def note(store, decoded, epoch_id):
+        arrived.append(sorted(row[0] for row in decoded.select("batch_id").distinct().collect()))
+
+    tables = f"{data_root}/sf0.001"
+    store = replay_into(spark, tables, work_dir, tick=7200, ticks_per_release=ticks_per_release, after_batch=note)
+    batches = [batch for micro_batch in arrived for batch in micro_batch]
+    assert batches == sorted(set(batches)) and len(batches) > 5
+    assert all(len({batch // ticks_per_release for batch in micro_batch}) == 1 for micro_batch in arrived)
+    assert store.observations().select("batch_id").distinct().count() == len(batches)
+
+
+def test_a_refresh_reads_only_the_touched_slices(spark, odd_dir, work_dir):
+    store = Store(spark, f"{work_dir}/store")
+    assert ingest_micro_batch(store, read_table(spark, odd_dir, "envelopes"), 0, "t")
+    touched = store.parts().where(F.col("slice").isin(store.parts().first()["slice"]))
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*slice", plan), plan
