@@ -2,7 +2,8 @@
 
     python -m roadpulse JOB TABLES_DIR [--out PATH] [--show N] [--param NAME=VALUE ...]
 
-``TABLES_DIR`` holds one ``<table>.parquet`` per input table.  The result is
+``TABLES_DIR`` holds one ``<table>.parquet`` per input table, or is the store of
+a running ingest.  The result is
 written as Parquet to ``--out`` (replacing it), or its first ``--show`` rows
 are printed.  ``--param`` passes keyword parameters to the job, for example
 ``--param start=2024-03-01T00:00:00 --param k=5``; numbers are converted,
@@ -17,15 +18,16 @@ from __future__ import annotations
 import argparse
 import sys
 
-from roadpulse.plans import message_jobs, store_jobs, trajectory_jobs
+from roadpulse.plans import message_jobs, store_admin, store_jobs, trajectory_jobs
 from roadpulse.streaming import jobs as stream_jobs
 
-JOB_MODULES = (message_jobs, store_jobs, trajectory_jobs, stream_jobs)
+JOB_MODULES = (message_jobs, store_jobs, trajectory_jobs, store_admin, stream_jobs)
 JOB_NAMES = (
     "decode_observations decode_observations_strict link_stats link_stats_clamped "
     "link_stats_distinct encode_observations message_roundtrip "
     "ingest_observations ingest_link_stats link_stats_windowed stream_tail stream_report "
-    "report_history replay_ingest "
+    "report_history replay_ingest store_upkeep store_daily_report "
+    "store_append_observations store_append_link_stats store_truncate store_inventory "
     "observations_in_period link_stats_in_period emptiest_link busiest_link fastest_link "
     "slowest_link vehicle_span vehicle_span_positive route_length longest_route shortest_route "
     "longest_route_length shortest_route_length link_stats_period emptiest_link_total "

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.timecols import DEFAULT_END, DEFAULT_START, as_utc, in_period
+from roadpulse.functions.timecols import DEFAULT_END, DEFAULT_START, as_utc, in_period, utc_date
 from roadpulse.operators.filters import is_positive
 
 DEFAULT_LOOKBACK = dt.timedelta(minutes=2)
@@ -40,7 +40,7 @@ def _cover(periods: Sequence[Period]) -> tuple:
     return min(starts), max(ends)
 
 
-def _unpivot(row: DataFrame, labels: list[tuple[str, str, str]]) -> DataFrame:
+def _unpivot(row: DataFrame, labels: list[tuple[str, str, str]], keep: Sequence[str] = ()) -> DataFrame:
     items = F.array(
         *[
             F.struct(F.lit(period).alias("period"), F.lit(question).alias("question"), F.col(col).alias("w"))
@@ -48,9 +48,10 @@ def _unpivot(row: DataFrame, labels: list[tuple[str, str, str]]) -> DataFrame:
         ]
     )
     return (
-        row.select(F.explode(items).alias("a"))
+        row.select(*keep, F.explode(items).alias("a"))
         .filter(F.col("a.w").isNotNull())
         .select(
+            *keep,
             F.col("a.period").alias("period"),
             F.col("a.question").alias("question"),
             F.col("a.w.subject").cast("string").alias("subject"),
@@ -59,28 +60,39 @@ def _unpivot(row: DataFrame, labels: list[tuple[str, str, str]]) -> DataFrame:
     )
 
 
+def _link_winners(inside: Column) -> dict[str, Column]:
+    """The best (batch, link) row of each link question among the rows inside a period."""
+    link, time, vspeed = F.col("link"), F.col("time"), F.col("vspeed")
+    vcount = F.col("vcount").cast("long")
+    moving = inside & is_positive(vspeed)
+    tail = [link.isNull(), link, time]
+    return {
+        "emptiest_link": _best(inside, [vcount, *tail], link, vcount),
+        "busiest_link": _best(inside, [-vcount, *tail], link, vcount),
+        "fastest_link": _best(moving, [_unsigned_zero(-vspeed), *tail], link, vspeed),
+        "slowest_link": _best(moving, [vspeed, *tail], link, vspeed),
+    }
+
+
+def _route_winners(seen: Column, distance: Column) -> dict[str, Column]:
+    """The vehicles with the longest and shortest spread of positions among those seen in a period."""
+    name = F.col("name")
+    tail = [name.isNull(), name]
+    return {
+        "longest_route": _best(seen, [distance.isNull(), _unsigned_zero(-distance), *tail], name, distance),
+        "shortest_route": _best(seen, [distance.isNull(), distance, *tail], name, distance),
+    }
+
+
 def link_answers(link_stats: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """Winners of the four link questions per period, ranking single (batch, link) rows."""
     lo, hi = _cover(periods)
     rows = link_stats.filter(in_period(F.col("time"), lo, hi))
-    link, time = F.col("link"), F.col("time")
-    vcount = F.col("vcount").cast("long")
-    vspeed = F.col("vspeed")
-    tail = [link.isNull(), link, time]
     aggs, labels = [], []
     for i, (label, start, end) in enumerate(periods):
-        inside = in_period(time, start, end)
-        moving = inside & is_positive(vspeed)
-        specs = {
-            "emptiest_link": (inside, [vcount, *tail], vcount),
-            "busiest_link": (inside, [-vcount, *tail], vcount),
-            "fastest_link": (moving, [_unsigned_zero(-vspeed), *tail], vspeed),
-            "slowest_link": (moving, [vspeed, *tail], vspeed),
-        }
-        for question, (cond, keys, value) in specs.items():
-            col = f"p{i}_{question}"
-            aggs.append(_best(cond, keys, link, value).alias(col))
-            labels.append((label, question, col))
+        for question, winner in _link_winners(in_period(F.col("time"), start, end)).items():
+            aggs.append(winner.alias(f"p{i}_{question}"))
+            labels.append((label, question, f"p{i}_{question}"))
     return _unpivot(rows.agg(*aggs), labels)
 
 
@@ -99,16 +111,11 @@ def route_answers(observations: DataFrame, periods: Sequence[Period]) -> DataFra
             (F.max(F.when(inside & usable, position)) - F.min(F.when(inside, floored))).alias(f"p{i}_dist"),
         ]
     spans = rows.groupBy("name").agg(*per_vehicle)
-    name = F.col("name")
     aggs, labels = [], []
     for i, (label, _, _) in enumerate(periods):
-        seen = F.col(f"p{i}_seen").isNotNull()
-        dist = F.col(f"p{i}_dist")
-        tail = [name.isNull(), name]
-        longest = _best(seen, [dist.isNull(), _unsigned_zero(-dist), *tail], name, dist)
-        shortest = _best(seen, [dist.isNull(), dist, *tail], name, dist)
-        aggs += [longest.alias(f"p{i}_longest"), shortest.alias(f"p{i}_shortest")]
-        labels += [(label, "longest_route", f"p{i}_longest"), (label, "shortest_route", f"p{i}_shortest")]
+        for question, winner in _route_winners(F.col(f"p{i}_seen").isNotNull(), F.col(f"p{i}_dist")).items():
+            aggs.append(winner.alias(f"p{i}_{question}"))
+            labels.append((label, question, f"p{i}_{question}"))
     return _unpivot(spans.agg(*aggs), labels)
 
 
@@ -123,6 +130,27 @@ def period_report(observations: DataFrame, link_stats: DataFrame, start, end) ->
     return report.select("question", "subject", "value")
 
 
+def daily_report(observations: DataFrame, link_stats: DataFrame) -> DataFrame:
+    """The six questions for every UTC date: ``date, question, subject, value``, in one pass over each table.
+
+    Each date has the rows of :func:`period_report` for that day; rows without
+    a time belong to none.
+    """
+    date, every = utc_date(F.col("time")).alias("date"), F.lit(True)
+    labels = [("day", question, question) for question in _link_winners(every)]
+    winners = [winner.alias(question) for question, winner in _link_winners(every).items()]
+    links = _unpivot(link_stats.where("time is not null").groupBy(date).agg(*winners), labels, keep=["date"])
+
+    position = F.col("position")
+    floored = F.when(is_positive(position), position).otherwise(F.lit(0.0))
+    distance = F.max(F.when(~F.isnan(position), position)) - F.min(floored)
+    spans = observations.where("time is not null").groupBy(date, "name").agg(distance.alias("distance"))
+    found = _route_winners(every, F.col("distance"))
+    labels = [("day", question, question) for question in found]
+    routes = spans.groupBy("date").agg(*[winner.alias(question) for question, winner in found.items()])
+    return links.unionByName(_unpivot(routes, labels, keep=["date"])).drop("period")
+
+
 def report_periods(as_of, lookback: dt.timedelta = DEFAULT_LOOKBACK) -> list[Period]:
     """The recent period ``[as_of - lookback, as_of]`` and the overall one up to ``as_of``."""
     end = as_utc(as_of)

@@ -11,12 +11,13 @@ micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions import records
 from roadpulse.schemas import LINK_STATS_COLUMNS, STORED_OBSERVATION_COLUMNS
 from roadpulse.sources.store import LINK_STATS_TABLE, OBSERVATIONS, Store
+from roadpulse.sources.tables import new_work_dir, read_table
 
 MANUAL_BATCH_ID = -1
 
@@ -82,3 +83,35 @@ def seed_store(store: Store, observations: DataFrame, link_stats: DataFrame) ->
     """Load existing table contents into a store as one load per table."""
     store.append(OBSERVATIONS, observations.select(*STORED_OBSERVATION_COLUMNS), label="seed")
     store.append(LINK_STATS_TABLE, link_stats.select(*LINK_STATS_COLUMNS), label="seed")
+
+
+# -- jobs: upkeep of a store over given tables, which are read in place and never written to
+
+
+def _store_over(spark: SparkSession, tables_dir: str) -> Store:
+    return Store(spark, new_work_dir(spark, "store"), base=tables_dir)
+
+
+def store_append_observations(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """The hand-supplied records appended to the observations; rejected ones go to a table of their own."""
+    store = _store_over(spark, tables_dir)
+    inserts = read_table(spark, tables_dir, "store_inserts")
+    return append_inserts(store, inserts, OBSERVATIONS, rejects_path or f"{store.root}-rejected")
+
+
+def store_append_link_stats(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """The hand-supplied records appended to the link statistics; rejected ones go to a table of their own."""
+    store = _store_over(spark, tables_dir)
+    inserts = read_table(spark, tables_dir, "store_inserts")
+    appended = append_inserts(store, inserts, LINK_STATS_TABLE, rejects_path or f"{store.root}-rejected")
+    return appended.select("batch_id", "time", "link", "vcount", "vspeed")
+
+
+def store_truncate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both tables emptied: each one's rows as read back afterwards."""
+    return _store_over(spark, tables_dir).truncate()
+
+
+def store_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every table of the store with its rows, and whether the two required ones are there."""
+    return _store_over(spark, tables_dir).inventory()

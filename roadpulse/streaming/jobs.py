@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from roadpulse.functions.timecols import DEFAULT_ANCHOR
 from roadpulse.operators.link_stats import merge_window_stat_parts, window_stat_parts
 from roadpulse.operators.replay import DEFAULT_TICK_SECONDS, DEFAULT_TICKS_PER_RELEASE, replay_messages, replay_rule
+from roadpulse.plans.reports import daily_report
+from roadpulse.plans.store_admin import append_inserts
 from roadpulse.schemas import BATCH_LINK_STATS_COLUMNS, STORED_OBSERVATION_COLUMNS
 from roadpulse.sources.messages import MessageBus, landed_stream
-from roadpulse.sources.store import Store
+from roadpulse.sources.store import DEFAULT_FILE_SIZE, REQUIRED_TABLES, Store
 from roadpulse.sources.tables import new_work_dir, read_table, table_path
-from roadpulse.streaming.ingest import checkpoint_token, decode_micro_batch, start_ingest
+from roadpulse.streaming.ingest import checkpoint_token, decode_micro_batch, ingest_micro_batch, start_ingest
 from roadpulse.streaming.history_keeper import HistoryKeeper
 from roadpulse.streaming.live_report import LiveReport
 from roadpulse.streaming.tail import start_tail
@@ -174,3 +176,71 @@ def replay_into(
         )
         query.awaitTermination()
     return store
+
+
+def messages_in_arrival_order(spark: SparkSession, tables_dir: str, pieces: int) -> list[DataFrame]:
+    """The landed envelopes cut into consecutive spans of broker time with about equally many messages."""
+    messages = read_table(spark, tables_dir, "envelopes")
+    second = F.unix_seconds("timestamp")
+    cuts = messages.select(second.alias("s")).approxQuantile("s", [k / pieces for k in range(1, pieces)], 0.01)
+    bounds = [None, *sorted({int(cut) for cut in cuts}), None]
+    spans = []
+    for low, high in zip(bounds, bounds[1:], strict=False):
+        after = F.lit(True) if low is None else second >= low
+        spans.append(messages.where(after if high is None else after & (second < high)))
+    return spans
+
+
+def store_upkeep(
+    spark: SparkSession, tables_dir: str, file_size: int = DEFAULT_FILE_SIZE, micro_batches: int = 3
+) -> DataFrame:
+    """Ingest the messages into an empty store whose small files are merged while they arrive.
+
+    The messages arrive in ``micro_batches`` steps, and files are merged after
+    each.  The first micro-batch is ingested once more after it was merged, as
+    after a crash before its checkpoint was written.  Returns the ``rows``,
+    ``batches`` and ``files`` of each table.
+    """
+    work = new_work_dir(spark, "upkeep")
+    store, checkpoint = Store(spark, f"{work}/store"), f"{work}/checkpoint"
+    for number, piece in enumerate(messages_in_arrival_order(spark, tables_dir, micro_batches)):
+        piece.write.mode("append").parquet(f"{work}/topic")
+        stream = landed_stream(spark, f"{work}/topic")
+        start_ingest(stream, store, checkpoint, trigger=RUN_ONCE).awaitTermination()
+        merge_checked(store, file_size)
+        if number == 0:
+            ingest_micro_batch(store, piece, 0, checkpoint_token(checkpoint))
+    merge_checked(store, file_size)
+    return store.upkeep_report()
+
+
+def merge_checked(store: Store, file_size: int = DEFAULT_FILE_SIZE) -> None:
+    """Merge the store's small files, and fail if that changed the rows of a table."""
+
+    def contents() -> list:
+        return [
+            table.select(F.xxhash64(*table.columns).cast("decimal(38)").alias("h")).agg(F.count("*"), F.sum("h")).first()
+            for table in (store.observations(), store.link_stats())
+        ]
+
+    before = contents()
+    store.compact(file_size)
+    if contents() != before:
+        raise RuntimeError(f"merging files changed the rows of {store.root}")
+
+
+def store_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six traffic questions for every day of a store filled from the message stream.
+
+    The store is emptied, the stream ingested by the same function as the
+    ``python -m roadpulse.streaming`` command, and the hand-supplied records
+    are appended.  Returns ``date, question, subject, value``.
+    """
+    work = new_work_dir(spark, "daily-report")
+    store = Store(spark, f"{work}/store")
+    store.truncate()
+    start_ingest(_envelope_stream(spark, tables_dir), store, f"{work}/checkpoint", trigger=RUN_ONCE).awaitTermination()
+    inserts = read_table(spark, tables_dir, "store_inserts")
+    for table in REQUIRED_TABLES:
+        append_inserts(store, inserts, table, rejects_path=f"{work}/rejected-{table}")
+    return daily_report(store.observations(), store.link_stats())

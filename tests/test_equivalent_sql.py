@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from roadpulse.plans import message_jobs, store_jobs, trajectory_jobs
+from roadpulse.plans import message_jobs, store_admin, store_jobs, trajectory_jobs
 from roadpulse.plans.message_sql import MESSAGE_SQL
 from roadpulse.plans.store_sql import STORE_SQL
 from roadpulse.plans.trajectory_sql import TRAJECTORY_SQL
@@ -18,7 +18,7 @@ for module, names in (
     (trajectory_jobs, TRAJECTORY_SQL),
 ):
     for name in names:
-        JOBS[name] = getattr(module, name, None) or getattr(stream_jobs, name)
+        JOBS[name] = next(getattr(m, name) for m in (module, store_admin, stream_jobs) if hasattr(m, name))
 
 SQL = {**MESSAGE_SQL, **STORE_SQL, **TRAJECTORY_SQL}
 
