@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.payload import encode_rows
 from roadpulse.operators.decoding import DEFAULT_BATCH_SECONDS, batch_of, decode_envelopes, is_malformed
+from roadpulse.operators.feed_audit import DEFAULT_LATENESS_SECONDS, audit_feed
 from roadpulse.operators.link_stats import batch_link_stats
 from roadpulse.schemas import BATCH_LINK_STATS_COLUMNS, OBSERVATION_FIELDS
 from roadpulse.sources.messages import MessageBus
@@ -108,3 +109,8 @@ def message_roundtrip(spark: SparkSession, tables_dir: str, bus: MessageBus | No
     envelopes = read_table(spark, tables_dir, "envelopes")
     bus.publish(envelopes.select("key", "value"))
     return bus.read().select("key", "value")
+
+
+def feed_audit(spark: SparkSession, tables_dir: str, lateness_seconds: float = DEFAULT_LATENESS_SECONDS) -> DataFrame:
+    """Per topic partition and day: messages lost, landed twice, resent, malformed and late."""
+    return audit_feed(read_table(spark, tables_dir, "envelopes"), lateness_seconds)

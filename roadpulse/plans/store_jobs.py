@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.timecols import DEFAULT_END, DEFAULT_START
-from roadpulse.operators import rankings
-from roadpulse.operators.filters import rows_in_period
+from roadpulse.operators import paths, rankings
+from roadpulse.operators.filters import is_positive, rows_in_period
 from roadpulse.operators.link_stats import link_vehicle_counts, period_link_stats, windowed_link_stats
 from roadpulse.operators.movements import median_durations, turn_counts, visit_durations
 from roadpulse.operators.spans import link_travel_times, route_lengths, vehicle_spans
@@ -311,3 +311,30 @@ def link_delay_ranking(spark: SparkSession, tables_dir: str, start=DEFAULT_START
         "free_flow_seconds",
         "delay_ratio",
     )
+
+
+def fastest_paths(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """The fastest way between every two nodes at the speeds of a period, beside the time at free flow.
+
+    A link takes its length over its mean speed, or over its free-flow speed
+    where it has no speed above 0.  Links without length or free-flow speed are closed.
+    """
+    times = paths.fastest_paths(driving_times(spark, tables_dir, start, end))
+    ends = ["origin", "destination"]
+    observed = times.where("measure = 'observed'").select(*ends, "seconds", "path")
+    free = times.where("measure = 'free flow'").select(*ends, F.col("seconds").alias("free_flow_seconds"))
+    return observed.join(free, ends).select(*ends, "seconds", "free_flow_seconds", "path")
+
+
+def driving_times(spark: SparkSession, tables_dir: str, start, end) -> DataFrame:
+    """Each open link twice, with its seconds at observed speed and at free flow (``measure``)."""
+    speeds = link_stats_period(spark, tables_dir, start, end).select("link", "vspeed")
+    links = read_table(spark, tables_dir, "links").where(is_positive(F.col("length")) & is_positive(F.col("free_flow_speed")))
+    speed = F.when(is_positive(F.col("vspeed")), F.col("vspeed")).otherwise(F.col("free_flow_speed"))
+    measures = F.array(
+        F.struct(F.lit("observed").alias("measure"), (F.col("length") / speed).alias("seconds")),
+        F.struct(F.lit("free flow").alias("measure"), (F.col("length") / F.col("free_flow_speed")).alias("seconds")),
+    )
+    return links.join(speeds, "link", "left").select(
+        F.col("from_node").alias("origin"), F.col("to_node").alias("destination"), "link", F.inline(measures)
+    )

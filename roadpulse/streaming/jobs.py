@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.timecols import DEFAULT_ANCHOR
+from roadpulse.operators.congestion import DEFAULT_SHARE
 from roadpulse.operators.link_stats import merge_window_stat_parts, window_stat_parts
 from roadpulse.operators.replay import DEFAULT_TICK_SECONDS, DEFAULT_TICKS_PER_RELEASE, replay_messages, replay_rule
 from roadpulse.plans.reports import daily_report
@@ -21,6 +22,7 @@ from roadpulse.schemas import BATCH_LINK_STATS_COLUMNS, STORED_OBSERVATION_COLUM
 from roadpulse.sources.messages import MessageBus, landed_stream
 from roadpulse.sources.store import DEFAULT_FILE_SIZE, REQUIRED_TABLES, Store
 from roadpulse.sources.tables import new_work_dir, read_table, table_path
+from roadpulse.streaming.congestion_watch import CongestionWatch
 from roadpulse.streaming.ingest import checkpoint_token, decode_micro_batch, ingest_micro_batch, start_ingest
 from roadpulse.streaming.history_keeper import HistoryKeeper
 from roadpulse.streaming.live_report import LiveReport
@@ -244,3 +246,11 @@ def store_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     for table in REQUIRED_TABLES:
         append_inserts(store, inserts, table, rejects_path=f"{work}/rejected-{table}")
     return daily_report(store.observations(), store.link_stats())
+
+
+def congestion_episodes(spark: SparkSession, tables_dir: str, share: float = DEFAULT_SHARE) -> DataFrame:
+    """When each link was congested, as the table stands that a watch keeps while the messages stream in."""
+    work = new_work_dir(spark, "congestion")
+    watch = CongestionWatch(spark, f"{work}/episodes", read_table(spark, tables_dir, "links"), share)
+    watch.start(_envelope_stream(spark, tables_dir), f"{work}/checkpoint", RUN_ONCE).awaitTermination()
+    return watch.episodes()
