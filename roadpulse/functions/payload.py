@@ -20,6 +20,8 @@ from roadpulse.schemas import NUMBER_FIELDS, OBSERVATION_FIELDS, PAYLOAD_JSON
 
 # Key of the object that marks the end of a parsed payload; no payload has it.
 END_MARK = "~end~"
+# The parts of a JSON text: strings, structural characters, and all between them.
+_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[{}\[\]:,]|[^"{}\[\]:,]+'
 
 
 def nan_to_null(x: Column) -> Column:
@@ -42,28 +44,45 @@ def parse_payload(value: Column) -> Column:
     return F.from_json(marked, T.ArrayType(element), {"allowSingleQuotes": "false"})
 
 
-def number_as_written(text: Column, name: str) -> Column:
-    """The number under a key outside nested objects, as the JSON text has it; empty if there is none."""
-    top_level = F.regexp_replace(F.substring(text, F.instr(text, "{") + 1, F.length(text)), r"\{[^{}]*\}", "")
-    return F.regexp_extract(top_level, '"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+def value_as_written(text: Column, key: str) -> Column:
+    """The text of the value under a top-level key of a JSON object, as it stands there; null if there is none.
+
+    The object is read token by token, keeping count of how deep it nests, so
+    neither nested objects nor the contents of strings are mistaken for the
+    key.  Of several equal keys the last one counts.
+    """
+    start = F.struct(
+        F.lit(0).alias("depth"), F.lit("").alias("last"), F.lit(False).alias("inside"), F.lit(None).cast("string").alias("value")
+    )
+
+    def read(so_far: Column, token: Column) -> Column:
+        opens, closes = token.isin("{", "["), token.isin("}", "]")
+        top = so_far["depth"] == 1
+        begins, ends = top & (token == ":"), top & (closes | (token == ","))
+        found = begins & (so_far["last"] == F.lit(f'"{key}"'))
+        return F.struct(
+            (so_far["depth"] + opens.cast("int") - closes.cast("int")).alias("depth"),
+            F.when(top & token.startswith('"'), token).otherwise(so_far["last"]).alias("last"),
+            F.when(begins, found).otherwise(so_far["inside"] & ~ends).alias("inside"),
+            F.when(found, F.lit(""))
+            .when(so_far["inside"] & ~ends, F.concat(so_far["value"], token))
+            .otherwise(so_far["value"])
+            .alias("value"),
+        )
+
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0))
+    return F.aggregate(tokens, start, read, lambda end: F.btrim(end["value"], F.lit(" \t\r\n")))
 
 
 def as_written(raw: Column, name: str, text: Column) -> Column:
     """A text field's value, with numbers, objects and arrays as the payload has them.
 
-    The JSON reader renders such values anew (12.50 as 12.5).  Numbers are
-    looked up outside nested objects; an object or array that itself holds
-    another one keeps the reader's rendering.
+    The JSON reader renders such values anew (12.50 as 12.5).  The payload is
+    read again only where some key of that name has a value other than text.
     """
-    key = '"' + name + r'"\s*:\s*'
-    number = raw.rlike(r'^(-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?|"-?Infinity")\z') & raw.rlike("[.EI]")
-    written_number = number_as_written(text, name)
-    written_nested = F.regexp_extract(text, key + r"(\{[^{}]*\}|\[[^\[\]]*\])", 1)
-    return (
-        F.when(number & (written_number != ""), written_number)
-        .when(raw.rlike(r"^[{\[]") & (written_nested != ""), written_nested)
-        .otherwise(raw)
-    )
+    other_than_text = text.rlike('"' + name + r'"\s*:\s*[-0-9{\[IN]')
+    written = F.when(raw.isNotNull() & other_than_text, value_as_written(text, name))
+    return F.when(written.isNotNull() & ~written.startswith('"'), written).otherwise(raw)
 
 
 def payload_fields(parsed: Column, text: Column | None = None) -> list[Column]:
@@ -91,8 +110,9 @@ def payload_fields(parsed: Column, text: Column | None = None) -> list[Column]:
         if name in NUMBER_FIELDS:
             raw = nan_to_null(raw)
             if text is not None:
-                quoted = text.rlike('"' + name + r'"\s*:\s*"')
-                raw = F.when((F.abs(raw) == F.lit(float("inf"))) & quoted, F.lit(None)).otherwise(raw)
+                infinite = F.abs(raw) == F.lit(float("inf"))
+                quoted = F.when(infinite, value_as_written(text, name)).startswith('"')
+                raw = F.when(F.coalesce(quoted, F.lit(False)), F.lit(None)).otherwise(raw)
         fields.append(raw.alias(name))
     return fields
 

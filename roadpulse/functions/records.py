@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadpulse.functions.payload import END_MARK, number_as_written
+from roadpulse.functions.payload import END_MARK, value_as_written
 from roadpulse.functions.timecols import parse_time_text
 
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
@@ -41,9 +41,8 @@ def is_json_number(record: Column, key: str) -> Column:
 def text_field(record: Column, key: str, doc: Column) -> Column:
     """A JSON string as it is, a JSON number as its text in ``doc``, anything else null."""
     value = F.variant_get(record, f"$.{key}", "string")
-    written = number_as_written(doc, key)
     return F.when(_json_type(record, key) == "STRING", value).when(
-        is_json_number(record, key), F.when(written != "", written).otherwise(value)
+        is_json_number(record, key), F.coalesce(value_as_written(doc, key), value)
     )
 
 

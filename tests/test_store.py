@@ -67,11 +67,12 @@ def test_only_whole_objects_are_accepted_and_numbers_keep_their_text(spark):
         '{"name": "x"} trailing',
         '{"name": "q"}{"z": 1}',
         '{"name": "q"},{"z": 1}',
+        '{"meta":{"name":3,"b":{"x":1}},"name":12,"link":-0.50}',
     ]
     inserts = spark.createDataFrame([(i, "observations", doc) for i, doc in enumerate(docs)], STORE_INSERT)
     accepted, rejected = cast_inserts(inserts, "observations")
     rows = sorted((r["name"], r["origin"], r["link"]) for r in accepted.collect())
-    assert rows == [("12.50", "1.0", "1e3"), ("x", None, None)]
+    assert rows == [("12", None, "-0.50"), ("12.50", "1.0", "1e3"), ("x", None, None)]
     assert sorted(r["insert_id"] for r in rejected.collect()) == [2, 3, 4]
 
 
