@@ -24,6 +24,7 @@ windows: their size is the number of batches, not the number of rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -309,8 +310,12 @@ def report_history(
         .join(route_recent, "batch_id", "left")
         .withColumn("period", F.lit("recent"))
     )
-    questions = [*LINK_QUESTIONS, "longest_route", "shortest_route"]
     both = overall.unionByName(recent)
+    return _answers(both, ["batch_id", "as_of", "period"], [*LINK_QUESTIONS, "longest_route", "shortest_route"])
+
+
+def _answers(rows: DataFrame, keep: list[str], questions: Sequence[str]) -> DataFrame:
+    """One row for each question that has a winner: the ``keep`` columns, ``question``, ``subject`` and ``value``."""
     items = F.array(
         *[
             F.struct(
@@ -322,17 +327,19 @@ def report_history(
             for q in questions
         ]
     )
-    return (
-        both.select("batch_id", "as_of", "period", F.explode(items).alias("a"))
-        .filter(F.col("a.answered"))
-        .select(
-            F.col("batch_id").cast("long").alias("batch_id"),
-            "as_of",
-            "period",
-            F.col("a.question").alias("question"),
-            F.col("a.subject").alias("subject"),
-            F.col("a.value").alias("value"),
-        )
+    answers = rows.select(*keep, F.explode(items).alias("a")).where("a.answered")
+    return answers.select(*keep, "a.question", "a.subject", "a.value")
+
+
+def overall_answers(past: HistoryPrior) -> DataFrame:
+    """The six questions over all summarized batches: ``question, subject, value``."""
+    name, distance = F.col("name"), F.col("max_position") - F.col("min_floored")
+    routes = past.vehicles.agg(
+        F.min(_longest_key(distance, name)).alias("longest_route"),
+        F.min(_shortest_key(distance, name)).alias("shortest_route"),
+    )
+    return _answers(past.link_bests, [], LINK_QUESTIONS).unionByName(
+        _answers(routes, [], ["longest_route", "shortest_route"])
     )
 
 

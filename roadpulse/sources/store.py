@@ -177,14 +177,6 @@ class Store:
         df = df.select(*LINK_STATS_COLUMNS)
         return df.unionByName(base.select(*LINK_STATS_COLUMNS)) if base else df
 
-    def link_stats_of_loads(self, load_ids: list[str]) -> DataFrame:
-        """Link statistics rows of the given loads only (partition-pruned)."""
-        return (
-            self._physical(LINK_STATS_TABLE)
-            .filter(F.col("load_id").isin(*load_ids))
-            .select(*LINK_STATS_COLUMNS)
-        )
-
     def parts(self) -> DataFrame:
         return self._physical(PARTS)
 

@@ -1,17 +1,11 @@
 """Report history kept by the ingest stream, one micro-batch at a time.
 
 After each micro-batch the history gets the report as it stood after every
-batch the micro-batch touched.  A summary of all batches before the latest
-stored one (per-vehicle spans, the winner of each link question, the latest
-event time) is kept as state, so a micro-batch that only adds rows to the
-latest batch or to newer ones reads just those batches plus the last
-``lookback`` of the store.  A micro-batch that brings rows of an older batch
-(a late arrival) recomputes the history from the whole store instead.
-
-The state is kept in two slots: micro-batch ``n`` starts from the newest
-slot written before ``n`` and overwrites the other one, and the history table
-is partitioned by slices of batch ids with each touched slice replaced, so a
-retried micro-batch ends in the same tables.
+batch, from the first hour of batches that the micro-batch touched on.  The
+batches before that hour enter as one summary (see
+:mod:`roadpulse.streaming.summaries`), so a micro-batch reads the batches of the
+last hour and the last ``lookback`` of the store, and a late one reads from its
+own hour on.  The history is partitioned by those hours, and each is replaced.
 """
 
 from __future__ import annotations
@@ -21,13 +15,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions.timecols import epoch_micros, from_epoch_micros, latest_instant
-from roadpulse.plans.history import HistoryPrior, report_history, summarize_prior
+from roadpulse.functions.timecols import latest_instant
+from roadpulse.plans.history import report_history
 from roadpulse.plans.reports import DEFAULT_LOOKBACK
 from roadpulse.sources import files
-from roadpulse.sources.store import BATCHES_PER_SLICE, Store
+from roadpulse.sources.store import Store
+from roadpulse.streaming.summaries import BATCHES_PER_SUMMARY, Summaries, recent_rows, slice_of
 
-_META = "epoch long, first_batch long, last_batch long, as_of_us long"
 _HISTORY = (
     "batch_id long, as_of timestamp, period string, question string, "
     "subject string, value double, slice long"
@@ -42,105 +36,37 @@ class HistoryKeeper:
         self.spark = spark
         self.root = root.rstrip("/")
         self.lookback = lookback
-        self._written = None  # (meta row, slot) of the state this object last wrote
+        self.summaries = Summaries(spark, f"{self.root}/summaries")
 
     @property
     def history_path(self) -> str:
         return f"{self.root}/history"
 
-    def _slot(self, i: int) -> str:
-        return f"{self.root}/state/slot={i}"
-
-    def _meta(self, i: int):
-        path = f"{self._slot(i)}/meta"
-        if not files.exists(self.spark, path):
-            return None
-        rows = self.spark.read.schema(_META).parquet(path).collect()
-        return rows[0] if rows else None
-
-    def _state_before(self, epoch: int):
-        """The newest state written before ``epoch`` (meta row and slot), if any."""
-        if self._written is not None and self._written[0]["epoch"] < epoch:
-            return self._written
-        found = [(m, i) for i in (0, 1) if (m := self._meta(i)) is not None and m["epoch"] < epoch]
-        if not found:
-            return None, None
-        meta, slot = max(found, key=lambda item: item[0]["epoch"])
-        return meta, slot
-
-    def _prior(self, meta, slot: int) -> HistoryPrior:
-        return HistoryPrior(
-            first_batch=int(meta["first_batch"]),
-            as_of=from_epoch_micros(meta["as_of_us"]),
-            vehicles=self.spark.read.parquet(f"{self._slot(slot)}/vehicles"),
-            link_bests=self.spark.read.parquet(f"{self._slot(slot)}/link_bests"),
-        )
-
-    def _write_state(self, slot: int, prior: HistoryPrior, epoch: int, last_batch: int) -> None:
-        prior.vehicles.write.mode("overwrite").parquet(f"{self._slot(slot)}/vehicles")
-        prior.link_bests.write.mode("overwrite").parquet(f"{self._slot(slot)}/link_bests")
-        as_of_us = None if prior.as_of is None else epoch_micros(prior.as_of)
-        meta = self.spark.createDataFrame([(epoch, prior.first_batch, last_batch, as_of_us)], _META)
-        meta.coalesce(1).write.mode("overwrite").parquet(f"{self._slot(slot)}/meta")
-        written = {"epoch": epoch, "first_batch": prior.first_batch, "last_batch": last_batch, "as_of_us": as_of_us}
-        self._written = (written, slot)
-
-    def _write_history(self, rows: DataFrame, keep_from: int) -> None:
-        """Replace every slice from ``keep_from``'s on, keeping that slice's earlier batches."""
-        first_slice = keep_from // BATCHES_PER_SLICE
-        rows = rows.filter(F.col("batch_id") >= keep_from).withColumn(
-            "slice", F.floor(F.col("batch_id") / F.lit(BATCHES_PER_SLICE))
+    def __call__(self, store: Store, decoded: DataFrame, epoch_id: int) -> None:
+        first_slice = self.summaries.update(store, decoded, epoch_id)[0]
+        past = self.summaries.before(first_slice)
+        later = F.col("batch_id") >= past.first_batch
+        observations, link_stats = store.observations().where(later), store.link_stats().where(later)
+        earliest = past.as_of or latest_instant(observations, smallest=True)
+        if earliest is None:
+            return
+        rows = report_history(
+            observations,
+            link_stats,
+            self.lookback,
+            past,
+            *recent_rows(store, earliest - self.lookback, _FAR_FUTURE),
+            # Batch ids are whole numbers: no more batches than their span, and the summary.
+            max_batches=(self.summaries.last_slice() + 1 - first_slice) * BATCHES_PER_SUMMARY + 1,
         )
-        if files.exists(self.spark, self.history_path) and keep_from % BATCHES_PER_SLICE:
-            kept = (
-                self.spark.read.schema(_HISTORY)
-                .parquet(self.history_path)
-                .filter((F.col("slice") == first_slice) & (F.col("batch_id") < keep_from))
-                .checkpoint(eager=True)
-            )
-            rows = rows.unionByName(kept)
         (
-            rows.write.partitionBy("slice")
+            rows.withColumn("slice", slice_of(F.col("batch_id")))
+            .write.partitionBy("slice")
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.history_path)
         )
 
-    def __call__(self, store: Store, decoded: DataFrame, epoch_id: int) -> None:
-        low, high = decoded.agg(F.min("batch_id"), F.max("batch_id")).first()
-        if low is None:
-            return
-        meta, slot = self._state_before(epoch_id)
-        observations, link_stats = store.observations(), store.link_stats()
-        if meta is not None and low >= meta["first_batch"]:
-            prior = self._prior(meta, slot)
-            first = prior.first_batch
-            new_obs = observations.filter(F.col("batch_id") >= first)
-            new_stats = link_stats.filter(F.col("batch_id") >= first)
-            earliest = prior.as_of or latest_instant(new_obs, smallest=True)
-            lower = (earliest or _FAR_FUTURE) - self.lookback
-            recent_obs = store.observations(lower, _FAR_FUTURE).filter(F.col("time") >= F.lit(lower))
-            recent_stats = link_stats.filter(F.col("time") >= F.lit(lower))
-            # Batch ids are integers: at most high - first + 1 new batches, plus the summary.
-            rows = report_history(
-                new_obs,
-                new_stats,
-                self.lookback,
-                prior,
-                recent_obs,
-                recent_stats,
-                max_batches=int(high) - first + 2,
-            )
-            self._write_history(rows, first)
-            last_batch = max(int(meta["last_batch"]), int(high))
-            following = summarize_prior(new_obs, new_stats, last_batch, base=prior)
-        else:
-            rows = report_history(observations, link_stats, self.lookback)
-            self._write_history(rows, (int(low) // BATCHES_PER_SLICE) * BATCHES_PER_SLICE)
-            last_batch = int(high) if meta is None else max(int(meta["last_batch"]), int(high))
-            following = summarize_prior(observations, link_stats, last_batch)
-        self._write_state(1 - slot if slot is not None else 0, following, epoch_id, last_batch)
-
     def read(self) -> DataFrame:
         if not files.exists(self.spark, self.history_path):
             return self.spark.createDataFrame([], _HISTORY).drop("slice")

@@ -1,90 +1,29 @@
 """The live traffic report, kept current by the ingest stream without rescanning the store.
 
-After each micro-batch the report table is replaced by the recent and
-overall report as of the latest event time stored so far.  The overall
-answers come from small state tables that each micro-batch updates:
-
-* **vehicle spans** – per vehicle, the largest usable position, the smallest
-  floored position and the latest time over everything stored.  All merge by
-  max/min, so a micro-batch only adds its own partials.  The report's time is
-  the latest of these, so it does not depend on an earlier report.  The table is kept in two
-  slots: micro-batch ``n`` reads the newest slot written before ``n`` and
-  overwrites the other, so a retried micro-batch starts from the same state.
-* **link winners** – per slice of batches, the best row of each link
-  question.  The ingest rewrites whole slices of ``link_stats``; the winners
-  of exactly those slices are recomputed and replace their partition.
-
-The recent answers read only the last ``lookback`` of both tables, pruned by
-event date and Parquet statistics.  The state lives in tables under the
-shared folder, so a restarted stream resumes from it.
+After each micro-batch the report table is replaced by the recent and overall
+report as of the latest event time stored so far.  The overall answers come
+from the hourly summaries (see :mod:`roadpulse.streaming.summaries`); the recent
+ones read only the last ``lookback`` of both tables, pruned by event date and
+Parquet statistics.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from roadpulse.functions.timecols import DEFAULT_START, as_utc, in_period, latest_instant, timestamp_lit
-from roadpulse.operators.filters import is_positive
+from roadpulse.functions.timecols import timestamp_lit
 from roadpulse.plans import reports
+from roadpulse.plans.history import overall_answers
 from roadpulse.sources import files
-from roadpulse.sources.store import BATCHES_PER_SLICE, Store
+from roadpulse.sources.store import Store
+from roadpulse.streaming.summaries import Summaries, recent_rows
 
-_SPANS = T.StructType(
-    [
-        T.StructField("name", T.StringType()),
-        T.StructField("max_position", T.DoubleType()),
-        T.StructField("min_floored", T.DoubleType()),
-        T.StructField("latest", T.TimestampType()),
-        T.StructField("epoch", T.LongType()),
-    ]
-)
-_LINK_QUESTIONS = ("emptiest_link", "busiest_link", "fastest_link", "slowest_link")
-_WINNER = T.StructType(
-    [
-        T.StructField("k0", T.DoubleType()),
-        T.StructField("k1", T.BooleanType()),
-        T.StructField("k2", T.StringType()),
-        T.StructField("k3", T.TimestampType()),
-        T.StructField("subject", T.StringType()),
-        T.StructField("value", T.DoubleType()),
-    ]
-)
-_BESTS = T.StructType(
-    [T.StructField(q, _WINNER) for q in _LINK_QUESTIONS] + [T.StructField("slice", T.LongType())]
-)
 _REPORT = "period string, question string, subject string, value double, as_of timestamp"
 
 
-def _winner(cond: Column, k0: Column, link: Column, time: Column, value: Column) -> Column:
-    key = F.struct(
-        k0.cast("double").alias("k0"),
-        link.isNull().alias("k1"),
-        link.alias("k2"),
-        time.alias("k3"),
-        link.alias("subject"),
-        value.cast("double").alias("value"),
-    )
-    return F.min(F.when(cond, key))
-
-
-def link_bests(link_stats: DataFrame) -> list[Column]:
-    """The best row of each link question among ``link_stats`` rows (as aggregates)."""
-    link, time = F.col("link"), F.col("time")
-    vcount, vspeed = F.col("vcount").cast("double"), F.col("vspeed")
-    moving = is_positive(vspeed)
-    every = F.lit(True)
-    return [
-        _winner(every, vcount, link, time, vcount).alias("emptiest_link"),
-        _winner(every, -vcount, link, time, vcount).alias("busiest_link"),
-        _winner(moving, -vspeed + F.lit(0.0), link, time, vspeed).alias("fastest_link"),
-        _winner(moving, vspeed, link, time, vspeed).alias("slowest_link"),
-    ]
-
-
 class LiveReport:
     """After-batch hook of the ingest: keeps ``<root>/report`` current."""
 
@@ -92,159 +31,29 @@ class LiveReport:
         self.spark = spark
         self.root = root.rstrip("/")
         self.lookback = lookback
-        self.as_of = None
-        self._written = None  # (epoch, slot) of the span state this object last wrote
-
-    # -- state tables ----------------------------------------------------------
-
-    def _slot(self, i: int) -> str:
-        return f"{self.root}/vehicle_spans/slot={i}"
-
-    def _slot_epoch(self, i: int):
-        if not files.exists(self.spark, self._slot(i)):
-            return None
-        row = self.spark.read.schema(_SPANS).parquet(self._slot(i)).select("epoch").limit(1).collect()
-        return int(row[0]["epoch"]) if row else None
-
-    def _spans_before(self, epoch: int) -> tuple[DataFrame, int]:
-        """The newest span state written before ``epoch``, and the slot to write next."""
-        if self._written is not None and self._written[0] < epoch:
-            slot = self._written[1]
-            return self.spark.read.schema(_SPANS).parquet(self._slot(slot)), 1 - slot
-        written = [(self._slot_epoch(i), i) for i in (0, 1)]
-        older = [(e, i) for e, i in written if e is not None and e < epoch]
-        if not older:
-            return self.spark.createDataFrame([], _SPANS), 0
-        _, slot = max(older)
-        return self.spark.read.schema(_SPANS).parquet(self._slot(slot)), 1 - slot
-
-    def spans(self) -> DataFrame:
-        if self._written is not None:
-            return self.spark.read.schema(_SPANS).parquet(self._slot(self._written[1]))
-        written = [(self._slot_epoch(i), i) for i in (0, 1)]
-        written = [(e, i) for e, i in written if e is not None]
-        if not written:
-            return self.spark.createDataFrame([], _SPANS)
-        return self.spark.read.schema(_SPANS).parquet(self._slot(max(written)[1]))
-
-    def _update_spans(self, decoded: DataFrame, epoch: int) -> None:
-        rows = decoded.filter(F.col("time") >= timestamp_lit(DEFAULT_START))
-        position = F.col("position")
-        partial = rows.groupBy("name").agg(
-            F.max(F.when(~F.isnan(position), position)).alias("max_position"),
-            F.min(F.when(is_positive(position), position).otherwise(F.lit(0.0))).alias("min_floored"),
-            F.max("time").alias("latest"),
-        )
-        base, target = self._spans_before(epoch)
-        merged = (
-            base.select("name", "max_position", "min_floored", "latest")
-            .unionByName(partial)
-            .groupBy("name")
-            .agg(
-                F.max("max_position").alias("max_position"),
-                F.min("min_floored").alias("min_floored"),
-                F.max("latest").alias("latest"),
-            )
-            .withColumn("epoch", F.lit(epoch).cast("long"))
-        )
-        merged.write.mode("overwrite").parquet(self._slot(target))
-        self._written = (epoch, target)
-
-    def _bests_path(self) -> str:
-        return f"{self.root}/link_bests"
-
-    def _update_link_bests(self, store: Store, decoded: DataFrame) -> None:
-        touched = [
-            int(r[0])
-            for r in decoded.select(F.floor(F.col("batch_id") / F.lit(BATCHES_PER_SLICE)))
-            .distinct()
-            .collect()
-            if r[0] is not None
-        ]
-        if not touched:
-            return
-        loads = [f"stream-slice={s}" for s in touched]
-        stats = store.link_stats_of_loads(loads).filter(F.col("time") >= timestamp_lit(DEFAULT_START))
-        sliced = stats.withColumn("slice", F.floor(F.col("batch_id") / F.lit(BATCHES_PER_SLICE)))
-        bests = sliced.groupBy("slice").agg(*link_bests(sliced))
-        (
-            bests.select(*[F.col(f.name).cast(f.dataType) for f in _BESTS.fields])
-            .write.partitionBy("slice")
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self._bests_path())
-        )
-
-    def link_bests_table(self) -> DataFrame:
-        if not files.exists(self.spark, self._bests_path()):
-            return self.spark.createDataFrame([], _BESTS)
-        return self.spark.read.schema(_BESTS).parquet(self._bests_path())
-
-    # -- the report ------------------------------------------------------------
+        self.summaries = Summaries(spark, f"{self.root}/summaries")
 
     @property
     def report_path(self) -> str:
         return f"{self.root}/report"
 
-    def overall(self) -> DataFrame:
-        """Overall answers from the state tables: ``question, subject, value``."""
-        bests = self.link_bests_table().agg(*[F.min(q).alias(q) for q in _LINK_QUESTIONS])
-        spans = self.spans().select(
-            "name", (F.col("max_position") - F.col("min_floored")).alias("distance")
-        )
-        name, dist = F.col("name"), F.col("distance")
-        routes = spans.agg(
-            F.min(
-                F.struct(dist.isNull(), -dist + F.lit(0.0), name.isNull(), name, name.alias("subject"), dist.alias("value"))
-            ).alias("longest_route"),
-            F.min(
-                F.struct(dist.isNull(), dist + F.lit(0.0), name.isNull(), name, name.alias("subject"), dist.alias("value"))
-            ).alias("shortest_route"),
-        )
-
-        def unpivot(row: DataFrame, questions) -> DataFrame:
-            items = F.array(
-                *[
-                    F.struct(
-                        F.lit(q).alias("question"),
-                        F.col(q).isNotNull().alias("answered"),
-                        F.col(q).getField("subject").cast("string").alias("subject"),
-                        F.col(q).getField("value").cast("double").alias("value"),
-                    )
-                    for q in questions
-                ]
-            )
-            return (
-                row.select(F.explode(items).alias("a"))
-                .filter("a.answered")
-                .select("a.question", "a.subject", "a.value")
-            )
-
-        return unpivot(bests, _LINK_QUESTIONS).unionByName(unpivot(routes, ("longest_route", "shortest_route")))
-
-    def recent(self, store: Store) -> DataFrame:
+    def recent(self, store: Store, as_of: dt.datetime) -> DataFrame:
         """Recent answers, reading only the last ``lookback`` of both tables."""
-        end = as_utc(self.as_of)
-        start = end - self.lookback
-        obs = store.observations(start, end)
-        stats = store.link_stats().filter(in_period(F.col("time"), start, end))
-        return reports.period_report(obs, stats, start, end)
+        start = as_of - self.lookback
+        return reports.period_report(*recent_rows(store, start, as_of), start, as_of)
 
     def __call__(self, store: Store, decoded: DataFrame, epoch_id: int) -> None:
-        self._update_spans(decoded, epoch_id)
-        self._update_link_bests(store, decoded)
-        self.as_of = latest_instant(self.spans(), "latest")
-        if self.as_of is None:
+        self.summaries.update(store, decoded, epoch_id)
+        past = self.summaries.everything()
+        if past.as_of is None:
             return
         report = (
-            self.recent(store)
+            self.recent(store, past.as_of)
             .withColumn("period", F.lit("recent"))
-            .unionByName(self.overall().withColumn("period", F.lit("overall")))
-            .withColumn("as_of", timestamp_lit(self.as_of))
-        )
-        report.select("period", "question", "subject", "value", "as_of").write.mode("overwrite").parquet(
-            self.report_path
+            .unionByName(overall_answers(past).withColumn("period", F.lit("overall")))
+            .withColumn("as_of", timestamp_lit(past.as_of))
         )
+        report.select("period", "question", "subject", "value", "as_of").write.mode("overwrite").parquet(self.report_path)
 
     def read(self) -> DataFrame:
         if not files.exists(self.spark, self.report_path):

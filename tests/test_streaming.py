@@ -15,7 +15,7 @@ from roadpulse.schemas import BATCH_LINK_STATS_COLUMNS, ENVELOPE, STORED_OBSERVA
 from roadpulse.sources.messages import landed_stream
 from roadpulse.sources.store import Store
 from roadpulse.sources.tables import read_table
-from roadpulse.streaming.ingest import ingest_micro_batch, start_ingest
+from roadpulse.streaming.ingest import checkpoint_token, ingest_micro_batch, start_ingest
 from roadpulse.streaming.jobs import replay_into
 from tests.helpers import diff, same_rows, spark_rows
 
@@ -28,15 +28,16 @@ def land_in_files(spark, tables_dir, folder, pieces=3):
     The files are cut by offset, not by time, so micro-batch boundaries cut
     through logical batches.
     """
-    env = read_table(spark, tables_dir, "envelopes")
-    bounds = env.agg(F.min("offset"), F.max("offset")).first()
-    lo, hi = bounds[0], bounds[1] + 1
-    step = (hi - lo) // pieces + 1
-    for i in range(pieces):
-        part = env.filter((F.col("offset") >= lo + i * step) & (F.col("offset") < lo + (i + 1) * step))
+    for part in offset_pieces(read_table(spark, tables_dir, "envelopes"), pieces):
         part.coalesce(1).write.mode("append").parquet(folder)
 
 
+def offset_pieces(messages, pieces):
+    low, high = messages.agg(F.min("offset"), F.max("offset") + 1).first()
+    step = (high - low) // pieces + 1
+    return [messages.filter(F.col("offset").between(low + i * step, low + (i + 1) * step - 1)) for i in range(pieces)]
+
+
 def expected(spark, tables_dir):
     stats = message_jobs.link_stats(spark, tables_dir)
     env = read_table(spark, tables_dir, "envelopes").withColumn("batch_id", batch_of(F.col("timestamp")))
@@ -149,7 +150,9 @@ def test_live_report_equals_the_batch_report(spark, odd_dir, work_dir):
     got = spark_rows(live.read().select("period", "question", "subject", "value"))
     assert same_rows(got, want), diff(got, want)
     # A retried last micro-batch leaves the same report.
-    assert live.spans().select("epoch").distinct().count() == 1
+    last = offset_pieces(read_table(spark, odd_dir, "envelopes"), 3)[-1]
+    ingest_micro_batch(store, last, 2, checkpoint_token(f"{work_dir}/ckpt"), after_batch=live)
+    assert same_rows(spark_rows(live.read()), want)
 
 
 def test_live_report_after_a_report_write_failed_on_late_messages(spark, odd_dir, work_dir, monkeypatch):
@@ -163,7 +166,7 @@ def test_live_report_after_a_report_write_failed_on_late_messages(spark, odd_dir
     ingest_micro_batch(store, env.where(F.col("offset") > cut), 0, "t", after_batch=live)
     late = env.where(F.col("offset") <= cut)
 
-    def failing(self, store):
+    def failing(self, store, as_of):
         # What an overwrite leaves that fails half-way: an empty table.
         self.read().withColumn("as_of", F.current_timestamp()).limit(0).write.mode("overwrite").parquet(
             f"{work_dir}/emptied"
