@@ -208,7 +208,7 @@ class Store:
         Pass partials computed from cached rows: they are evaluated twice, once
         for the write and once for the (few) touched slice numbers.
         """
-        parts = parts.withColumn("slice", F.floor(F.col("batch_id") / F.lit(BATCHES_PER_SLICE)))
+        parts = parts.withColumn("slice", F.floor(F.col("batch_id") / F.lit(BATCHES_PER_SLICE))).hint("rebalance", "slice")
         self._write(PARTS, parts, load_id, replace=True)
         touched = parts.select("slice").distinct().collect()
         return sorted(int(r["slice"]) for r in touched if r["slice"] is not None)

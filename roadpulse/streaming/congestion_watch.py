@@ -37,6 +37,7 @@ class CongestionWatch:
         return self.spark.read.schema(schema).parquet(path)
 
     def _replace(self, name: str, rows: DataFrame, *partitions: str) -> None:
+        rows = rows.hint("rebalance", partitions[0])
         writer = rows.write.partitionBy(*partitions).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self.root}/{name}")
 

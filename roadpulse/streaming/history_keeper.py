@@ -1,11 +1,11 @@
 """Report history kept by the ingest stream, one micro-batch at a time.
 
 After each micro-batch the history gets the report as it stood after every
-batch, from the first hour of batches that the micro-batch touched on.  The
-batches before that hour enter as one summary (see
+batch, from the first slice of batches that the micro-batch touched on.  The
+batches before that slice enter as one summary (see
 :mod:`roadpulse.streaming.summaries`), so a micro-batch reads the batches of the
-last hour and the last ``lookback`` of the store, and a late one reads from its
-own hour on.  The history is partitioned by those hours, and each is replaced.
+last slice and the last ``lookback`` of the store, and a late one reads from its
+own slice on.  The history is partitioned by slices, and each is replaced.
 """
 
 from __future__ import annotations
@@ -61,6 +61,7 @@ class HistoryKeeper:
         )
         (
             rows.withColumn("slice", slice_of(F.col("batch_id")))
+            .hint("rebalance", "slice")
             .write.partitionBy("slice")
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

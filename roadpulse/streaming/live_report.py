@@ -2,7 +2,7 @@
 
 After each micro-batch the report table is replaced by the recent and overall
 report as of the latest event time stored so far.  The overall answers come
-from the hourly summaries (see :mod:`roadpulse.streaming.summaries`); the recent
+from the summaries of past batches (see :mod:`roadpulse.streaming.summaries`); the recent
 ones read only the last ``lookback`` of both tables, pruned by event date and
 Parquet statistics.
 """

@@ -1,7 +1,7 @@
-"""What reports need of past batches, kept as sums per hour of batches.
+"""What reports need of past batches, kept per slice of a few hours of batches.
 
 Each micro-batch adds its vehicles' extremes in a folder of its own, which a
-retry replaces; the summaries of the hours it touched are then computed anew
+retry replaces; the summaries of the slices it touched are then computed anew
 from all such parts.  Nothing depends on an earlier version of a summary, so
 late, repeated and restarted micro-batches end in the same tables.
 """
@@ -19,8 +19,8 @@ from roadpulse.plans.history import LINK_QUESTIONS, HistoryPrior, link_partials
 from roadpulse.sources import files
 from roadpulse.sources.store import Store
 
-# One hour of 120-second batches.
-BATCHES_PER_SUMMARY = 30
+# Four hours of 120-second batches.
+BATCHES_PER_SUMMARY = 120
 
 _VEHICLES = "name string, counts boolean, max_position double, min_floored double, latest timestamp, slice long"
 
@@ -36,6 +36,7 @@ class Summaries:
         self.spark, self.root = spark, root.rstrip("/")
 
     def _replace(self, name: str, rows: DataFrame, *partitions: str) -> None:
+        rows = rows.hint("rebalance", partitions[0])
         writer = rows.write.partitionBy(*partitions).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self.root}/{name}")
 
