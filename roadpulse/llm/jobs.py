@@ -119,7 +119,7 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without later copies of repeated line runs."""
     left = lines.remove_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    return left.select("doc_id", "n_removed", "n_runs", F.sha2("text", 256).alias("kept_sha256"))
+    return left.select("document.doc_id", "n_removed", "n_runs", F.sha2("document.text", 256).alias("kept_sha256"))
 
 
 def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

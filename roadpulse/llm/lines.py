@@ -1,11 +1,16 @@
-"""Removing repeated runs of lines.
-
-A line goes if it lies in a run of lines that has enough words and also starts
-earlier.  It then also lies in a short run of that kind: one that has too few
-words without its last line, or without its first.  So every line is looked at
-only with the few lines after it, and before it, that make up enough words.
-Such short runs are numbered by hash, and those that also start earlier are
-copies; overlapping copies are the maximal repeated runs, and they are deleted.
+"""Removing repeated runs of lines, by a suffix array over the lines.
+
+The suffix array is built by prefix doubling.  Places in the documents are
+ranked by their line, then by pairs of ranks at a distance of 1, 2, 4 ... lines,
+so a rank stands for twice as many lines each round.  Spark sorts the pairs;
+places with a pair of their own have no repeat that long and drop out.  The
+rounds end at the number of words that makes a run count, since every line has one.
+
+Two places share a run of any length if they share the ranks of its first and of
+its last lines.  A line goes if it lies in a run that has enough words and also
+starts earlier; it then also lies in one that has too few without its first or
+last line, so only those are looked up.  Where they overlap they make up the
+longest common runs.
 """
 
 from __future__ import annotations
@@ -17,67 +22,102 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadpulse.llm.batches import slices, texts
-from roadpulse.llm.repeats import keyed
 from roadpulse.llm.staging import staged
 
 LEAST_WORDS = 10
 ASCII_SPACE = " \t\n\v\f\r"
+# A document is known by its id and a hash of its text; null ids come last.
+DOCUMENT = ["id", "text_hash"]
+PLACE = [*DOCUMENT, "line"]
 
 
-def shortest_runs(words: np.ndarray, least_words: int) -> np.ndarray:
-    """First line and end of every run with enough words that needs its first or its last line for them."""
+def shortest_runs(words: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many lines from each one, and up to each one, have enough words (0: there are not as many)."""
     upto = np.concatenate([[0], np.cumsum(words)])
-    after = np.searchsorted(upto, upto[:-1] + least_words)
-    before = np.searchsorted(upto, upto[1:] - least_words, side="right") - 1
     lines = np.arange(len(words))
-    runs = np.concatenate([np.stack([lines, after], 1), np.stack([before, lines + 1], 1)])
-    return np.unique(runs[(runs[:, 0] >= 0) & (runs[:, 1] <= len(words))], axis=0)
+    end = np.searchsorted(upto, upto[:-1] + least_words)
+    start = np.searchsorted(upto, upto[1:] - least_words, side="right") - 1
+    return np.where(end <= len(words), end - lines, 0), np.where(start >= 0, lines + 1 - start, 0)
 
 
-def run_rows(docs: DataFrame, least_words: int) -> DataFrame:
-    """The shortest runs of every text: ``_doc``, ``line`` (the first, among lines with a word), ``length``, ``run``."""
+def line_rows(docs: DataFrame, least_words: int) -> DataFrame:
+    """Every line with a word: its place, two hashes, and the shortest runs from it and up to it."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            owner, spans, hashes = [], [], []
-            for row, text in enumerate(texts(batch.column(1))):
+            owner, number, digests, after, before = [], [], [], [], []
+            for row, text in enumerate(texts(batch.column(2))):
                 lines = [line for line in text.encode().split(b"\n") if line.strip()]
                 if lines:
                     found = shortest_runs(np.array([len(line.split()) for line in lines]), least_words)
-                    numbers = b"".join(map(xxhash.xxh64_digest, lines))
-                    hashes += [xxhash.xxh64_intdigest(numbers[8 * a : 8 * b]) for a, b in found.tolist()]
-                    spans.append(found)
-                    owner.append(np.full(len(found), row))
+                    after.append(found[0])
+                    before.append(found[1])
+                    digests += map(xxhash.xxh3_128_digest, lines)
+                    owner.append(np.full(len(lines), row))
+                    number.append(np.arange(len(lines)))
             if owner:
-                first, end = np.concatenate(spans).T
+                owners = pa.array(np.concatenate(owner))
+                hashes = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).take(pa.array(np.concatenate(owner))),
-                        pa.array(first),
-                        pa.array(end - first),
-                        pa.array(np.array(hashes, np.uint64).view(np.int64)),
+                        batch.column(0).take(owners),
+                        batch.column(1).take(owners),
+                        *(pa.array(np.concatenate(c), pa.int32()) for c in (number, after, before)),
+                        pa.array(hashes[:, 0].copy()),
+                        pa.array(hashes[:, 1].copy()),
                     ],
-                    names=["_doc", "line", "length", "run"],
+                    names=[*PLACE, "after", "before", "first", "second"],
                 )
 
-    schema = "_doc long, line long, length long, run long"
-    return docs.select("_doc", "text").mapInArrow(rows, schema)
+    schema = "id long, text_hash long, line int, after int, before int, first long, second long"
+    return docs.select(*DOCUMENT, "text").mapInArrow(rows, schema)
+
+
+def ranked(places: DataFrame, keep: list[str]) -> DataFrame:
+    """The places whose pair (first, second) others have too, with its ``rank`` in the order of all such pairs."""
+    place = F.struct(*PLACE)
+    shared = places.groupBy("first", "second").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b")
+    in_order = shared.select("first", "second").repartitionByRange("first", "second").sortWithinPartitions("first", "second")
+    # Numbers rise from partition to partition and within each.
+    ranks = staged(in_order.withColumn("rank", F.monotonically_increasing_id()), "line-ranks")
+    return staged(places.join(ranks, ["first", "second"]).select(*PLACE, *keep, "rank").distinct(), "ranked-lines")
 
 
 def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``_doc``, ``line`` and ``length`` of runs that also start earlier; together they cover all such runs."""
-    runs = staged(run_rows(docs, least_words), "line-runs")
-    place = F.struct("_doc", "line")
-    shared = staged(
-        runs.groupBy("run")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where("first < last")
-        .select("run", "first"),
-        "shared-runs",
+    """Document, ``line`` and ``length`` of runs that also start earlier; together they cover all such runs."""
+    lines = ranked(line_rows(docs, least_words), ["after", "before"])
+    level = lines.select(*PLACE, "rank")
+    levels, reach = [level], 1
+    while 2 * reach <= least_words:
+        following = level.select(*DOCUMENT, (F.col("line") - reach).alias("line"), F.col("rank").alias("second"))
+        level = ranked(level.withColumnRenamed("rank", "first").join(following, PLACE), [])
+        levels.append(level)
+        reach *= 2
+
+    starts = lines.where("after > 0").select(*PLACE, F.col("after").alias("length"))
+    ends = lines.where("before > 0").select(
+        *DOCUMENT, (F.col("line") - F.col("before") + 1).alias("line"), F.col("before").alias("length")
     )
-    return runs.join(shared, "run").where(place != F.col("first")).select("_doc", "line", "length")
+    runs = staged(starts.union(ends).distinct(), "shortest-runs")
+    found = []
+    for k, level in enumerate(levels):
+        reach = 1 << k
+        here = runs.where(F.col("length").between(reach, 2 * reach - 1))
+        head = here.join(level.withColumnRenamed("rank", "head"), PLACE)
+        tail = level.select(*DOCUMENT, F.col("line").alias("at"), F.col("rank").alias("tail"))
+        at = F.col("line") + F.col("length") - reach
+        found.append(head.withColumn("at", at).join(tail, [*DOCUMENT, "at"]).select(*PLACE, "length", "head", "tail"))
+    named = found[0]
+    for more in found[1:]:
+        named = named.union(more)
+    named = staged(named, "named-runs")
+    run, place = ["length", "head", "tail"], F.struct(*PLACE)
+    firsts = named.groupBy(*run).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    copies = named.join(staged(firsts.drop("last"), "first-runs"), run).where(place != F.col("first"))
+    return copies.select(*PLACE, "length")
 
 
 def without_lines(text: str, runs: list[dict] | None) -> tuple[str, int, int]:
@@ -97,36 +137,43 @@ def without_lines(text: str, runs: list[dict] | None) -> tuple[str, int, int]:
 
 
 def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` without later copies of repeated line runs, and with ``n_removed`` lines in ``n_runs`` runs.
-
-    A run counts from ``least_words`` words.  The first copy stays: that of
-    the smallest id, or the first in its document.  Null texts stay null.  Ids
-    are whole numbers; null ids come last.  Rows that repeat id and text are
-    one document, each with its result.  All columns are kept; those named
-    ``n_removed`` or ``n_runs`` are replaced.
+    """``document``, the row of ``docs`` without later copies of line runs, and ``n_removed`` lines in ``n_runs`` runs.
+
+    ``docs`` has ``doc_id``, ``text`` and any other columns.  A run counts from
+    ``least_words`` words.  The first copy stays: that of the smallest id, or
+    the first in its document.  Null texts stay null; texts without words stay
+    as they are.  Ids are whole numbers; null ids come last.  Rows that repeat
+    id and text are one document, each with its result; rows that share only
+    the id are different ones.  A text of any length is read whole by one task.
     """
-    docs = keyed(docs.drop("n_removed", "n_runs").withColumn("text", F.col("text").cast("string")))
+    docs = docs.withColumn("text", F.col("text").cast("string"))
+    keyed = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("id"),
+        F.xxhash64("text").alias("text_hash"),
+        F.struct("*").alias("document"),
+    )
     runs = (
-        repeated_runs(docs, least_words)
+        repeated_runs(keyed.select(*DOCUMENT, "document.text"), least_words)
         .distinct()
-        .groupBy("_doc")
-        .agg(F.collect_list(F.struct("line", "length")).alias("_runs"))
+        .groupBy(*DOCUMENT)
+        .agg(F.collect_list(F.struct("line", "length")).alias("runs"))
     )
-    joined = docs.join(staged(runs, "runs"), "_doc", "left").drop("_doc")
-    text, spans = joined.columns.index("text"), joined.columns.index("_runs")
+    # Both sides grow with the corpus, so neither is ever sent to all tasks.
+    joined = keyed.join(staged(runs, "runs").hint("merge"), DOCUMENT, "left").select("document", "runs")
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
+            rows = batch.column(0)
+            fields = dict(zip(names, rows.flatten(), strict=True))
             left = [
                 (None, 0, 0) if t is None else without_lines(t, r)
-                for t, r in zip(batch.column(text).to_pylist(), batch.column(spans).to_pylist(), strict=True)
+                for t, r in zip(fields["text"].to_pylist(), batch.column(1).to_pylist(), strict=True)
             ]
-            columns = batch.columns
-            columns[text] = pa.array([t for t, _, _ in left], pa.string())
-            del columns[spans]
+            fields["text"] = pa.array([t for t, _, _ in left], pa.string())
             counts = [pa.array([row[k] for row in left], pa.int64()) for k in (1, 2)]
-            yield pa.RecordBatch.from_arrays([*columns, *counts], names=names)
+            whole = pa.StructArray.from_arrays([*fields.values()], fields=[*rows.type])
+            yield pa.RecordBatch.from_arrays([whole, *counts], names=["document", "n_removed", "n_runs"])
 
-    schema = joined.drop("_runs").schema.add("n_removed", "long").add("n_runs", "long")
-    names = schema.names
+    names = docs.columns
+    schema = T.StructType([T.StructField("document", docs.schema)]).add("n_removed", "long").add("n_runs", "long")
     return joined.mapInArrow(removed, schema)

@@ -95,7 +95,7 @@ def test_near_duplicates_with_null_and_shared_ids(spark):
 
 
 def test_repeated_lines_keep_their_first_copy(docs):
-    left = {r.doc_id: r for r in lines.remove_repeated_lines(docs).collect()}
+    left = {r.doc_id: r for r in lines.remove_repeated_lines(docs).select("document.*", "n_removed", "n_runs").collect()}
     assert (left[4].n_removed, left[5].n_removed, left[5].n_runs) == (0, 1, 1)
     assert left[5].text == prose(4, 90)
     assert left[2].text == "" and left[1].n_removed == 0 and left[6].text is None
@@ -117,11 +117,23 @@ def test_repeated_lines_go_to_the_end_of_their_run(spark):
             gone.update(k for b, run in long.items() if run in seen for k in range(a, b))
             seen.update(long.values())
         want[i] = [line for k, line in enumerate(parts) if k not in gone]
-    left = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    left = lines.remove_repeated_lines(table).select("document.*").collect()
     assert {r.doc_id: [line for line in r.text.split("\n") if line.strip()] for r in left} == want
     assert want[1] == ["so it began"] and want[2] == []
 
 
+def test_repeated_lines_with_shared_ids_and_clashing_columns(spark):
+    passage, other = prose(21, 15), prose(22, 15)
+    rows = [(1, passage, 7, "x"), (2, other + "\n" + passage, 8, "y"), (2, prose(23, 12), None, "z")]
+    rows += [(2, other + "\n" + passage, 8, "y"), (None, other, 9, None), (None, None, 9, None), (3, " \n", 1, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, n_removed long, runs string")
+    got = Counter((*r.document, r.n_removed) for r in lines.remove_repeated_lines(table).collect())
+    want = [(1, passage, 7, "x", 0), (2, prose(23, 12), None, "z", 0), (None, "", 9, None, 1)]
+    want += [(2, other, 8, "y", 1)] * 2 + [(None, None, 9, None, 0), (3, " \n", 1, "", 0)]
+    assert got == Counter(want)
+
+
 def test_quality_ledger(docs):
     ledger = {r.doc_id: r for r in quality.quality_ledger(docs).collect()}
     assert ledger[1].failure_bits == 0 and ledger[8].failure_bits & 1
