@@ -25,9 +25,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without later copies of line runs; those of which nothing is left go."""
-    left = lines.remove_repeated_lines(docs).where((F.col("n_removed") == 0) | (F.trim("text") != ""))
-    n_chars = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
-    return left.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    left = lines.remove_repeated_lines(docs)
+    text, n_chars = F.col("document.text"), F.col("document.n_chars")
+    counted = F.when(F.col("n_removed") > 0, F.char_length(text)).otherwise(n_chars)
+    row = F.col("document").withField("n_chars", counted.cast(docs.schema["n_chars"].dataType))
+    return left.where((F.col("n_removed") == 0) | (F.trim(text) != "")).select(row.alias("document")).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
