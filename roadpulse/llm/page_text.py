@@ -4,6 +4,10 @@ A node's density is its characters per tag, lowered where much of the text is
 links.  The node whose children have the largest sum of densities holds the
 article.  The lowest density on the way from it up to the body is the threshold
 for what else on that way belongs to the text.
+
+Names of classes only say that a part may be a sidebar, a notice or the like.  A
+part that holds most of the page's text is kept whatever it is called, unless it
+is called reader comments or stands beside an element marked as the article.
 """
 
 from __future__ import annotations
@@ -44,15 +48,21 @@ BLOCK = frozenset(
 NEVER_TEXT = frozenset(
     "head nav header footer aside form button select menu dialog object audio video canvas".split()
 )
-# Words in a class, id or role that mark a part as no part of the article.
-NEVER_NAMED = frozenset(
+# Classes, ids and roles made of these words, at least one of the first list, mark a part as beside the article.
+# Any other word in the same name ("no-sidebar", "search-results") says that it is something else.
+BESIDE = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner"
     " cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe"
-    " subscription signup login share sharing social related recommended sidebar widget comment"
-    " comments disqus replies respond nav navigation navbar menu breadcrumb breadcrumbs footer"
+    " subscription signup login share sharing social related recommended sidebar widget nav navigation navbar menu breadcrumb breadcrumbs footer"
     " header masthead toolbar pagination pager copyright disclaimer search complementary"
     " contentinfo".split()
 )
+COMMENTS = frozenset("comment comments disqus replies respond".split())
+QUALIFIERS = frozenset(
+    "area articles bar block bottom box buttons column container global icons inner left links list"
+    " main off page posts primary reader right row secondary section site slot small stories sub top"
+    " unit user wrap wrapper".split()
+)
 # Which open elements a start tag closes.
 CLOSES = {
     "li": {"li"},
@@ -71,23 +81,34 @@ SCOPE = frozenset("html body table ul ol dl select div article section main".spl
 class Node:
     tag: str
     parent: int
-    names: frozenset[str]
+    beside: bool = False
+    comments: bool = False
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
     link_tags: int = 0
     holds_article: bool = False
+    in_article: bool = False
     left_out: bool = False
     density: float = 0.0
     density_sum: float = 0.0
 
 
+def named(names: list[str], words: frozenset[str]) -> bool:
+    """Whether one of the names is made of these words, with or without qualifiers."""
+    for name in names:
+        found = {word.lower() for word in _NAME_WORD.findall(name)}
+        if found & words and found <= words | QUALIFIERS:
+            return True
+    return False
+
+
 def parse(html: str) -> tuple[list[Node], list[tuple[int, int, str]]]:
     """The elements in page order, and the texts as (element, block number, text).
 
     Missing and stray end tags are taken as browsers take them.
     """
-    nodes = [Node("html", -1, frozenset())]
+    nodes = [Node("html", -1)]
     runs: list[tuple[int, int, str]] = []
     open_nodes, block = [0], 0
     open_tags: Counter[str] = Counter()
@@ -121,9 +142,8 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, int, str]]]:
                 close({"p"}, SCOPE)
             if tag in CLOSES:
                 close(CLOSES[tag], SCOPE)
-            words = " ".join("".join(m) for m in _NAMES.findall(piece["rest"])) if "=" in piece["rest"] else ""
-            names = frozenset(w.lower() for w in _NAME_WORD.findall(words))
-            nodes.append(Node(tag, open_nodes[-1], names))
+            names = " ".join("".join(m) for m in _NAMES.findall(piece["rest"])).split() if "=" in piece["rest"] else []
+            nodes.append(Node(tag, open_nodes[-1], named(names, BESIDE), named(names, COMMENTS)))
             if tag not in VOID:
                 open_nodes.append(len(nodes) - 1)
                 open_tags[tag] += 1
@@ -132,15 +152,20 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, int, str]]]:
 
 def weigh(nodes: list[Node], runs: list[tuple[int, int, str]]) -> None:
     """Sets what is left out, and the densities of the rest."""
-    for node in reversed(nodes[1:]):
-        above = nodes[node.parent]
-        is_article = node.tag in ("article", "main") and not node.names & {"comment", "comments"}
-        above.holds_article |= node.holds_article or is_article
-    for node in nodes[1:]:
-        named = node.tag != "body" and not node.holds_article and node.names & NEVER_NAMED
-        if node.tag in ("article", "main"):
-            named = node.names & {"comment", "comments"}
-        node.left_out = nodes[node.parent].left_out or node.tag in NEVER_TEXT or bool(named)
+    plain = [0] * len(nodes)
+    for i, _, text in runs:
+        plain[i] += len(text.strip())
+    for i in range(len(nodes) - 1, 0, -1):
+        node, above = nodes[i], nodes[i].parent
+        nodes[above].holds_article |= node.holds_article or (node.tag in ("article", "main") and not node.comments)
+        plain[above] += 0 if node.tag == "a" or node.tag in NEVER_TEXT else plain[i]
+    for i, node in enumerate(nodes[1:], 1):
+        node.in_article = nodes[node.parent].in_article or node.tag in ("article", "main")
+        # Beside an element that is marked as the article, length says nothing.
+        most = 2 * plain[i] > plain[0] and (node.in_article or not nodes[0].holds_article)
+        beside = node.beside and node.tag not in ("article", "main") and not most
+        out = node.tag != "body" and not node.holds_article and (node.comments or beside)
+        node.left_out = nodes[node.parent].left_out or node.tag in NEVER_TEXT or out
     for i, _, text in runs:
         nodes[i].chars += len(text.strip())
     for node in reversed(nodes):

@@ -195,6 +195,41 @@ def test_page_text():
     assert page_text.main_text("") == ""
 
 
+ARTICLE = "<h1>Old mill</h1>" + "".join(f"<p>{prose(30 + i, 40)}</p>" for i in range(4))
+WRITTEN = "\n".join(["Old mill", *[prose(30 + i, 40) for i in range(4)]])
+AROUND = "<body><nav><a href=x>Menu</a> <a href=y>News</a></nav>{}<footer>All rights reserved, {}</footer>"
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["content no-sidebar", "has-sidebar site-main", "header-layout-1", "post share-enabled", "search-results", "sidebar"],
+)
+def test_articles_are_kept_whatever_their_class(name):
+    page = AROUND.format(f'<div class="{name}">{ARTICLE}</div>', prose(40, 9))
+    assert page_text.main_text(page) == WRITTEN
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_parts_beside_the_article_go(tag):
+    beside = "".join(
+        f'<div class="{name}"><p>{prose(50, 12)}</p></div>'
+        for name in ("sidebar", "cookie-notice", "ad", "site-footer", "related-posts")
+    )
+    comments = f'<section id="comments">{"".join(f"<p>{prose(60 + i, 60)}</p>" for i in range(8))}</section>'
+    own = f'<div class="related-work"><p>{prose(70, 30)}</p></div>'
+    page = AROUND.format(f"<{tag}>{ARTICLE}{own}</{tag}>{beside}{comments}", "")
+    assert page_text.main_text(page) == f"{WRITTEN}\n{prose(70, 30)}"
+
+
+def test_pages_of_every_kind(spark):
+    pages = [(1, None, None, 1), (2, "u", "", 1), (3, "u", "no markup", 1), (3, "u", "no markup", 1)]
+    pages.append((4, "u", "<p>" + "word " * 200_000, 1))
+    table = spark.createDataFrame(pages, "page_id long, url string, html string, text int")
+    got = sorted((r.page_id, len(r.text)) for r in page_text.extract_pages(table).collect())
+    assert got == [(1, 0), (2, 0), (3, 9), (3, 9), (4, 999_999)]
+    assert page_text.extract_pages(table.limit(0)).count() == 0
+
+
 def test_archives_read_back_in_segments(spark):
     pages = [(1, "u", "same"), (2, "u", "same"), (3, None, "é\r\n\r\n" * 900), (4, "u", None)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
