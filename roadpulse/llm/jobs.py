@@ -52,7 +52,7 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("_size").alias("size"),
         F.col("_source_size").alias("source_size"),
         F.col("_target").alias("target"),
-        (F.col("_passes") * F.col("_size") + F.col("_part")).alias("taken"),
+        F.aggregate("_takes", F.lit(0).cast("long"), lambda words, take: words + take["words"]).alias("taken"),
     )
 
 

@@ -99,18 +99,25 @@ def mix_documents(
     share: float = SHARE,
     most_passes: int = MOST_PASSES,
     seed: int = 0,
+    shards: int | None = None,
 ) -> DataFrame:
-    """``docs`` with what the mix takes of each row.
-
-    Adds ``_size`` (words), ``_source_size``, ``_target`` (words the source is
-    to give), ``_passes`` (how often the whole text is taken), ``_part`` (words
-    of one more, partial take), ``_source`` and ``_block``.  A source gives its
+    """What the mix takes of each row of ``docs`` (doc_id, text, source and any other columns), and for which shard.
+
+    Returns ``document`` (the whole row), ``doc_id``, ``text``, ``source``,
+    ``_size`` (words), ``_source_size``, ``_target`` (words the source is to
+    give), ``_passes`` (how often the whole text is taken), ``_part`` (words of
+    one more, partial take) and ``_takes``: an entry with ``take``, ``shard``,
+    ``words``, ``cut`` (not the whole text) and a random ``order`` for each time
+    that words are taken.  A source gives its
     target to the word, save that repeated rows (same id and text) at the cut
     share what is left there in whole words.  Null ids, texts and sources are
-    values like others; texts without words give nothing.  The driver holds
+    values like others; texts without words give nothing.  By default there are
+    as many shards as the session has shuffle partitions.  The driver holds
     one row per source and block (``BLOCKS`` per source).
     """
     spark = docs.sparkSession
+    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    docs = docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
     draw = F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"])
     placed = docs.select(
         "*",
@@ -155,9 +162,12 @@ def mix_documents(
         .collect()
     )
     cuts = {source: (draw, part) for source, draw, part in at_border}
-    rows = [(*b[:5], *cuts.get(b[0], (None, 0))) for b in borders]
+    # How many block draws of each source go to the first shards, shard after shard.
+    draws = [plan.passes * BLOCKS + border[4] + 1 for plan, border in zip(plans, borders, strict=True)]
+    dealt = np.cumsum([*split_quotas(draws, shards, seed)], axis=0) if draws else np.zeros((shards, 0), int)
+    rows = [(*b[:5], *cuts.get(b[0], (None, 0)), dealt[:, i].tolist()) for i, b in enumerate(borders)]
     cut_rows = F.broadcast(
-        spark.createDataFrame(rows, schema.replace("_inside long", "_cut long, _cut_words long"))
+        spark.createDataFrame(rows, schema.replace("_inside long", "_cut long, _cut_words long, _dealt array<int>"))
     )
     size = F.col("_size")
     part = (
@@ -166,11 +176,25 @@ def mix_documents(
         .when(F.col("_draw") == F.col("_cut"), F.least(size, F.col("_cut_words")))
         .otherwise(F.lit(0))
     )
+
+    def take(number: Column) -> Column:
+        place = number * BLOCKS + F.col("_block")
+        words = F.when(number < F.col("_passes"), size).otherwise(F.col("_part"))
+        return F.struct(
+            number.alias("take"),
+            F.size(F.filter("_dealt", lambda upto: upto <= place)).alias("shard"),
+            words.alias("words"),
+            (words < size).alias("cut"),
+            F.xxhash64(F.lit(seed + 1), "_draw", number).alias("order"),
+        )
+
+    takes = F.transform(F.sequence(F.lit(0), F.col("_passes")), take)
     return (
         placed.withColumn("_size", word_count(F.col("text")))
         .join(cut_rows, F.col("_source").eqNullSafe(F.col("_key")))
         .withColumn("_part", part.cast("long"))
-        .drop("_key", "_cut", "_cut_words")
+        .withColumn("_takes", F.filter(takes, lambda t: t["words"] > 0))
+        .drop("_key", "_cut", "_cut_words", "_dealt", "_border", "_source", "_block")
     )
 
 
@@ -186,50 +210,20 @@ def mixed_shards(docs: DataFrame, shards: int | None = None, seed: int = 0, **se
 
     A document cut at its source's border keeps its first words (``n_chars``,
     where there is one, is that of the cut text).  Adds no column; rows of a
-    partition are in random order.  By default there are as many shards as the
-    session has shuffle partitions.
+    partition are in random order.  See :func:`mix_documents`.
     """
     shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    mixed = mix_documents(docs, seed=seed, **settings)
-    quota = [
-        (r["_source"], int(r["_passes"]), int(r["_border"]))
-        for r in mixed.select("_source", "_passes", "_border").distinct().collect()
-    ]
-    quota.sort(key=lambda q: (q[0] is None, q[0] or ""))
-    sizes = [passes * BLOCKS + border + 1 for _, passes, border in quota]
-    lookup, taken = [], [0] * len(quota)
-    for shard, counts in enumerate(split_quotas(sizes, shards, seed)):
-        for i, n in enumerate(counts):
-            lookup.append((quota[i][0], taken[i], taken[i] + int(n), shard))
-            taken[i] += int(n)
-    # A row per source and shard, each a range of the source's block draws.
-    kind = docs.schema["source"].dataType.simpleString()
-    ranges = F.broadcast(
-        docs.sparkSession.createDataFrame(lookup, f"_key {kind}, _from int, _to int, _shard int")
-    )
-    takes = F.sequence(F.lit(0), F.col("_passes"))
-    whole = F.col("_take") < F.col("_passes")
-    drawn = (
-        mixed.withColumn("_take", F.explode(takes))
-        .where(F.when(whole, F.col("_size") > 0).otherwise(F.col("_part") > 0))
-        .withColumn("_place", F.col("_take") * BLOCKS + F.col("_block"))
-    )
-    cut = ~whole & (F.col("_part") < F.col("_size"))
-    text = F.when(cut, first_words(F.col("text"), F.col("_part"))).otherwise(F.col("text"))
-    columns = [F.col(c) for c in docs.columns if c not in ("text", "n_chars")]
-    dealt = drawn.join(
-        ranges,
-        F.col("_source").eqNullSafe(F.col("_key"))
-        & (F.col("_place") >= F.col("_from"))
-        & (F.col("_place") < F.col("_to")),
-    ).withColumn("text", text)
+    taken = mix_documents(docs, seed=seed, shards=shards, **settings)
+    taken = taken.select("document", "text", F.inline("_takes"))
+    cut = F.col("cut")
+    text = F.when(cut, first_words(F.col("text"), F.col("words"))).otherwise(F.col("text"))
+    row = F.col("document").withField("text", text)
     if "n_chars" in docs.columns:
-        n_chars = F.when(cut, F.char_length("text")).otherwise(F.col("n_chars"))
-        dealt = dealt.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
-    shuffle = F.xxhash64(F.lit(seed + 1), "_draw", "_take")
+        n_chars = F.when(cut, F.char_length(text)).otherwise(F.col("document.n_chars"))
+        row = row.withField("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
     return (
-        dealt.withColumn("_shuffle", shuffle)
-        .repartitionById(shards, F.col("_shard"))
-        .sortWithinPartitions("_shard", "_shuffle")
-        .select(*docs.columns)
+        taken.select(row.alias("document"), "shard", "order")
+        .repartitionById(shards, F.col("shard"))
+        .sortWithinPartitions("shard", "order")
+        .select("document.*")
     )

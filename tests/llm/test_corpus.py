@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -53,6 +54,7 @@ def test_mix_meets_its_targets(docs):
     for r in rows:
         words = r["_passes"] * r["_size"] + r["_part"]
         assert words <= 2 * r["_size"]
+        assert words == sum(take.words for take in r["_takes"])
         taken[r["source"]] += words
         targets[r["source"]] = r["_target"]
     assert len(rows) == docs.count()
@@ -63,6 +65,35 @@ def test_mix_meets_its_targets(docs):
     assert sum(len((r.text or "").encode().split()) for r in shards.collect()) == sum(taken.values())
 
 
+def test_shards_get_disjoint_takes(spark):
+    rows = [(i, prose(i, 5 + i % 40), "abc"[i % 3], "mine", 1.5) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, _source string, _size double")
+    takes = [(r.doc_id, *take[:3]) for r in mixing.mix_documents(table, shards=4).collect() for take in r["_takes"]]
+    assert len({take[:2] for take in takes}) == len(takes)
+    dealt = mixing.mixed_shards(table, 4)
+    assert dealt.columns == table.columns
+    got = Counter((r.shard, r.doc_id, len(r.text.split())) for r in dealt.withColumn("shard", F.spark_partition_id()).collect())
+    assert got == Counter((shard, doc, words) for doc, _, shard, words in takes)
+    words = Counter(shard for shard, _, n in got.elements() for _ in range(n))
+    assert set(words) == set(range(4)) and max(words.values()) < 1.5 * min(words.values())
+
+
+def test_pipeline_stages_keep_clashing_columns(spark):
+    names = "n_words _doc n_removed _key _source _block _size _take failure_bits document key".split()
+    rows = [(i, prose(80 + i % 9, 60), "en", "ab"[i % 2], 400, *names) for i in range(20)]
+    rows += [(None, None, None, None, None, *names), (3, "", "en", "a", 0, *names), rows[0]]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, "
+    table = spark.createDataFrame(rows, schema + ", ".join(f"{name} string" for name in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, table, "")
+        assert kept.columns == table.columns, name
+        found = kept.collect()
+        assert found and all(list(row)[5:] == names for row in found), name
+        assert stage(spark, table.limit(0), "").count() == 0
+    tokens = corpus_pipeline.STAGES[-1][1](spark, table, "")
+    assert tokens.count() == len(rows)
+
+
 def test_repeated_strings_are_cut(docs):
     seen, want = set(), {}
     for r in docs.where("doc_id is not null").distinct().orderBy("doc_id").collect():
