@@ -19,8 +19,8 @@ from roadpulse.sources.tables import read_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the current quality policy."""
-    ledger = quality.quality_ledger(docs, keep=tuple(docs.columns))
-    return ledger.where(~quality.rejected()).select(*docs.columns)
+    ledger = quality.quality_ledger(docs.select("text", F.struct("*").alias("document")), keep=("document",))
+    return ledger.where(~quality.rejected()).select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,9 +36,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     """The document with the smallest id of every group of near duplicates; null ids come last."""
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
     groups = jaccard.duplicate_groups(docs).groupBy("group").agg(F.min(order).alias("first"))
-    firsts = staged(groups.select(F.col("first.key").alias("_key")), "firsts")
-    named = docs.withColumn("_key", jaccard.document_key())
-    return named.join(firsts, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    firsts = staged(groups.select("first.key"), "firsts")
+    named = docs.select(jaccard.document_key().alias("key"), F.struct("*").alias("document"))
+    return named.join(firsts, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
