@@ -3,8 +3,10 @@
 A listed rule is a host and a path prefix (``example.net/en/``); it covers the
 host and its subdomains, and the longest one that fits decides.  For all other
 URLs, FP-growth finds combinations of URL tokens that go with bad labels.
-Rules below the support or confidence asked for are dropped.  Each remaining rule is indexed under its rarest token,
-so a URL meets only the rules of its own tokens.
+Tokens that always occur together count as one, since every choice among them
+would be a rule of its own.  Rules below the support or confidence asked for are
+dropped.  Each remaining rule is indexed under its rarest token, so a URL meets
+only the rules of its own tokens.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.llm.staging import staged
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # (rule, verdict)
@@ -49,7 +53,7 @@ def document_number(path: Column) -> Column:
 
 def listed_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]] = RULES) -> Column:
     """The longest listed rule that fits, as (rule, verdict); else null."""
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<rule:string, verdict:string>")
     for rule, verdict in sorted(rules, key=lambda r: len(r[0])):
         rule_host, slash, rest = rule.partition("/")
         fits = ((host == rule_host) | host.endswith("." + rule_host)) & path.startswith(slash + rest)
@@ -66,6 +70,26 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(*marked))
 
 
+def token_names(token_lists: DataFrame) -> DataFrame:
+    """``token`` and ``name``: one name for all tokens that occur in the same lists of ``tokens``."""
+    lists = token_lists.select("tokens").distinct()
+    hashes = [F.xxhash64(F.lit(k), "tokens").alias(f"hash{k}") for k in range(2)]
+    where = ["n", "hash0", "hash1"]
+    signed = (
+        lists.select(F.explode("tokens").alias("token"), *hashes)
+        .groupBy("token")
+        .agg(F.count("*").alias("n"), *[F.bit_xor(name).alias(name) for name in where[1:]])
+    )
+    return signed.join(signed.groupBy(*where).agg(F.min("token").alias("name")), where).select("token", "name")
+
+
+def with_names(token_lists: DataFrame, names: DataFrame) -> DataFrame:
+    """Each distinct list of ``tokens`` with the ``named`` tokens in it; tokens without a name keep theirs."""
+    single = token_lists.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token"))
+    name = F.coalesce("name", "token")
+    return single.join(names, "token", "left").groupBy("tokens").agg(F.sort_array(F.collect_set(name)).alias("named"))
+
+
 def mine_rules(
     labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
@@ -73,14 +97,16 @@ def mine_rules(
 
     ``labelled`` has ``tokens`` (array of distinct strings) and ``bad``
     (boolean); all its rows count.  ``anchor`` is the rule's rarest token.
-    Tables of fewer than ``LEAST_ROWS`` rows give no rules.
+    A rule rests on at least ``LEAST_ROWS`` bad rows.
     """
-    support = min(1.0, max(min_support, LEAST_ROWS / max(1, labelled.count())))
+    rows = labelled.count()
+    support = min(1.0, max(min_support, LEAST_ROWS / max(1, rows)))
     items = labelled.select(
         F.when(F.col("bad"), F.array_append("tokens", F.lit(_BAD))).otherwise(F.col("tokens")).alias("items")
     )
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(items)
     rules = model.associationRules.where(F.col("consequent")[0] == _BAD)
+    rules = rules.where(F.round(F.col("support") * rows) >= LEAST_ROWS)
     single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
     return (
         rules.select(
@@ -112,16 +138,16 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, s
     labelled = parsed.withColumn("doc_id", document_number(F.col("path"))).join(
         labels.groupBy("doc_id").agg(bad.alias("bad")), "doc_id"
     )
-    mined = mine_rules(labelled.select("tokens", "bad"))
+    names = staged(token_names(labelled), "token-names")
+    known = labelled.join(with_names(labelled, names), "tokens")
+    mined = mine_rules(known.select(F.col("named").alias("tokens"), "bad"))
 
     listed = listed_rule(F.col("host"), F.col("path"), rules)
     patterns = (
-        parsed.where(listed.isNull())
-        .select("tokens")
-        .distinct()
-        .select("tokens", F.explode("tokens").alias("anchor"))
+        with_names(parsed.where(listed.isNull()), names)
+        .select("tokens", "named", F.explode("named").alias("anchor"))
         .join(mined.select("anchor", F.col("tokens").alias("needed")), "anchor")
-        .where(F.size(F.array_except("needed", "tokens")) == 0)
+        .where(F.size(F.array_except("needed", "named")) == 0)
         .select("tokens", F.lit("block").alias("mined"))
         .distinct()
     )

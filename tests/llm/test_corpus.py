@@ -220,6 +220,22 @@ def test_url_rules_are_mined_by_document_number(spark):
     assert verdicts == {i: "allow" if 30 <= i < 60 else "block" for i in range(61)}
 
 
+def test_a_few_bad_labels_make_no_rule(spark):
+    pages = spark.createDataFrame([(i, f"http://spam.io/en/{i}.html") for i in range(9)], "page_id long, url string")
+    labels = spark.createDataFrame([(i, 0, 1) for i in range(2)], "doc_id long, quality int, toxic int")
+    assert {r.verdict for r in url_filter.judge_urls(pages, labels).collect()} == {"allow"}
+    assert url_filter.judge_urls(pages.limit(0), labels.limit(0)).count() == 0
+
+
+def test_many_shared_tokens_are_mined_at_once(spark):
+    shared = "/".join(a + b for a in "abcdef" for b in "vwxyz")
+    urls = [f"http://{host}.io/{shared}/{n}.html" for host, n in [("spam", 0), ("news", 500)] for n in range(n, n + 500)]
+    pages = spark.createDataFrame([*enumerate(urls), (2000, "http://x.io/av"), (2001, "http://spam.org/q")], "page_id long, url string")
+    labels = spark.createDataFrame([(n, 1, int(n < 500)) for n in range(1000)], "doc_id long, quality int, toxic int")
+    verdicts = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, labels, rules=()).collect()}
+    assert verdicts == {i: "block" if i < 500 or i == 2001 else "allow" for i in [*range(1000), 2000, 2001]}
+
+
 def test_page_text():
     page = "<body><nav><a href=x>Menu</a></nav><article><h1>A &amp; b</h1><p>One\n two<p>Three</article><footer>f"
     assert page_text.main_text(page) == "A & b\nOne two\nThree"
