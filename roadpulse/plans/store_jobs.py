@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadpulse.functions.timecols import DEFAULT_END, DEFAULT_START
+from roadpulse.functions.timecols import DEFAULT_END, DEFAULT_START, tick_of, utc_date
 from roadpulse.operators import paths, rankings
 from roadpulse.operators.filters import is_positive, rows_in_period
 from roadpulse.operators.link_stats import link_vehicle_counts, period_link_stats, windowed_link_stats
@@ -23,6 +23,11 @@ from roadpulse.plans import reports
 from roadpulse.schemas import LINK_STATS_COLUMNS, STORED_OBSERVATION_COLUMNS
 from roadpulse.sources.tables import read_table
 
+# Two greens of 20 seconds.
+DEFAULT_CYCLE_SECONDS = 40
+# The last moment of the day before the default period ends.
+LAST_WHOLE_DAY_END = DEFAULT_END - dt.timedelta(microseconds=1)
+
 
 def _observations(spark, tables_dir, start, end) -> DataFrame:
     return rows_in_period(read_table(spark, tables_dir, "observations"), start, end)
@@ -338,3 +343,73 @@ def driving_times(spark: SparkSession, tables_dir: str, start, end) -> DataFrame
     return links.join(speeds, "link", "left").select(
         F.col("from_node").alias("origin"), F.col("to_node").alias("destination"), "link", F.inline(measures)
     )
+
+
+def signal_plan(
+    spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END, cycle: float = DEFAULT_CYCLE_SECONDS
+) -> DataFrame:
+    """How to share each signal cycle: per hour of the day and intersection, the green seconds of every signal group.
+
+    A group's need is the most turns per lane of any link it lets in.
+    Intersections count as signalised if links of several groups lead to them.
+    """
+    links = read_table(spark, tables_dir, "links").where("lanes > 0")
+    turns = turn_counts(_observations(spark, tables_dir, start, end), links)
+    hour = F.pmod(tick_of(F.col("window_start"), 3600), F.lit(24)).cast("int").alias("hour")
+    per_link = turns.groupBy(hour, F.col("from_link").alias("link")).agg(F.sum("turns").alias("turns"))
+
+    incoming = links.select(F.col("to_node").alias("node"), "signal_group", "link", "lanes")
+    signalised = incoming.groupBy("node").agg(F.count_distinct("signal_group").alias("groups")).where("groups > 1")
+    incoming = incoming.join(signalised.select("node"), "node")
+    hours = per_link.join(incoming, "link").select("hour", "node").distinct()
+    groups = (
+        hours.join(incoming, "node")
+        .join(per_link, ["hour", "link"], "left")
+        .groupBy("hour", "node", "signal_group")
+        .agg(
+            F.coalesce(F.sum("turns"), F.lit(0)).alias("turns"),
+            F.coalesce(F.max(F.col("turns") / F.col("lanes")), F.lit(0.0)).alias("lane_turns"),
+        )
+    )
+    node = Window.partitionBy("hour", "node")  # a row per signal group
+    green = F.lit(float(cycle)) * F.col("lane_turns") / F.sum("lane_turns").over(node)
+    return groups.withColumn("green_seconds", green)
+
+
+def simulation_validation(
+    spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=LAST_WHOLE_DAY_END
+) -> DataFrame:
+    """Simulated against observed traffic per road link and hour of the day, in vehicles and mean speed.
+
+    Observed vehicles are those of an average day.  ``geh`` is the usual
+    measure of how far two hourly volumes are apart.
+    """
+
+    def per_hour(rows: DataFrame, speed: str, side: str) -> DataFrame:
+        value = F.when(F.col(speed).isNotNull() & ~F.isnan(speed), F.greatest(F.col(speed), F.lit(0.0)))
+        # Vehicles are counted in two steps, so that a busy link is spread over them.
+        vehicles = rows.groupBy("link", "hour", "day", "name").agg(F.sum(value).alias("total"), F.count(value).alias("n"))
+        return vehicles.groupBy("link", "hour").agg(
+            F.count("*").alias(side), (F.sum("total") / F.nullif(F.sum("n"), F.lit(0))).alias(f"{side}_speed")
+        )
+
+    simulated = read_table(spark, tables_dir, "trajectories").where("name is not null and t >= 0 and t < 86400").distinct()
+    simulated = simulated.withColumns({"hour": F.floor(F.col("t") / 3600).cast("int"), "day": F.lit(0)})
+    observed = _observations(spark, tables_dir, start, end).where("name is not null").distinct()
+    hour = F.pmod(tick_of(F.col("time"), 3600), F.lit(24)).cast("int")
+    observed = observed.withColumns({"hour": hour, "day": utc_date(F.col("time"))})
+    days = observed.agg(F.count_distinct("day").alias("days"))
+
+    both = per_hour(simulated, "v", "simulated").join(per_hour(observed, "speed", "observed"), ["link", "hour"], "full")
+    a = F.coalesce("simulated", F.lit(0))
+    b = F.coalesce(F.col("observed") / F.col("days"), F.lit(0.0))
+    # One row holds the number of days.
+    return both.join(read_table(spark, tables_dir, "links").select("link"), "link").join(days).select(
+        "link",
+        "hour",
+        a.alias("simulated"),
+        b.alias("observed"),
+        "simulated_speed",
+        "observed_speed",
+        F.sqrt(2 * (a - b) * (a - b) / (a + b)).alias("geh"),
+    )

@@ -256,6 +256,42 @@ SELECT CAST(row_number() OVER (ORDER BY round(median_seconds / free, 6) DESC, li
 FROM medians
 """
 
+SIGNAL_PLAN_SQL = f"""
+WITH per_link AS (
+  SELECT CAST(hour(window_start) AS INTEGER) AS hour, from_link AS link, CAST(sum(turns) AS BIGINT) AS turns
+  FROM ({TURNING_MOVEMENTS_SQL}) GROUP BY ALL
+), incoming AS (
+  SELECT to_node AS node, signal_group, link, lanes FROM links WHERE lanes > 0
+  QUALIFY min(signal_group) OVER (PARTITION BY to_node) < max(signal_group) OVER (PARTITION BY to_node)
+), groups AS (
+  SELECT h.hour, node, signal_group, CAST(coalesce(sum(turns), 0) AS BIGINT) AS turns,
+         coalesce(max(turns / lanes), 0) AS lane_turns
+  FROM (SELECT DISTINCT hour, node FROM per_link JOIN incoming USING (link)) h
+  JOIN incoming USING (node) LEFT JOIN per_link p ON p.hour = h.hour AND p.link = incoming.link
+  GROUP BY ALL
+)
+SELECT *, 40 * lane_turns / sum(lane_turns) OVER (PARTITION BY hour, node) AS green_seconds FROM groups
+"""
+
+SIMULATION_VALIDATION_SQL = """
+WITH seen AS (
+  SELECT DISTINCT * FROM observations
+  WHERE name IS NOT NULL AND time >= TIMESTAMPTZ '2000-01-01 00:00:00+00' AND time < TIMESTAMPTZ '2024-03-04 00:00:00+00'
+), observed AS (
+  SELECT link, CAST(hour(time) AS INTEGER) AS hour,
+         count(DISTINCT (name, CAST(time AS DATE))) / (SELECT count(DISTINCT CAST(time AS DATE)) FROM seen) AS observed,
+         avg(greatest(speed, 0)) FILTER (NOT isnan(speed)) AS observed_speed
+  FROM seen GROUP BY ALL
+), simulated AS (
+  SELECT link, CAST(floor(t / 3600) AS INTEGER) AS hour, count(DISTINCT name) AS simulated,
+         avg(greatest(v, 0)) FILTER (NOT isnan(v)) AS simulated_speed
+  FROM (SELECT DISTINCT * FROM trajectories WHERE name IS NOT NULL AND t >= 0 AND t < 86400) GROUP BY ALL
+)
+SELECT link, hour, coalesce(simulated, 0) AS simulated, coalesce(observed, 0) AS observed, simulated_speed, observed_speed,
+       sqrt(2 * (coalesce(simulated, 0) - coalesce(observed, 0)) ** 2 / (coalesce(simulated, 0) + coalesce(observed, 0))) AS geh
+FROM simulated FULL JOIN observed USING (link, hour) JOIN links USING (link)
+"""
+
 STORE_INVENTORY_SQL = """
 SELECT 'link_stats' AS "table", true AS required, true AS present, count(*) AS rows FROM link_stats
 UNION ALL
@@ -269,6 +305,8 @@ SELECT 'link_stats' AS "table", CAST(0 AS BIGINT) AS rows, true AS is_empty
 """
 
 STORE_SQL = {
+    "signal_plan": SIGNAL_PLAN_SQL,
+    "simulation_validation": SIMULATION_VALIDATION_SQL,
     "store_inventory": STORE_INVENTORY_SQL,
     "store_truncate": STORE_TRUNCATE_SQL,
     "observations_in_period": OBSERVATIONS_IN_PERIOD_SQL,
