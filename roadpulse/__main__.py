@@ -34,7 +34,7 @@ JOB_NAMES = (
     "busiest_link_total fastest_link_total slowest_link_total link_stats_hourly "
     "link_vehicles_period link_vehicles_approx emptiest_link_vehicles busiest_link_vehicles "
     "period_report traffic_report report_lines link_congestion vehicle_trips link_travel_time "
-    "turning_movements link_delay_ranking od_travel_times signal_plan simulation_validation fastest_paths feed_audit congestion_episodes "
+    "turning_movements link_delay_ranking od_travel_times signal_plan simulation_validation fastest_paths feed_audit congestion_episodes live_positions "
     "trajectory_csv_roundtrip trajectory_index on_road_samples position_range replay_as_of "
     "replay_dedup replay_schedule replay_link_stats replay_fastest_link replay_traffic_report"
 ).split()

@@ -26,6 +26,7 @@ from roadpulse.streaming.congestion_watch import CongestionWatch
 from roadpulse.streaming.ingest import checkpoint_token, decode_micro_batch, ingest_micro_batch, start_ingest
 from roadpulse.streaming.history_keeper import HistoryKeeper
 from roadpulse.streaming.live_report import LiveReport
+from roadpulse.streaming.positions import latest_positions, start_positions
 from roadpulse.streaming.tail import start_tail
 
 RUN_ONCE = {"availableNow": True}
@@ -254,3 +255,14 @@ def congestion_episodes(spark: SparkSession, tables_dir: str, share: float = DEF
     watch = CongestionWatch(spark, f"{work}/episodes", read_table(spark, tables_dir, "links"), share)
     watch.start(_envelope_stream(spark, tables_dir), f"{work}/checkpoint", RUN_ONCE).awaitTermination()
     return watch.episodes()
+
+
+def live_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest known position of every vehicle, as the table stands that the message stream keeps."""
+    work = new_work_dir(spark, "positions")
+    stream = _envelope_stream(spark, tables_dir)
+    start_positions(stream, f"{work}/positions", f"{work}/checkpoint", RUN_ONCE).awaitTermination()
+    schema = latest_positions(read_table(spark, tables_dir, "envelopes")).schema
+    if not _has_files(spark, f"{work}/positions"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{work}/positions")
