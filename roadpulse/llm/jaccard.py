@@ -29,8 +29,8 @@ from roadpulse.llm.staging import discard, staged
 
 # Hash buckets in which shingles are counted, for the order; also the size of what is broadcast.
 BUCKETS = 1 << 18
-# 64-bit words in a set's sketch, whose differing bits bound how much two sets differ.
-SKETCH_WORDS = 16
+# 64-bit words in a set's outline, the short sketch that postings carry.
+OUTLINE_WORDS = 8
 
 
 def shingles(text: str, width: int) -> np.ndarray:
@@ -49,17 +49,24 @@ def shingles(text: str, width: int) -> np.ndarray:
     return rolled[np.diff(rolled, prepend=~rolled[:1]) != 0]
 
 
-def parity_sketch(hashes: np.ndarray) -> np.ndarray:
+def parity_sketch(hashes: np.ndarray, words: int) -> np.ndarray:
     """One bit per hash class: whether an odd number of the set's hashes is in it.
 
     Each hash that only one of two sets holds changes one bit, so the sketches
-    of two sets differ in no more bits than the sets do in hashes.
+    of two sets differ in no more bits than the sets do in hashes.  There are
+    ``words`` times 64 classes, a power of two; a sketch of fewer is the
+    exclusive or of equal parts of a longer one.
     """
-    classes = (hashes >> np.uint64(64 - 10)).astype(np.int64)
-    odd = np.bincount(classes, minlength=64 * SKETCH_WORDS) % 2
+    classes = (hashes & np.uint64(64 * words - 1)).astype(np.int64)
+    odd = np.bincount(classes, minlength=64 * words) % 2
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def sketch_words(size: int) -> int:
+    """The words of a sketch with at least two bits for each hash of a set."""
+    return 1 << max(0, (2 * size - 1) // 64).bit_length()
+
+
 def prefix_length(size: int, percent: int) -> int:
     """How many of a set's first shingles a set similar enough must share one with."""
     return size - -(-percent * size // 100) + 1
@@ -74,8 +81,9 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
     """One pass over all texts for two things, in rows of two kinds.
 
     Per row of ``docs`` its ``doc_id``, ``key``, ``n_shingles``, ``set_id``, a digest of
-    its set (null if empty), and the set's ``sketch``; and per task and hash ``bucket`` how many
-    shingles of its texts fall there (``n_shingles``).
+    its set (null if empty), and the set's ``sketch``, which grows with it, and ``outline``, which
+    does not; and per task and hash ``bucket`` how many shingles of its texts fall there
+    (``n_shingles``).
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +101,8 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
                     batch.column(1),
                     pa.array(map(len, sets), pa.int64()),
                     pa.array(digests, pa.binary()),
-                    pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64())),
+                    pa.array([parity_sketch(s, sketch_words(len(s))) for s in sets], pa.list_(pa.int64())),
+                    pa.array([parity_sketch(s, OUTLINE_WORDS) for s in sets], pa.list_(pa.int64())),
                     pa.nulls(len(sets), pa.int64()),
                 ],
                 names=names,
@@ -106,13 +115,15 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
                 pa.array(counts[used]),
                 pa.nulls(len(used), pa.binary()),
                 pa.nulls(len(used), pa.list_(pa.int64())),
+                pa.nulls(len(used), pa.list_(pa.int64())),
                 pa.array(used),
             ],
             names=names,
         )
 
     schema = docs.select("doc_id").schema.add("key", "long").add("n_shingles", "long").add("set_id", "binary")
-    schema = schema.add("sketch", T.ArrayType(T.LongType())).add("bucket", "long")
+    words = T.ArrayType(T.LongType())
+    schema = schema.add("sketch", words).add("outline", words).add("bucket", "long")
     names = schema.names
     return docs.select("doc_id", "key", "text").mapInArrow(describe, schema)
 
@@ -155,49 +166,72 @@ def prefix_postings(docs: DataFrame, counts: np.ndarray, width: int, percent: in
 
 
 def hashed_sets(docs: DataFrame, width: int) -> DataFrame:
-    """Per document its set, as hashes."""
+    """Per document its set, as hashes, and the sides of pairs (``is_a``, ``is_b``) that it stands on."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [shingles(text, width).view(np.int64) for text in texts(batch.column(1))]
+            found = [shingles(text, width).view(np.int64) for text in texts(batch.column(3))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["key", "hashes"]
+                [*batch.columns[:3], pa.array(found, pa.list_(pa.int64()))], names=["key", "is_a", "is_b", "hashes"]
             )
 
-    return docs.select("key", "text").mapInArrow(sets, "key long, hashes array<long>")
+    schema = "key long, is_a boolean, is_b boolean, hashes array<long>"
+    return docs.select("key", "is_a", "is_b", "text").mapInArrow(sets, schema)
 
 
 def may_link(a: str, b: str, percent: int) -> Column:
-    """Length, position and suffix filter for two postings of one token."""
+    """Length and position filter for two postings of one token."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
     after = F.least(n - F.col(f"{a}.place"), m - F.col(f"{b}.place"))
     before = F.least(F.col(f"{a}.place"), F.col(f"{b}.place"))
-    differing = sum(
-        F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS)
-    )
-    return (
-        (100 * F.least(n, m) >= percent * F.greatest(n, m))
-        & _similar(after + before, n, m, percent)
-        & (100 * (n + m - differing) >= percent * (n + m + differing))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & _similar(after + before, n, m, percent)
+
+
+def _near(differing: Column, n: Column, m: Column, percent: int) -> Column:
+    """Whether sets of n and m hashes may be similar enough if at least ``differing`` are in one only."""
+    return 100 * (n + m - differing) >= percent * (n + m + differing)
+
+
+def _folded(sketch: Column, words: Column) -> Column:
+    """The sketch of ``words`` words that a longer one holds."""
+    nothing = F.array_repeat(F.lit(0).cast("long"), words)
+    return F.aggregate(
+        F.sequence(F.lit(1), F.size(sketch), words),
+        nothing,
+        lambda whole, start: F.zip_with(whole, F.slice(sketch, start, words), lambda x, y: x.bitwiseXOR(y)),
     )
 
 
-def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def alike(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Suffix filter: the pairs (a, b) whose sketches differ in few enough bits."""
+    left = sketches.select(F.col("key").alias("a"), F.col("n_shingles").alias("n"), F.col("sketch").alias("of_a"))
+    right = sketches.select(F.col("key").alias("b"), F.col("n_shingles").alias("m"), F.col("sketch").alias("of_b"))
+    words = F.least(F.size("of_a"), F.size("of_b"))
+    bits = F.zip_with(_folded(F.col("of_a"), words), _folded(F.col("of_b"), words), lambda x, y: x.bitwiseXOR(y))
+    differing = F.aggregate(bits, F.lit(0), lambda total, x: total + F.bit_count(x))
+    return pairs.join(left, "a").join(right, "b").where(_near(differing, F.col("n"), F.col("m"), percent)).select("a", "b")
+
+
+def verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of document keys whose sets are similar enough, as a staged table."""
-    named = staged(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "paired")
-    paired = docs.join(named, "key", "left_semi").dropDuplicates(["key"])
-    sets = staged(hashed_sets(paired, width), "sets")
-    left = sets.select(F.col("key").alias("a"), F.col("hashes").alias("of_a"))
-    right = sets.select(F.col("key").alias("b"), F.col("hashes").alias("of_b"))
+    likely = staged(alike(pairs, sketches, percent), "likely")
+    yes, no = F.lit(True), F.lit(False)
+    sides = likely.select(F.col("a").alias("key"), yes.alias("is_a"), no.alias("is_b")).union(
+        likely.select("b", no, yes)
+    )
+    named = staged(sides.groupBy("key").agg(F.max("is_a").alias("is_a"), F.max("is_b").alias("is_b")), "paired")
+    sets = staged(hashed_sets(docs.join(named, "key").dropDuplicates(["key"]), width), "sets")
+    left = sets.where("is_a").select(F.col("key").alias("a"), F.col("hashes").alias("of_a"))
+    right = sets.where("is_b").select(F.col("key").alias("b"), F.col("hashes").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     links = staged(
-        pairs.join(left, "a")
+        likely.join(left, "a")
         .join(right, "b")
         .where(_similar(shared, F.size("of_a"), F.size("of_b"), percent))
         .select("a", "b"),
         "links",
     )
-    discard(named, sets)
+    discard(likely, named, sets)
     return links
 
 
@@ -227,9 +261,10 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     met = postings.join(tokens, "token").join(
         classes.select(F.col("first_key").alias("key"), "first_id"), "key"
     )
-    sketches = own.select("key", "sketch").dropDuplicates(["key"])
-    met = staged(met.join(sketches, "key").select("token", "key", "first_id", "n", "place", "sketch"), "met")
+    met = staged(met.select("token", "key", "first_id", "n", "place"), "met")
     discard(postings, tokens)
+    sketches = own.join(classes, "set_id").where("key = first_key").select("key", "n_shingles", "sketch", "outline")
+    sketches = staged(sketches.dropDuplicates(["key"]), "sketches")
 
     # Everyone against the first document with the token: that of the smallest id.
     order = F.struct(F.col("first_id").isNull(), "first_id", "key")
@@ -250,7 +285,7 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         "pairs",
     )
     discard(firsts, heads)
-    links = verified(tried, docs, width, percent)
+    links = verified(tried, sketches, docs, width, percent)
     labels = connected_components(links)
 
     # Of each token whose documents are still apart, those of different components.
@@ -265,8 +300,9 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         .select("token"),
         "apart",
     )
-    left = staged(placed.join(apart, "token"), "left")
+    left = staged(placed.join(apart, "token").join(sketches.select("key", "outline"), "key"), "left")
     discard(met, placed, apart)
+    differing = sum(F.bit_count(F.col("x.outline")[i].bitwiseXOR(F.col("y.outline")[i])) for i in range(OUTLINE_WORDS))
     rest = staged(
         left.alias("x")
         .join(
@@ -274,7 +310,8 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
             (F.col("x.token") == F.col("y.token"))
             & (F.col("x.key") < F.col("y.key"))
             & (F.col("x.component") != F.col("y.component"))
-            & may_link("x", "y", percent),
+            & may_link("x", "y", percent)
+            & _near(differing, F.col("x.n"), F.col("y.n"), percent),
         )
         .select(F.col("x.key").alias("a"), F.col("y.key").alias("b"))
         .distinct()
@@ -282,7 +319,8 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         "pairs",
     )
     discard(left)
-    links = links.union(verified(rest, docs, width, percent))
+    links = links.union(verified(rest, sketches, docs, width, percent))
+    discard(tried, rest, sketches)
     labels = connected_components(links)
 
     # Only linked sets take the smallest id of others.
