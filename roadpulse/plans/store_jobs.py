@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadpulse.functions.timecols import DEFAULT_END, DEFAULT_START, tick_of, utc_date
-from roadpulse.operators import paths, rankings
+from roadpulse.functions.timecols import DEFAULT_END, DEFAULT_START, seconds_after, tick_of, timestamp_lit, utc_date
+from roadpulse.operators import forecast, paths, rankings
 from roadpulse.operators.filters import is_positive, rows_in_period
 from roadpulse.operators.link_stats import link_vehicle_counts, period_link_stats, windowed_link_stats
 from roadpulse.operators.movements import median_durations, turn_counts, visit_durations
@@ -413,3 +413,11 @@ def simulation_validation(
         "observed_speed",
         F.sqrt(2 * (a - b) * (a - b) / (a + b)).alias("geh"),
     )
+
+
+def link_speed_forecast(spark: SparkSession, tables_dir: str, day=LAST_WHOLE_DAY_END.date()) -> DataFrame:
+    """The mean speed to expect on every road link in each hour of ``day`` (UTC), from earlier observations alone."""
+    midnight = dt.datetime.combine(day, dt.time(), dt.UTC)
+    earlier = read_table(spark, tables_dir, "observations").where(F.col("time") < timestamp_lit(midnight))
+    speeds = forecast.expected_speeds(earlier, read_table(spark, tables_dir, "links"))
+    return speeds.select("link", seconds_after(midnight, F.col("hour") * 3600).alias("window_start"), "speed")
