@@ -24,6 +24,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# A file whose values may hold line ends is read whole by one task, so no file gets more rows (some 50 MB).
+ROWS_PER_FILE = 500_000
 
 
 def write_trajectory_csv(trajectory: DataFrame, path: str, replace: bool = False) -> None:
@@ -31,8 +33,10 @@ def write_trajectory_csv(trajectory: DataFrame, path: str, replace: bool = False
 
     With ``replace`` an existing folder's content is replaced, as the
     producer expects of its export; otherwise an existing folder is an error.
+    Files have at most ``ROWS_PER_FILE`` rows, however large the table.
     """
     writer = trajectory.select(*TRAJECTORY_COLUMNS).write.options(**CSV_OPTIONS)
+    writer = writer.option("maxRecordsPerFile", ROWS_PER_FILE)
     writer.mode("overwrite" if replace else "errorifexists").csv(path)
 
 

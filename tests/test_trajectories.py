@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roadpulse.operators.replay import replay_rule
 from roadpulse.plans import trajectory_jobs
 from roadpulse.schemas import TRAJECTORY
+from roadpulse.sources import trajectory_csv
 from roadpulse.sources.trajectory_csv import read_trajectory_csv, write_trajectory_csv
 from tests.helpers import diff, rows_of, same_rows, spark_rows
 
@@ -45,6 +46,20 @@ def test_csv_round_trip_keeps_awkward_text_and_numbers(spark, work_dir):
                 assert a == b, (g, w)
 
 
+def test_csv_files_have_a_bounded_number_of_rows(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(trajectory_csv, "ROWS_PER_FILE", 100)
+    # Made-up rows from one task, with line ends in their text.
+    rows = spark.range(0, 950, numPartitions=1).select(
+        *[F.col("id").cast(f.dataType).alias(f.name) if f.name != "name" else F.lit("a\nb").alias("name") for f in TRAJECTORY]
+    )
+    target = f"{work_dir}/vehicle_data.csv"
+    write_trajectory_csv(rows, target)
+    back = read_trajectory_csv(spark, [target])
+    per_file = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 950 and max(per_file) == 100
+    assert same_rows(spark_rows(back), spark_rows(rows))
+
+
 def test_csv_reader_needs_one_existing_path(spark, work_dir):
     with pytest.raises(FileNotFoundError):
         read_trajectory_csv(spark, [f"{work_dir}/nope1", f"{work_dir}/nope2"])
