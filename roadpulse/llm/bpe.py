@@ -42,7 +42,7 @@ _RUNS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _MAY_DIFFER = re.compile("[^\\0-\\u0557]")
 
 _NEVER = float("inf")
-# Entries of the word cache of one Python worker (about 250 bytes each).
+# Entries of the word cache of one task (about 250 bytes each).
 CACHED_WORDS = 600_000
 
 
@@ -57,6 +57,37 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def first_join(
+    merges: dict[tuple[int, int], int], halves: dict[int, tuple[int, int, int]], left: int, right: int
+) -> float:
+    """The rank of the first merge over the border of two neighbouring tokens.
+
+    At the border stand the right-most part of ``left`` and the left-most
+    part of ``right``, each from its own merge until a merge inside its
+    token takes it in.  Of merges of the same rank the left one goes first.
+    """
+    first = _NEVER
+    a, a_until = left, _NEVER
+    while True:
+        b, b_until = right, _NEVER
+        while True:
+            rank = merges.get((a, b), _NEVER)
+            if rank < first and rank < a_until and rank <= b_until:
+                first = rank
+            if b not in halves:
+                break
+            b_until, b, _ = halves[b]
+        if a not in halves:
+            return first
+        a_until, _, a = halves[a]
+
+
+def _lasts(merges: dict[tuple[int, int], int], halves: dict[int, tuple[int, int, int]], token: int) -> bool:
+    """Whether a token's two halves last until the merge that makes the token."""
+    rank, left, right = halves[token]
+    return first_join(merges, halves, left, right) == rank
+
+
 class BpeCodec:
     """Encodes and decodes with one tokenizer file's content (JSON text)."""
 
@@ -76,20 +107,19 @@ class BpeCodec:
         for content, i in self.special.items():
             self.pieces[i] = content.encode()
 
-        self._merges: dict[tuple[int, int], int] = {}
-        self._halves: dict[int, tuple[int, int, int]] = {}
+        merges: dict[tuple[int, int], int] = {}
+        halves: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(model["model"]["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             pair = vocabulary[left], vocabulary[right]
-            self._merges[pair] = rank
-            self._halves.setdefault(vocabulary[left + right], (rank, *pair))
+            merges[pair] = rank
+            halves.setdefault(vocabulary[left + right], (rank, *pair))
 
-        self._compatible = lru_cache(maxsize=1 << 18)(self._stay_apart)
+        # Refers to the tables and not to the codec, so that all memory goes with the last use of the codec.
+        self._compatible = lru_cache(maxsize=1 << 18)(lambda a, b: first_join(merges, halves, a, b) == _NEVER)
         self._ending = ahocorasick.Automaton()
         for i in vocabulary.values():
-            if len(self.pieces[i]) == 1 or (
-                i in self._halves and self._stay_apart_inside(self._halves[i])
-            ):
+            if len(self.pieces[i]) == 1 or (i in halves and _lasts(merges, halves, i)):
                 self._ending.add_word(self.pieces[i].decode("latin-1"), (len(self.pieces[i]), i))
         self._ending.make_automaton()
 
@@ -97,36 +127,6 @@ class BpeCodec:
         self._same_class: dict[str, bool] = {}
         self._known: dict[str, tuple[int, ...]] = {}
 
-    def _stay_apart_inside(self, halves: tuple[int, int, int]) -> bool:
-        """Whether a token's two halves last until the merge that makes the token."""
-        rank, left, right = halves
-        return self._first_join(left, right) == rank
-
-    def _stay_apart(self, left: int, right: int) -> bool:
-        return self._first_join(left, right) == _NEVER
-
-    def _first_join(self, left: int, right: int) -> float:
-        """The rank of the first merge over the border of two neighbouring tokens.
-
-        At the border stand the right-most part of ``left`` and the left-most
-        part of ``right``, each from its own merge until a merge inside its
-        token takes it in.  Of merges of the same rank the left one goes first.
-        """
-        first = _NEVER
-        a, a_until = left, _NEVER
-        while True:
-            b, b_until = right, _NEVER
-            while True:
-                rank = self._merges.get((a, b), _NEVER)
-                if rank < first and rank < a_until and rank <= b_until:
-                    first = rank
-                if b not in self._halves:
-                    break
-                b_until, b, _ = self._halves[b]
-            if a not in self._halves:
-                return first
-            a_until, _, a = self._halves[a]
-
     def encode_word(self, word: bytes) -> list[int]:
         """The ids of one word of the split pattern."""
         compatible, pieces = self._compatible, self.pieces
@@ -188,12 +188,6 @@ class BpeCodec:
         return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=1)
-def worker_codec(spec: str) -> BpeCodec:
-    """The codec of a Python worker: its tables and word cache serve task after task."""
-    return BpeCodec(spec)
-
-
 def tokenize_documents(
     docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -208,7 +202,8 @@ def tokenize_documents(
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = worker_codec(spec.value)
+        # Hundreds of MB with its caches, which later steps in the same Python worker need: it ends with the task.
+        codec = BpeCodec(spec.value)
         for batch in slices(batches):
             ids = [codec.encode(text) for text in texts(batch.column(1))]
             yield pa.RecordBatch.from_arrays(

@@ -1,9 +1,11 @@
 """The corpus operators against brute force, on small rows made up for the tests."""
 
+import gc
 import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -48,6 +50,18 @@ def test_tokens_equal_the_library_and_decode_back(docs):
     assert got == want
 
 
+def codecs_left(batches):
+    for _ in batches:
+        yield pa.RecordBatch.from_pydict({"n": [sum(type(x).__name__ == "BpeCodec" for x in gc.get_objects())]})
+
+
+def test_tokenizing_leaves_no_tables_in_python_workers(spark, docs):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    bpe.tokenize_documents(docs, file).collect()
+    left = spark.range(0, 8, numPartitions=8).mapInArrow(codecs_left, "n long").collect()
+    assert [r.n for r in left] == [0] * 8
+
+
 def test_mix_meets_its_targets(docs):
     rows = mixing.mix_documents(docs).collect()
     taken, targets = Counter(), {}
