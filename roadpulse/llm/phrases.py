@@ -3,22 +3,26 @@
 Every phrase is known by a Rabin-Karp fingerprint, taken from running sums over
 the words' hashes, so no phrase is built as text to be counted:
 
-1.  Fingerprints of single words and word pairs are summed over all documents.
-2.  A longer phrase can only be frequent if all its word pairs are; those
-    phrases' fingerprints are summed next.
-3.  In each task a frequent fingerprint points at one of its occurrences.  The
-    others are compared with the text there, and the phrase is written out
-    once, with the occurrences that agree.  Any others count on their own, so
-    the final sums are those of the texts, whatever collides.
-
-Which fingerprints are frequent goes to the tasks as a bit map of fixed size.
-It may let others pass, which are counted and then dropped.
+1.  Fingerprints of single words are counted over all documents.
+2.  A pair can only be frequent if both words are, and a longer phrase if all
+    its pairs are.  Those pairs are counted next, and then those phrases.
+3.  Texts are dealt to many small groups, and each fingerprint's count comes
+    with the first group that holds it.  Only there is the phrase written out,
+    so a phrase is text once or a few times, however many documents hold it.
+
+Counts also come with the sum of a second, independent hash.  Where that is not
+the count times the hash of the phrase written out, different phrases have one
+fingerprint.  Those are counted by their texts, so counts are exact.
+
+Which fingerprints matter goes to the tasks as a bit map of fixed size.  It may
+let others pass, which are dropped afterwards.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +38,14 @@ LEAST_COUNT = 100
 NO_LANGUAGE = "und"
 # The bit map's size, as a power of two: 4 MB.
 MAP_BITS = 25
+# Texts are dealt to this many groups, as a power of two.
+GROUP_BITS = 16
+# Bits of the second hash: few, so that its sums fit 64 bits.
+CHECK_BITS = 24
 
 _BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 _IN_WORD = ~_BREAK & ~np.isin(np.arange(256), [0x20, 0x09])
+_CHECKS = np.random.default_rng(12).integers(1, 1 << 64, 256, np.uint64)
 _BREAKS = re.compile(rb"[.,;:!?\n-\r]")
 
 
@@ -46,22 +55,38 @@ class Phrases:
     A phrase lies within a piece: a part of a text without punctuation and line ends.
     """
 
-    def __init__(self, codes: np.ndarray, bounds: np.ndarray, names: pa.Array):
-        self.codes, self.names = lowered(codes), names
+    def __init__(self, codes: np.ndarray, bounds: np.ndarray, rows: pa.RecordBatch):
+        self.codes, self.rows, self.names = lowered(codes), rows, rows.column(0)
         self.starts, self.ends = word_spans(self.codes, bounds, _IN_WORD)
         self.text = owners(self.starts, bounds)
         self.piece = np.cumsum(_BREAK[self.codes])[self.starts] + self.text
-        name_codes, name_bounds = joined(names)
+        name_codes, name_bounds = joined(self.names)
         self.language = SpanHashes(name_codes).of(name_bounds[:-1], name_bounds[1:])[self.text]
         self.hashes = SpanHashes(self.codes).of(self.starts, self.ends)
         self._runs = RunHashes(self.hashes)
 
     def fingerprints(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """First words of all phrases of ``size`` words, and their fingerprints, apart by language."""
-        n = max(0, len(self.starts) - size + 1)
-        first = np.flatnonzero(self.piece[:n] == self.piece[size - 1 :][:n])
+        """First words of all phrases of ``size`` words, and their fingerprints, apart by language.
+
+        The phrase of no words stands at every word.
+        """
+        after = max(0, size - 1)
+        n = max(0, len(self.starts) - after)
+        first = np.flatnonzero(self.piece[:n] == self.piece[after:][:n])
         return first, mixed(self._runs.windows(size)[first] + self.language[first] * np.uint64(2 * size + 1))
 
+    @cached_property
+    def _checks(self) -> RunHashes:
+        return RunHashes(RunHashes(_CHECKS[self.codes]).of(self.starts, self.ends))
+
+    def checks(self, first: np.ndarray, size: int) -> np.ndarray:
+        """Second hashes of the phrases of ``size`` words that begin at ``first``."""
+        return (self._checks.windows(size)[first] >> np.uint64(64 - CHECK_BITS)).astype(np.int64)
+
+    def groups(self, first: np.ndarray) -> np.ndarray:
+        """The groups of the texts in which the words ``first`` stand."""
+        return self.rows.column(2).to_numpy()[self.text[first]]
+
     def word_numbers(self) -> np.ndarray:
         """A number for each word, alike only for words of equal bytes and language."""
         _, sample, number = np.unique(self.hashes ^ self.language, return_index=True, return_inverse=True)
@@ -88,7 +113,7 @@ def parts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Phrases]:
         while start < len(codes):
             cut = _BREAKS.search(codes, start + BYTES_AT_ONCE)
             end = cut.end() if cut else len(codes)
-            yield Phrases(codes[start:end], np.clip(bounds, start, end) - start, batch.column(0))
+            yield Phrases(codes[start:end], np.clip(bounds, start, end) - start, batch)
             start = end
 
 
@@ -107,27 +132,89 @@ def bit_map(prints: DataFrame) -> np.ndarray:
     return out.view(np.uint64)
 
 
-def _frequent(docs: DataFrame, least: int, pairs=None) -> DataFrame:
-    """Fingerprints that occur ``least`` times: of one and two words, or of more, made of frequent pairs."""
+def tallied(part: Phrases, first: np.ndarray, prints: np.ndarray, size: int) -> pa.RecordBatch:
+    """Each fingerprint of some phrases with its count, the sum of its second hashes and its first group."""
+    order = np.argsort(prints)
+    first, prints = first[order], prints[order]
+    begins = np.flatnonzero(np.append(True, prints[1:] != prints[:-1])[: len(prints)])
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(prints[begins].view(np.int64)),
+            pa.array(np.diff(begins, append=len(prints))),
+            pa.array(np.add.reduceat(part.checks(first, size), begins)),
+            pa.array(np.minimum.reduceat(part.groups(first), begins)),
+        ],
+        names=["print", "n", "checks", "home"],
+    )
+
+
+def _frequent(docs: DataFrame, least: int, sizes: range, shorter: DataFrame | None = None) -> DataFrame:
+    """Fingerprints of phrases of the given sizes that occur ``least`` times.
+
+    ``shorter`` has the frequent phrases of one word less than the first size.
+    Only phrases made of those are counted.
+    """
+    known = None if shorter is None else docs.sparkSession.sparkContext.broadcast(bit_map(shorter))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts_of(batches):
-            found = []
-            if pairs is None:
-                found = [part.fingerprints(size)[1] for size in (1, 2)]
-            else:
-                first, prints = part.fingerprints(2)
-                together = np.zeros(len(part.starts) + 1, bool)
-                together[first] = _marked(pairs.value, prints)
-                for size in range(3, LONGEST + 1):
-                    first, prints = part.fingerprints(size)
-                    may = np.logical_and.reduce([together[first + k] for k in range(size - 1)])
-                    found.append(prints[may])
-            prints, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(counts)], names=["print", "n"])
-
-    counted = docs.mapInArrow(rows, "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
-    return staged(counted.where(F.col("n") >= least).select("print"), "frequent-phrases")
+            if known:
+                first, prints = part.fingerprints(sizes[0] - 1)
+                often = np.zeros(len(part.starts) + 1, bool)
+                often[first] = _marked(known.value, prints)
+            for size in sizes:
+                first, prints = part.fingerprints(size)
+                if known:
+                    may = np.logical_and.reduce([often[first + k] for k in range(size - sizes[0] + 2)])
+                    first, prints = first[may], prints[may]
+                yield tallied(part, first, prints, size)
+
+    counted = (
+        docs.mapInArrow(rows, "print long, n long, checks long, home int")
+        .groupBy("print")
+        .agg(F.sum("n").alias("n"), F.sum("checks").alias("checks"), F.min("home").alias("home"))
+    )
+    return staged(counted.where(F.col("n") >= least), "frequent-phrases")
+
+
+def written_at_home(part: Phrases, homes: np.ndarray) -> pa.RecordBatch:
+    """The phrases of a part that are marked for the group of their text, each once, with both hashes."""
+    found = []
+    for size in range(LONGEST + 1):
+        first, prints = part.fingerprints(size)
+        may = _marked(homes, prints ^ (part.groups(first).astype(np.uint64) << np.uint64(64 - GROUP_BITS)))
+        prints, sample = np.unique(prints[may], return_index=True)
+        found.append((first[may][sample], prints, size))
+    first = np.concatenate([first for first, _, _ in found])
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(np.concatenate([prints for _, prints, _ in found]).view(np.int64)),
+            pa.array(np.concatenate([part.checks(first, size) for first, _, size in found])),
+            part.names.take(pa.array(part.text[first])),
+            pa.array([part.written(i, size) for first, _, size in found for i in first.tolist()], pa.string()),
+            pa.array(np.concatenate([np.full(len(first), size, np.int32) for first, _, size in found])),
+        ],
+        names=["print", "check", "lang", "phrase", "size"],
+    )
+
+
+def _written(docs: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The frequent phrases as texts, from the first group of texts that holds each.
+
+    Some others may come with them.
+    """
+    # A mark is a fingerprint with its group in the first bits, which the bit map is read by.
+    mark = F.col("print").bitwiseXOR(F.shiftleft(F.col("home").cast("long"), 64 - GROUP_BITS))
+    homes = docs.sparkSession.sparkContext.broadcast(bit_map(frequent.select(mark.alias("print"))))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts_of(batches):
+            yield written_at_home(part, homes.value)
+
+    holding = docs.join(F.broadcast(frequent.select("home").distinct()), "home", "left_semi")
+    return holding.select("lang", "text", "home").mapInArrow(
+        rows, "print long, check long, lang string, phrase string, size int"
+    )
 
 
 def written_out(part: Phrases, frequent: np.ndarray) -> pa.RecordBatch:
@@ -159,26 +246,38 @@ def written_out(part: Phrases, frequent: np.ndarray) -> pa.RecordBatch:
     )
 
 
+def _counted_by_text(docs: DataFrame, prints: DataFrame, least: int) -> DataFrame:
+    """Phrases with the given fingerprints that occur ``least`` times, told apart by their texts."""
+    frequent = docs.sparkSession.sparkContext.broadcast(bit_map(prints))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts_of(batches):
+            yield written_out(part, frequent.value)
+
+    counted = docs.mapInArrow(rows, "lang string, phrase string, size int, f long")
+    return counted.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+
+
 def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """``lang``, ``phrase``, ``size`` in words and count ``f`` of phrases that occur ``least`` times.
 
     Rows of size 0 hold the number of all words of a language.
     """
-    broadcast = docs.sparkSession.sparkContext.broadcast
     docs = docs.select(
         F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.col("text").cast("string")
-    )
-    short = _frequent(docs, least)
-    longer = _frequent(docs, least, broadcast(bit_map(short)))
-    frequent = broadcast(bit_map(short.union(longer)))
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts_of(batches):
-            yield written_out(part, frequent.value)
-
-    counted = docs.mapInArrow(rows, "lang string, phrase string, size int, f long")
-    counted = counted.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))
-    return staged(counted.where((F.col("size") == 0) | (F.col("f") >= least)), "phrases")
+    ).withColumn("home", F.shiftrightunsigned(F.xxhash64("lang", "text"), 64 - GROUP_BITS).cast("int"))
+    words = _frequent(docs, least, range(2))
+    pairs = _frequent(docs, least, range(2, 3), words)
+    frequent = words.union(pairs).union(_frequent(docs, least, range(3, LONGEST + 1), pairs))
+
+    found = frequent.join(_written(docs, frequent).distinct(), "print", "left")
+    alone = F.coalesce(F.col("checks") == F.col("n") * F.col("check"), F.lit(False))
+    found = staged(found.select("print", "lang", "phrase", "size", F.col("n").alias("f"), alone.alias("alone")), "phrases")
+    counts = found.where("alone").select("lang", "phrase", "size", "f")
+    shared = found.where("not alone").select("print")
+    if shared.isEmpty():
+        return counts
+    return staged(counts.union(_counted_by_text(docs, shared, least)).distinct(), "phrases")
 
 
 def collocations(docs: DataFrame, least: int = LEAST_COUNT, covered: int = 100, top: int = 2000) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from roadpulse.llm import phrases
 
@@ -106,3 +107,32 @@ def test_no_rows(spark, rows):
     table = spark.createDataFrame(rows, "lang string, text string")
     assert phrases.collocations(table.limit(0)).count() == 0
     assert phrases.collocations(table.where("text is null")).count() == 0
+
+
+def test_phrases_are_written_out_once_however_many_texts_hold_them(spark, monkeypatch):
+    written = []
+    write = phrases._written
+    monkeypatch.setattr(phrases, "_written", lambda *args: written.append(write(*args)) or written[-1])
+    texts = [("en", f"the old mill road by the harbour. only {i}") for i in range(400)]
+    table = spark.createDataFrame(texts, "lang string, text string").repartition(40)
+    found = phrases.phrase_counts(table, 400).count()
+    # The total, 7 different words, and the 18 phrases of 2 to 5 words in a sentence of 7.
+    assert found == 26
+    assert found <= written[0].count() < 2 * found
+
+
+def test_phrases_that_share_a_fingerprint_are_counted_by_their_texts(spark, rows, monkeypatch):
+    table = spark.createDataFrame(rows, "lang string, text string")
+    want = sorted(phrases.phrase_counts(table, 20).collect())
+    count, by_text = phrases._frequent, phrases._counted_by_text
+    asked = []
+
+    def shared(*args):
+        """Counts of some fingerprints as if another phrase, seen 7 times, had them too."""
+        other = F.when(F.col("print") % 3 == 0, 7).otherwise(0)
+        return count(*args).withColumn("n", F.col("n") + other).withColumn("checks", F.col("checks") + 5 * other)
+
+    monkeypatch.setattr(phrases, "_frequent", shared)
+    monkeypatch.setattr(phrases, "_counted_by_text", lambda *args: asked.append(args) or by_text(*args))
+    assert sorted(phrases.phrase_counts(table, 20).collect()) == want
+    assert len(asked) == 1
