replay_schedule: write the message log once and move it into place

Symptom: Every replayed message was written to a waiting folder, read back, shuffled again and written a second time.
Evidence: On the small input (0.006 GB) 1,781,960 rows were read for 439,548 messages, with 54 MB shuffled through 9 exchanges.
Fix: Messages are written once in the topic's layout, in a hidden folder inside it, and each release moves its ticks' files into place in order. Kafka topics are still published step by step.
Effect: at 1 GB of input CPU 1478 -> 1554 s, shuffle 5.50 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.55 GB, longest task 47 -> 49 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 8358 -> 7414 s, shuffle 32.98 -> 21.54 GB, spill 0.00 -> 0.00 GB, read 25.34 -> 15.32 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 1396 -> 1274 s, shuffle 5.08 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 2.37 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -3,6 +3,8 @@ work for any URI scheme the cluster supports."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import SparkSession
 
 
@@ -43,6 +45,24 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
+def move_files(spark: SparkSession, source: str, target: str, folders: list[str]) -> None:
+    """Move the files in some ``folders`` of ``source`` into those of the same names in ``target``, in that order.
+
+    Both are on one file system.  Each file appears whole, dated as of now, and
+    beside the files already there.
+    """
+    fs, _ = _fs_and_path(spark, source)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for name in folders:
+        folder = path(f"{target}/{name}")
+        fs.mkdirs(folder)
+        for status in fs.listStatus(path(f"{source}/{name}")):
+            file = status.getPath()
+            fs.setTimes(file, int(time.time() * 1000), -1)
+            if not fs.rename(file, folder):
+                raise OSError(f"could not move {file} to {folder}")
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder at once; callers pass only folders that they wrote themselves.
 

@@ -11,15 +11,17 @@ checkpoint.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadpulse.schemas import ENVELOPE
-from roadpulse.sources.files import child_names, exists, is_file
+from roadpulse.sources.files import child_names, exists, is_file, move_files, remove
 from roadpulse.sources.tables import new_work_dir
 
 DEFAULT_TOPIC = "vehicle_positions"
@@ -89,16 +91,25 @@ class MessageBus:
         Each step appends the next ticks and yields the first and last of them,
         so a stream that reads in between takes them as a micro-batch of its
         own, and one that starts later finds their files in order of age.
-        Steps without messages are skipped.  The messages are computed once and
-        kept under the shared folder until they are released.
+        Steps without messages are skipped.  The messages are computed once.  A
+        folder gets them with their ``partition`` and ``offset``: they are written
+        once, where readers do not look, and each step moves its files into place.
+        Otherwise they wait under the shared folder and each step publishes its own.
         """
-        waiting = new_work_dir(self.spark, "replay-waiting")
-        step = F.floor(F.col("batch_id") / F.lit(ticks)).cast("long").alias("step")
-        messages.select("*", step).hint("rebalance", "step").write.partitionBy("step").parquet(waiting)
-        for number in sorted(int(name.removeprefix("step=")) for name in child_names(self.spark, waiting) if "=" in name):
-            schema = messages.schema.add("step", "long")
-            self.publish(self.spark.read.schema(schema).parquet(waiting).where(F.col("step") == number).drop("step"))
+        move = not self.is_kafka and {"partition", "offset"} <= set(messages.columns)
+        name = f"{self.location}/_waiting-{uuid.uuid4().hex[:12]}" if move else new_work_dir(self.spark, "replay-waiting")
+        waiting = MessageBus(self.spark, name, topic=self.topic)
+        waiting.publish(messages)
+        released = sorted(int(child.removeprefix("batch_id=")) for child in child_names(self.spark, waiting.location) if "=" in child)
+        for number, step in groupby(released, lambda tick: tick // ticks):
+            if move:
+                move_files(self.spark, waiting.location, self.location, [f"batch_id={tick}" for tick in step])
+            else:
+                rows = waiting.read().where(F.col("batch_id").isin(*step))
+                self.publish(rows.select("batch_id", "key", "value"))
             yield number * ticks, (number + 1) * ticks - 1
+        if move:
+            remove(self.spark, waiting.location)
 
     def _next_offset_base(self) -> int:
         """First offset of the next publish: above every offset already in the folder."""

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from roadpulse.operators.decoding import batch_of
 from roadpulse.plans import message_jobs
 from roadpulse.schemas import BATCH_LINK_STATS_COLUMNS, ENVELOPE, STORED_OBSERVATION_COLUMNS
-from roadpulse.sources.messages import landed_stream
+from roadpulse.sources.files import child_names
+from roadpulse.sources.messages import MessageBus, landed_stream
 from roadpulse.sources.store import Store
 from roadpulse.sources.tables import read_table
 from roadpulse.streaming.ingest import checkpoint_token, ingest_micro_batch, start_ingest
@@ -280,6 +281,24 @@ def test_replayed_batches_arrive_in_order(spark, data_root, work_dir, ticks_per_
     assert store.observations().select("batch_id").distinct().count() == len(batches)
 
 
+def test_released_messages_are_written_once_and_age_in_order(spark, work_dir, monkeypatch):
+    written, publish = [], MessageBus.publish
+    monkeypatch.setattr(MessageBus, "publish", lambda bus, rows: written.append(bus.location) or publish(bus, rows))
+    bus = MessageBus(spark, f"{work_dir}/topic")
+    # Made-up messages of ticks -1 to 4 without tick 2, released twice into the same topic.
+    rows = [(tick, 0, 10 * tick + n, None, b"{}") for tick in (4, -1, 0, 3, 1) for n in range(2)]
+    messages = spark.createDataFrame(rows, "batch_id long, partition int, offset long, key binary, value binary")
+    seen = [(step, bus.read().count()) for _ in range(2) for step in bus.release(messages, 2)]
+    assert seen == [((-2, -1), 2), ((0, 1), 6), ((2, 3), 8), ((4, 5), 10), ((-2, -1), 12), ((0, 1), 16), ((2, 3), 18), ((4, 5), 20)]
+    assert len(written) == 2
+    assert not [name for name in child_names(spark, bus.location) if "waiting" in name]
+    found = bus.read().select("batch_id", "partition", "offset", "key", "value")
+    assert spark_rows(found) == spark_rows(messages.union(messages))
+    files = bus.read().select("batch_id", "_metadata.file_modification_time").distinct().groupBy("batch_id")
+    ages = files.agg(F.max("file_modification_time").alias("time")).orderBy("batch_id").collect()
+    assert [row["time"] for row in ages] == sorted(row["time"] for row in ages)
+
+
 def test_a_refresh_reads_only_the_touched_slices(spark, odd_dir, work_dir):
     store = Store(spark, f"{work_dir}/store")
     assert ingest_micro_batch(store, read_table(spark, odd_dir, "envelopes"), 0, "t")
